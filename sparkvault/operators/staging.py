@@ -40,10 +40,11 @@ def _entity_rules(sat: SatelliteSpec) -> list[tuple[Column, str]]:
     return rules
 
 
-SALE_RULES = [
-    (F.col("quantity").isNull(), MISSING_QUANTITY),
-    (F.col("sale_date").isNull(), MISSING_SALE_DATE),
-]
+def _sale_rules() -> list[tuple[Column, str]]:
+    return [
+        (F.col("quantity").isNull(), MISSING_QUANTITY),
+        (F.col("sale_date").isNull(), MISSING_SALE_DATE),
+    ]
 
 
 def refusal_reason(source: str) -> Column:
@@ -53,7 +54,7 @@ def refusal_reason(source: str) -> Column:
     if source == "product":
         return _reason(_entity_rules(PRODUCT_SAT))
     if source == "sale":
-        return _reason(SALE_RULES)
+        return _reason(_sale_rules())
     raise ValueError(f"unknown source {source!r}")
 
 
@@ -129,6 +130,3 @@ def variants_report(admitted: DataFrame, sat: SatelliteSpec, arrival: str = "rec
         )
     )
 
-
-CUSTOMER = CUSTOMER_SAT
-PRODUCT = PRODUCT_SAT

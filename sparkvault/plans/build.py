@@ -343,5 +343,5 @@ def validate_vault(spark: SparkSession, input_dir: str) -> DataFrame:
     return checks.validate(_check_tables(spark, input_dir))
 
 
-BATCH_ROW = F.col("process_name").isin(list(BATCH_PROCESSES))
-STEP_NAMES = INCREMENTAL_STEPS + (INCREMENTAL_BATCH,)
+
+
