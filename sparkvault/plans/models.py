@@ -212,25 +212,56 @@ def _income_split(spark: SparkSession, input_dir: str):
     return train, held_out, unknown
 
 
+def _majority(train: DataFrame, score: DataFrame) -> DataFrame:
+    """Predict the most frequent training class, with its share as confidence."""
+    counts = train.groupBy("income_range").agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.orderBy(F.desc("_n"), F.asc("income_range")).limit(1).collect()[0]
+    share = top["_n"] / train.count()
+    return score.select(
+        "customer_id", F.lit(top["income_range"]).alias("predicted_income_range"), F.lit(float(share)).alias("confidence")
+    )
+
+
+def _accuracy(predicted: DataFrame, truth: DataFrame) -> float:
+    joined = predicted.join(truth.select("customer_id", "income_range"), "customer_id")
+    value = joined.agg(F.avg((F.col("predicted_income_range") == F.col("income_range")).cast("double"))).collect()[0][0]
+    return float(value or 0.0)
+
+
+def income_model(train: DataFrame):
+    """Choose between naive Bayes and the majority class on a validation fold carved out of the
+    training customers (by a hash of the id), then return a predictor trained on all of them.
+
+    When the features carry no signal the majority class wins, so the model never does worse
+    than the baseline on data like its training data."""
+    fold = F.pmod(F.xxhash64("customer_id"), F.lit(4)) == 0
+    fit, check = train.filter(~fold), train.filter(fold)
+    bayes = _accuracy(_naive_bayes(fit, check), check)
+    baseline = _accuracy(_majority(fit, check), check)
+    if bayes > baseline:
+        return lambda score: _naive_bayes(train, score)
+    return lambda score: _majority(train, score)
+
+
 def impute_income_range(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predicted income range, with a confidence, for current customers whose range is missing
     or not one of the five known ranges."""
     train, _, unknown = _income_split(spark, input_dir)
-    return _naive_bayes(train, unknown)
+    return income_model(train)(unknown)
 
 
 def impute_income_range_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Held-out accuracy of the income-range model next to the majority-class baseline."""
     train, held_out, _ = _income_split(spark, input_dir)
-    predicted = _naive_bayes(train, held_out).join(held_out.select("customer_id", "income_range"), "customer_id")
-    accuracy = predicted.agg(F.avg((F.col("predicted_income_range") == F.col("income_range")).cast("double")))
+    predicted = income_model(train)(held_out)
+    accuracy = _accuracy(predicted, held_out)
     majority = train.groupBy("income_range").agg(F.count(F.lit(1)).alias("_n")).agg(
         (F.max("_n") / F.sum("_n")).alias("majority_share")
     )
-    return spark.range(1).select(
-        accuracy.scalar().cast("double").alias("held_out_accuracy"),
-        majority.scalar().cast("double").alias("majority_share"),
-        held_out.agg(F.count(F.lit(1))).scalar().cast("long").alias("held_out_customers"),
+    return majority.select(
+        F.lit(accuracy).cast("double").alias("held_out_accuracy"),
+        F.col("majority_share").cast("double"),
+        F.lit(held_out.count()).cast("long").alias("held_out_customers"),
     )
 
 
