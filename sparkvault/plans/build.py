@@ -36,6 +36,7 @@ from sparkvault.plans.warehouse import (
     Warehouse,
     load_state,
     run_batch,
+    selected,
     warehouse_lock,
 )
 from sparkvault.sources.feeds import INPUT_TABLES, Inputs, staged_batch
@@ -79,15 +80,22 @@ def scratch_root(spark: SparkSession, input_dir: str, purpose: str) -> str:
 
 
 def build(wh: Warehouse, inputs: Inputs, through: int | None = None, stop_at: int | None = None,
-          fault_at: int | None = None) -> BatchFailed | None:
+          fault_at: int | None = None, one_at_a_time: bool = False) -> BatchFailed | None:
     """Load every batch up to `through` (default: all) that is not published yet, in order.
 
-    Stops at the first failed batch and returns its failure. `stop_at` interrupts the run after
-    the hub writes of that batch; `fault_at` plants a repeated hub key in that batch."""
+    Pending batches are loaded in one set-based pass where possible (`catch_up`), and one at a
+    time from the first batch that pass leaves out. Stops at the first failed batch and returns
+    its failure. `stop_at` interrupts the run after the hub writes of that batch and `fault_at`
+    plants a repeated hub key in that batch; both force batch-at-a-time loading."""
+    from sparkvault.plans.catchup import catch_up
+
     calendar = inputs.calendar()
     last = max(calendar) if through is None else through
     state = load_state(wh)
-    for k in sorted(b for b in calendar if b <= last):
+    pending = [b for b in sorted(calendar) if b <= last and b not in state.published]
+    if pending and not one_at_a_time and stop_at is None and fault_at is None:
+        catch_up(wh, inputs, state, pending)
+    for k in pending:
         if k in state.published:
             continue
         try:
@@ -202,7 +210,7 @@ def load_audit_log(spark: SparkSession, input_dir: str) -> DataFrame:
     wh = shared_warehouse(spark, input_dir)
     log = wh.log().filter((F.col("batch_no") >= 1) & (F.col("process_name") != REPLAY_SKIPPED))
     published = wh.published()
-    ok = log.filter(F.col("attempt").isin(list(published.values())))
+    ok = log.filter(selected(published, "batch_no"))
     failed_batches = log.filter(~F.col("batch_no").isin(list(published))).groupBy("batch_no").agg(
         F.max("attempt").alias("attempt")
     )
@@ -318,8 +326,7 @@ def backfill_hub_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 def _check_tables(spark, input_dir) -> dict[str, DataFrame]:
     wh = shared_warehouse(spark, input_dir)
     tables = {t: wh.view(t) for t in VAULT_TABLES}
-    attempts = list(wh.published().values())
-    tables["load_log"] = wh.log().filter(F.col("attempt").isin(attempts))
+    tables["load_log"] = wh.log().filter(selected(wh.published(), "batch_no"))
     return tables
 
 

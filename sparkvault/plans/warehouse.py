@@ -111,6 +111,14 @@ class StagedBatch:
     failing_files: DataFrame | None = None
 
 
+def selected(batches: dict[int, str], batch_col: str = "batch_id") -> Column:
+    """Rows of the given (batch, attempt) pairs."""
+    cond = F.lit(False)
+    for b, a in sorted(batches.items()):
+        cond = cond | ((F.col(batch_col) == F.lit(int(b))) & (F.col("attempt") == F.lit(a)))
+    return cond
+
+
 def new_attempt_id() -> str:
     return f"a{int(time.time() * 1000):x}{uuid.uuid4().hex[:10]}"
 
@@ -130,16 +138,17 @@ class Warehouse:
     def _schema(self, table: str) -> T.StructType:
         return T.StructType(list(STORED_SCHEMAS[table].fields) + PARTITION_FIELDS)
 
-    def stored(self, table: str, attempts: list[str] | None = None) -> DataFrame:
-        """Stored rows of the given attempts (default: the published ones), with batch_id."""
-        if attempts is None:
-            attempts = list(self.published().values())
+    def stored(self, table: str, batches: dict[int, str] | None = None) -> DataFrame:
+        """Stored rows of the given batches, each read from its attempt (default: the published
+        batches), with batch_id. The filter is on partition columns only, so it prunes folders."""
+        if batches is None:
+            batches = self.published()
         schema = self._schema(table)
         try:
             df = self.spark.read.schema(schema).parquet(self.path(table))
         except AnalysisException:
             return self.spark.createDataFrame([], schema).drop("attempt")
-        return df.filter(F.col("attempt").isin(list(attempts))).drop("attempt")
+        return df.filter(selected(batches)).drop("attempt")
 
     def write(self, table: str, rows: DataFrame, batch_no: int, attempt: str) -> None:
         target = f"{self.path(table)}/batch_id={batch_no}/attempt={attempt}"
@@ -149,6 +158,13 @@ class Warehouse:
             writer = writer.partitionBy("sale_range")
         writer.parquet(target)
 
+    def write_batches(self, table: str, rows: DataFrame, attempt: str) -> None:
+        """Append rows of several batches (a `batch_id` column) under one attempt id."""
+        columns = [f.name for f in STORED_SCHEMAS[table].fields]
+        parts = ["batch_id", "attempt"] + (["sale_range"] if table == "link_sales" else [])
+        out = rows.select(*columns, F.col("batch_id").cast("int")).withColumn("attempt", F.lit(attempt))
+        out.write.mode("append").option("compression", "zstd").partitionBy(*parts).parquet(self.path(table))
+
     def log(self) -> DataFrame:
         """Every audit-log row ever written, published or not, with batch_no and attempt."""
         schema = self._schema("load_log")
@@ -181,19 +197,19 @@ class Warehouse:
 
     # reading the published warehouse
 
-    def view(self, table: str, attempts: list[str] | None = None) -> DataFrame:
+    def view(self, table: str, batches: dict[int, str] | None = None) -> DataFrame:
         """A table as readers see it. Satellites gain effective_to and is_current."""
-        df = self.stored(table, attempts)
+        df = self.stored(table, batches)
         if table == "sat_customer":
             return versions(df, CUSTOMER_SAT)
         if table == "sat_product":
             return versions(df, PRODUCT_SAT)
         return df
 
-    def tables(self, attempts: list[str] | None = None) -> dict[str, DataFrame]:
-        if attempts is None:
-            attempts = list(self.published().values())
-        return {t: self.view(t, attempts) for t in TABLES}
+    def tables(self, batches: dict[int, str] | None = None) -> dict[str, DataFrame]:
+        if batches is None:
+            batches = self.published()
+        return {t: self.view(t, batches) for t in TABLES}
 
     def current(self, spec) -> DataFrame:
         return self.view(spec.table).filter("is_current")
@@ -209,7 +225,7 @@ class Warehouse:
         )
         counts = None
         for t in tables:
-            part = self.stored(t, list(published.values())).groupBy("batch_id").agg(
+            part = self.stored(t, published).groupBy("batch_id").agg(
                 F.count(F.lit(1)).alias("rows_added")
             ).select(F.col("batch_id").alias("batch_no"), F.lit(t).alias("table_name"), "rows_added")
             counts = part if counts is None else counts.unionByName(part)
@@ -219,18 +235,18 @@ class Warehouse:
 
     def row_counts(self, tables=TABLES) -> dict[str, int]:
         """Current row count of every table, in one job."""
-        attempts = list(self.published().values())
+        published = self.published()
         parts = None
         for t in tables:
-            part = self.stored(t, attempts).agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n")
+            part = self.stored(t, published).agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n")
             parts = part if parts is None else parts.unionByName(part)
         return {r["t"]: int(r["n"]) for r in parts.collect()}
 
-    def max_ids(self, attempts: list[str]) -> dict[str, int]:
+    def max_ids(self, batches: dict[int, str]) -> dict[str, int]:
         """Highest surrogate id of every table, in one job."""
         parts = None
         for t, c in ID_COLUMNS.items():
-            part = self.stored(t, attempts).agg(F.max(c).alias("m")).select(F.lit(t).alias("t"), "m")
+            part = self.stored(t, batches).agg(F.max(c).alias("m")).select(F.lit(t).alias("t"), "m")
             parts = part if parts is None else parts.unionByName(part)
         return {r["t"]: int(r["m"] or 0) for r in parts.collect()}
 
@@ -261,7 +277,7 @@ class LoadState:
 
 def load_state(wh: Warehouse) -> LoadState:
     published = wh.published()
-    return LoadState(published, wh.max_ids(list(published.values())))
+    return LoadState(published, wh.max_ids(published))
 
 
 def _run_parallel(tasks: dict[int, callable]) -> dict[int, BaseException]:
@@ -317,8 +333,8 @@ def run_batch(
     steps = INITIAL_STEPS if initial else INCREMENTAL_STEPS
     batch_process = INITIAL_BATCH if initial else INCREMENTAL_BATCH
     record_source = RECORD_SOURCE_INITIAL if initial else RECORD_SOURCE_STAGING
-    attempts = list(published.values())
-    mine = [attempt]
+    attempts = dict(published)
+    mine = {k: attempt}
     maxes = dict(state.maxes)
     added: dict[str, int] = {}
     snapshot = {t: wh.stored(t, attempts) for t in VAULT_TABLES}
@@ -421,8 +437,8 @@ def run_batch(
         fail(errors, [0, 1])
     if stop_after == "hubs":
         raise LoadInterrupted(f"stopped after the hub writes of batch {k}")
-    hub_c = wh.stored("hub_customer", attempts + mine)
-    hub_p = wh.stored("hub_product", attempts + mine)
+    hub_c = wh.stored("hub_customer", {**attempts, **mine})
+    hub_p = wh.stored("hub_product", {**attempts, **mine})
 
     # Phase 2: both satellites and the sales, which only need the hubs.
     errors = _run_parallel({2: sat_step(CUSTOMER_SAT, hub_c), 3: sat_step(PRODUCT_SAT, hub_p),
@@ -433,7 +449,7 @@ def run_batch(
     # Checks over what this attempt adds, then publish.
     try:
         # Stored rows suffice: effective_to and is_current are derived and never NULL.
-        candidate = {t: wh.stored(t, attempts + mine) for t in VAULT_TABLES}
+        candidate = {t: wh.stored(t, {**attempts, **mine}) for t in VAULT_TABLES}
         new_rows = {t: wh.stored(t, mine) for t in VAULT_TABLES}
         failed = checks.validate(candidate, new_rows, state.maxes).filter(~F.col("passed")).orderBy("error_code").collect()
     except Exception as err:

@@ -177,6 +177,13 @@ def test_failed_batch_publishes_nothing_and_retry_matches(spark, inputs_dir, loa
     assert snapshot(wh) == snapshot(loaded)
 
 
+def test_batch_at_a_time_equals_the_catch_up_pass(spark, inputs_dir, loaded):
+    wh = fresh(spark)
+    assert build(wh, Inputs(spark, inputs_dir), one_at_a_time=True) is None
+    assert snapshot(wh) == snapshot(loaded)
+    assert sorted(wh.published()) == [0, 1, 2]
+
+
 def test_resume_after_stop_equals_an_uninterrupted_run(spark, inputs_dir, loaded):
     from sparkvault.plans.warehouse import LoadInterrupted
 
