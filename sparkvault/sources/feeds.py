@@ -102,6 +102,20 @@ def feed_staged(inputs: Inputs, batch_no: int | None = None) -> tuple[DataFrame,
     return customers, products, sales
 
 
+def staged_from_feeds(customers: DataFrame, products: DataFrame, sales: DataFrame, batch_no: int) -> StagedBatch:
+    """A staged batch from feed-shaped rows of any origin (tables or a stream's landing area)."""
+    pick = F.col("batch_no") == F.lit(batch_no)
+    c = customers.filter(pick).select(
+        *CUSTOMER_STAGED, F.col("batch_no").cast("int"), F.col("received_at").cast("timestamp_ntz").alias("_arrival"))
+    p = products.filter(pick).select(
+        *PRODUCT_STAGED, F.col("batch_no").cast("int"), F.col("received_at").cast("timestamp_ntz").alias("_arrival"))
+    s = sales.filter(pick).select(*SALES_STAGED, F.col("batch_no").cast("int"))
+    ok_c, ref_c = admit(c, "customer")
+    ok_p, ref_p = admit(p, "product")
+    ok_s, ref_s = admit(s, "sale")
+    return StagedBatch(batch_no, ok_c, ok_p, ok_s, ref_c.unionByName(ref_p).unionByName(ref_s))
+
+
 def staged_batch(inputs: Inputs, batch_no: int) -> StagedBatch:
     """Admitted rows and refusals of one batch: batch 0 from the landing files, later batches
     from the feeds."""

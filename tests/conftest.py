@@ -19,6 +19,13 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def inputs_dir(spark):
+    from tests.tiny import write_inputs
+
+    return write_inputs(spark)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
