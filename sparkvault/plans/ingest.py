@@ -234,7 +234,9 @@ FROM (SELECT DISTINCT customer_id FROM sales_feed WHERE customer_id IS NOT NULL)
 SALES_DUPLICATES_SQL = """
 WITH repeats AS (
   SELECT batch_no, sum(n) AS rows, sum(n - 1) AS exact_repeats
-  FROM (SELECT batch_no, count(*) AS n FROM sales_feed GROUP BY ALL) GROUP BY batch_no
+  FROM (SELECT batch_no, count(*) AS n FROM sales_feed
+        GROUP BY transaction_id, customer_id, product_id, quantity, sale_date, batch_no, received_at)
+  GROUP BY batch_no
 ), ident AS (
   SELECT transaction_id, customer_id, product_id, quantity, sale_date, batch_no, count(*) AS n,
          min(batch_no) OVER (PARTITION BY transaction_id, customer_id, product_id, quantity, sale_date) AS first_batch
