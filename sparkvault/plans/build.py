@@ -94,7 +94,11 @@ def build(wh: Warehouse, inputs: Inputs, through: int | None = None, stop_at: in
     state = load_state(wh)
     pending = [b for b in sorted(calendar) if b <= last and b not in state.published]
     if pending and not one_at_a_time and stop_at is None and fault_at is None:
-        catch_up(wh, inputs, state, pending)
+        try:
+            catch_up(wh, inputs, state, pending)
+        except Exception:
+            # Nothing of the pass is published; loading one batch at a time logs what fails.
+            state = load_state(wh)
     for k in pending:
         if k in state.published:
             continue

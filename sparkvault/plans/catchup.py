@@ -12,8 +12,9 @@ batches, the same result follows from one pass over all of them:
   rejects are numbered in batch order, then in the order a single batch uses.
 
 Every table is written once for all batches under one attempt id, partitioned by batch, and the
-integrity checks run once over everything added. Batches are then published one by one in batch
-order by their audit-log rows, so readers never see a batch before its predecessors. A batch
+integrity checks run once over everything added. The batches' audit-log rows are then written in
+one go; readers count a batch as published only when every earlier batch is, so they never see a
+batch before its predecessors. A batch
 whose staged rows conflict, or an initial load that would fail, is left to the batch-at-a-time
 path, which fails it and logs why.
 """
@@ -45,7 +46,7 @@ from sparkvault.operators import checks
 from sparkvault.operators.keys import number_rows
 from sparkvault.operators.staging import admit, collapse
 from sparkvault.operators.vault import LINK_ORDER, REJECT_ORDER, versions
-from sparkvault.plans.warehouse import LoadState, Warehouse, _nonempty, new_attempt_id
+from sparkvault.plans.warehouse import LoadState, Warehouse, _nonempty, _run_parallel, new_attempt_id
 from sparkvault.sources.feeds import Inputs, feed_staged, landing_staged
 from sparkvault.sources.landing import failing_files
 
@@ -95,6 +96,10 @@ def _resolve(sales: DataFrame, hub: DataFrame, key: str, hub_key: str) -> DataFr
     return both.withColumn(hub_key, F.when(F.col("_hb") <= F.col("batch_no"), F.col("_hk"))).drop("_hk", "_hb")
 
 
+class _InitialLoadFails(Exception):
+    """Batch 0 has sales that do not resolve; the batch-at-a-time path fails and logs it."""
+
+
 def catch_up(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[int]) -> list[int]:
     """Load and publish the pending batches in one pass. Returns the batches published, which
     stop before the first batch the batch-at-a-time path has to handle (possibly none)."""
@@ -155,69 +160,89 @@ def catch_up(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[int]
         finally:
             nr.release()
 
-    # Hubs: each unseen key in the first batch that stages it.
-    for spec, rows in ((CUSTOMER_HUB, ok_c), (PRODUCT_HUB, ok_p)):
+    def hub_task(spec, rows):
         key = spec.business_key
         first = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("batch_no").alias("batch_no"))
         unseen = first.join(wh.stored(spec.table, published).select(key), key, "left_anti")
         source = F.when(F.col("batch_no") == 0, F.lit(RECORD_SOURCE_INITIAL)).otherwise(F.lit(RECORD_SOURCE_STAGING))
 
-        def shape(f, spec=spec, source=source):
+        def shape(f):
             return f.join(F.broadcast(calendar), "batch_no").select(
                 F.col(spec.hub_key).cast("long"), F.col(spec.business_key).cast("long"),
                 F.col("load_ts").cast("timestamp_ntz").alias("load_date"), source.alias("record_source"),
                 F.col("batch_no").cast("int").alias("batch_id"),
             )
 
-        numbered_write(spec.table, unseen, ["batch_no", key], spec.hub_key, shape, True)
+        return lambda: numbered_write(spec.table, unseen, ["batch_no", key], spec.hub_key, shape, True)
+
+    def quarantine_task():
+        wh.write_batches("quarantine", refused.withColumn("batch_id", F.col("batch_no")), attempt)
+
+    # Hubs first (each unseen key in the first batch that stages it), with the quarantine.
+    errors = _run_parallel({0: hub_task(CUSTOMER_HUB, ok_c), 1: hub_task(PRODUCT_HUB, ok_p), 2: quarantine_task})
+    if errors:
+        raise errors[min(errors)]
     hubs = {t: wh.stored(t, both) for t in ("hub_customer", "hub_product")}
 
-    # Satellites: fold each key's staged rows in batch order from its current version.
-    for spec, winners in ((CUSTOMER_SAT, win_c), (PRODUCT_SAT, win_p)):
+    def sat_task(spec, winners):
         keyed = winners.join(hubs[spec.hub.table].select(spec.hub.business_key, spec.hub.hub_key), spec.hub.business_key)
         current = versions(wh.stored(spec.table, published), spec).filter("is_current")
         opened = opened_versions(keyed, current, spec)
 
-        def shape(f, spec=spec):
+        def shape(f):
             return f.join(F.broadcast(calendar), "batch_no").select(
                 F.col(spec.sat_key).cast("long"), F.col(spec.hub.hub_key).cast("long"), *spec.stored_names,
                 F.col("load_ts").cast("timestamp_ntz").alias("effective_from"), F.col("batch_no").cast("int").alias("batch_id"),
             )
 
-        numbered_write(spec.table, opened, ["batch_no", spec.hub.hub_key], spec.sat_key, shape, True)
+        return lambda: numbered_write(spec.table, opened, ["batch_no", spec.hub.hub_key], spec.sat_key, shape, True)
 
-    # Sales: resolve against hub rows of the same or earlier batches.
-    resolved = _resolve(_resolve(ok_s, hubs["hub_customer"], "customer_id", "hub_customer_id"),
-                        hubs["hub_product"], "product_id", "hub_product_id").persist()
-    try:
-        unresolved = F.col("hub_customer_id").isNull() | F.col("hub_product_id").isNull()
-        if initial and _nonempty(resolved.filter((F.col("batch_no") == 0) & unresolved)):
-            return []
-        cols = ["customer_id", "product_id", "quantity", "sale_date"]
-        rejects = resolved.filter(F.col("hub_customer_id").isNull()).select(
-            "batch_no", *cols, F.lit(MISSING_CUSTOMER).alias("reason")
-        ).unionByName(resolved.filter(F.col("hub_product_id").isNull()).select(
-            "batch_no", *cols, F.lit(MISSING_PRODUCT).alias("reason")
-        ))
-
-        def reject_shape(f):
-            return f.join(F.broadcast(calendar), "batch_no").select(
-                "log_id", *cols, "reason", F.col("load_ts").cast("timestamp_ntz").alias("log_date"),
-                F.col("batch_no").cast("int").alias("batch_id"),
-            )
+    cols = ["customer_id", "product_id", "quantity", "sale_date"]
 
-        def link_shape(f):
-            return f.select(
-                "sales_link_id", "hub_customer_id", "hub_product_id", "quantity", "sale_date",
-                sale_range("sale_date").alias("sale_range"), F.col("batch_no").cast("int").alias("batch_id"),
-            )
+    def sales_task():
+        resolved = _resolve(_resolve(ok_s, hubs["hub_customer"], "customer_id", "hub_customer_id"),
+                            hubs["hub_product"], "product_id", "hub_product_id").persist()
+        try:
+            unresolved = F.col("hub_customer_id").isNull() | F.col("hub_product_id").isNull()
+            if initial and _nonempty(resolved.filter((F.col("batch_no") == 0) & unresolved)):
+                raise _InitialLoadFails()
+            rejects = resolved.filter(F.col("hub_customer_id").isNull()).select(
+                "batch_no", *cols, F.lit(MISSING_CUSTOMER).alias("reason")
+            ).unionByName(resolved.filter(F.col("hub_product_id").isNull()).select(
+                "batch_no", *cols, F.lit(MISSING_PRODUCT).alias("reason")
+            ))
+
+            def reject_shape(f):
+                return f.join(F.broadcast(calendar), "batch_no").select(
+                    "log_id", *cols, "reason", F.col("load_ts").cast("timestamp_ntz").alias("log_date"),
+                    F.col("batch_no").cast("int").alias("batch_id"),
+                )
+
+            def link_shape(f):
+                return f.select(
+                    "sales_link_id", "hub_customer_id", "hub_product_id", "quantity", "sale_date",
+                    sale_range("sale_date").alias("sale_range"), F.col("batch_no").cast("int").alias("batch_id"),
+                )
 
-        numbered_write("unmatched_sales_log", rejects, ["batch_no"] + REJECT_ORDER, "log_id", reject_shape, False)
-        link = resolved.filter(~unresolved).select("batch_no", *LINK_ORDER)
-        numbered_write("link_sales", link, ["batch_no"] + LINK_ORDER, "sales_link_id", link_shape, False)
-    finally:
-        resolved.unpersist()
-    wh.write_batches("quarantine", refused.withColumn("batch_id", F.col("batch_no")), attempt)
+            link = resolved.filter(~unresolved).select("batch_no", *LINK_ORDER)
+            errs = _run_parallel({
+                0: lambda: numbered_write("unmatched_sales_log", rejects, ["batch_no"] + REJECT_ORDER, "log_id",
+                                          reject_shape, False),
+                1: lambda: numbered_write("link_sales", link, ["batch_no"] + LINK_ORDER, "sales_link_id",
+                                          link_shape, False),
+            })
+            if errs:
+                raise errs[min(errs)]
+        finally:
+            resolved.unpersist()
+
+    # Then both satellites and the sales, which only need the hubs.
+    errors = _run_parallel({0: sat_task(CUSTOMER_SAT, win_c), 1: sat_task(PRODUCT_SAT, win_p), 2: sales_task})
+    if errors:
+        err = errors[min(errors)]
+        if isinstance(err, _InitialLoadFails):
+            return []
+        raise err
 
     candidate = {t: wh.stored(t, both) for t in VAULT_TABLES}
     new_rows = {t: wh.stored(t, mine) for t in VAULT_TABLES}
@@ -225,10 +250,12 @@ def catch_up(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[int]
     if failed:
         return []
 
+    entries = []
     for b in pending:
         steps, batch_row = (INITIAL_STEPS, INITIAL_BATCH) if b == 0 else (INCREMENTAL_STEPS, INCREMENTAL_BATCH)
-        wh.append_log(b, attempt, [(n, LOAD_SUCCESS, None) for n in steps] + [(batch_row, LOAD_SUCCESS, None)])
-        state.published[b] = attempt
+        entries.append((b, attempt, [(n, LOAD_SUCCESS, None) for n in steps] + [(batch_row, LOAD_SUCCESS, None)]))
+    wh.append_logs(entries)
+    state.published.update(mine)
     for table, n in added.items():
         state.maxes[table] = maxes[table] + n
     return pending

@@ -113,10 +113,10 @@ class StagedBatch:
 
 def selected(batches: dict[int, str], batch_col: str = "batch_id") -> Column:
     """Rows of the given (batch, attempt) pairs."""
-    cond = F.lit(False)
-    for b, a in sorted(batches.items()):
-        cond = cond | ((F.col(batch_col) == F.lit(int(b))) & (F.col("attempt") == F.lit(a)))
-    return cond
+    if not batches:
+        return F.lit(False)
+    terms = [f"({batch_col} = {int(b)} AND attempt = '{a}')" for b, a in sorted(batches.items())]
+    return F.expr(" OR ".join(terms))
 
 
 def new_attempt_id() -> str:
@@ -185,15 +185,35 @@ class Warehouse:
         df = self.spark.createDataFrame(data, STORED_SCHEMAS["load_log"]).coalesce(1)
         df.write.mode("errorifexists").parquet(f"{self.path('load_log')}/batch_id={batch_no}/attempt={attempt}")
 
+    def append_logs(self, entries: list[tuple[int, str, list[tuple[str, str, int | None]]]]) -> None:
+        """Audit rows of several batches (batch_no, attempt, rows) in one write."""
+        now = datetime.now().replace(microsecond=0)
+        data = [
+            (name, now, (msg or "")[:LOG_MESSAGE_WIDTH], code, i, int(batch_no), attempt)
+            for batch_no, attempt, rows in entries
+            for i, (name, msg, code) in enumerate(rows)
+        ]
+        schema = T.StructType(list(STORED_SCHEMAS["load_log"].fields) + PARTITION_FIELDS)
+        df = self.spark.createDataFrame(data, schema).coalesce(1)
+        df.write.mode("append").partitionBy("batch_id", "attempt").parquet(self.path("load_log"))
+
     def published(self) -> dict[int, str]:
-        """batch_no -> attempt of every published batch (a small table: one row per batch)."""
+        """batch_no -> attempt of every published batch (a small table: one row per batch).
+
+        Batches publish in order, so only the unbroken run of successful batches from batch 0
+        counts; a later batch whose log landed before an earlier one's stays invisible."""
         rows = (
             self.log()
             .filter(F.col("process_name").isin(list(BATCH_PROCESSES)) & F.col("error_code").isNull())
             .groupBy("batch_no").agg(F.min("attempt").alias("attempt"))
             .collect()
         )
-        return {int(r["batch_no"]): r["attempt"] for r in rows}
+        done = {int(r["batch_no"]): r["attempt"] for r in rows}
+        prefix, b = {}, 0
+        while b in done:
+            prefix[b] = done[b]
+            b += 1
+        return prefix
 
     # reading the published warehouse
 
