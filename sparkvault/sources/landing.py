@@ -99,19 +99,18 @@ def _converted(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
         value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast(dtype))
         ok = empty | value.isNotNull()
     elif isinstance(dtype, T.TimestampNTZType):
-        def part(i: int) -> Column:
-            return F.regexp_extract(text, DATETIME_TEXT, i)
+        # The pattern fixes every position, so the parts are plain substrings.
+        def part(start: int, length: int) -> Column:
+            return F.substring(text, start, length).cast("int")
 
-        timed = part(4) != F.lit("")
+        timed = F.length(text) > F.lit(10)
         value = F.when(
             text.rlike(DATETIME_TEXT),
             F.try_make_timestamp_ntz(
-                part(1).cast("int"),
-                part(2).cast("int"),
-                part(3).cast("int"),
-                F.when(timed, part(5).cast("int")).otherwise(F.lit(0)),
-                F.when(timed, part(6).cast("int")).otherwise(F.lit(0)),
-                F.when(timed, part(7).cast("decimal(8,6)")).otherwise(F.lit(0).cast("decimal(8,6)")),
+                part(1, 4), part(6, 2), part(9, 2),
+                F.when(timed, part(12, 2)).otherwise(F.lit(0)),
+                F.when(timed, part(15, 2)).otherwise(F.lit(0)),
+                F.when(timed, part(18, 2)).otherwise(F.lit(0)).cast("decimal(8,6)"),
             ),
         )
         ok = empty | value.isNotNull()
@@ -127,7 +126,9 @@ def split_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     Line 1 of each file is its header. One trailing carriage return is removed."""
     rows = lines.filter(F.col("file_name").startswith(layout.prefix) & (F.col("line_no") > 1))
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    rows = rows.select("file_name", "line_no", F.split(text, ",", -1).alias("_fields"))
+    # Exploding a one-element array keeps the split in its own operator, so the optimizer does
+    # not copy the split into every expression that reads a field.
+    rows = rows.select("file_name", "line_no", F.explode(F.array(F.split(text, ",", -1))).alias("_fields"))
     count_ok = F.size("_fields") == F.lit(len(layout.schema.fields))
     values, oks = [], []
     for i, field in enumerate(layout.schema.fields):
