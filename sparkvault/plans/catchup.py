@@ -47,7 +47,7 @@ from sparkvault.operators.keys import number_rows
 from sparkvault.operators.staging import admit, collapse
 from sparkvault.operators.vault import LINK_ORDER, REJECT_ORDER, versions
 from sparkvault.plans.warehouse import LoadState, Warehouse, _nonempty, _run_parallel, new_attempt_id
-from sparkvault.sources.feeds import Inputs, feed_staged, landing_staged
+from sparkvault.sources.feeds import Inputs, feed_rows, feed_staged, landing_staged
 from sparkvault.sources.landing import failing_files
 
 
@@ -100,9 +100,13 @@ class _InitialLoadFails(Exception):
     """Batch 0 has sales that do not resolve; the batch-at-a-time path fails and logs it."""
 
 
-def catch_up(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[int]) -> list[int]:
+def catch_up(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[int],
+             feeds: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> list[int]:
     """Load and publish the pending batches in one pass. Returns the batches published, which
-    stop before the first batch the batch-at-a-time path has to handle (possibly none)."""
+    stop before the first batch the batch-at-a-time path has to handle (possibly none).
+
+    `feeds` (customer, product and sales rows shaped like the feed tables) replaces the input
+    feeds, for example with rows a stream has landed."""
     spark = wh.spark
     pending = sorted(pending)
     if not pending:
@@ -112,7 +116,7 @@ def catch_up(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[int]
         return []
 
     feed_batches = [b for b in pending if b > 0]
-    c, p, s = feed_staged(inputs)
+    c, p, s = feed_staged(inputs) if feeds is None else feed_rows(*feeds)
     pick = F.col("batch_no").isin(feed_batches)
     c, p, s = c.filter(pick), p.filter(pick), s.filter(pick)
     ok_c, ref_c = admit(c, "customer")

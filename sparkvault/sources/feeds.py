@@ -89,16 +89,22 @@ def landing_staged(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def feed_staged(inputs: Inputs, batch_no: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Feed rows (of one batch, or all), with `_arrival` = received_at."""
+    return feed_rows(inputs.customer_feed(), inputs.product_feed(), inputs.sales_feed(), batch_no)
+
+
+def feed_rows(customer_rows: DataFrame, product_rows: DataFrame, sales_rows: DataFrame,
+              batch_no: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Feed-shaped rows of any origin as staged columns, with `_arrival` = received_at."""
     def pick(df: DataFrame) -> DataFrame:
         return df if batch_no is None else df.filter(F.col("batch_no") == F.lit(batch_no))
 
-    customers = pick(inputs.customer_feed()).select(
+    customers = pick(customer_rows).select(
         *CUSTOMER_STAGED, F.col("batch_no").cast("int"), F.col("received_at").cast("timestamp_ntz").alias("_arrival")
     )
-    products = pick(inputs.product_feed()).select(
+    products = pick(product_rows).select(
         *PRODUCT_STAGED, F.col("batch_no").cast("int"), F.col("received_at").cast("timestamp_ntz").alias("_arrival")
     )
-    sales = pick(inputs.sales_feed()).select(*SALES_STAGED, F.col("batch_no").cast("int"))
+    sales = pick(sales_rows).select(*SALES_STAGED, F.col("batch_no").cast("int"))
     return customers, products, sales
 
 

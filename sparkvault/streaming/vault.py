@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from sparkvault.model import CUSTOMER_STAGED, PRODUCT_STAGED, SALES_STAGED
 from sparkvault.plans.build import build, scratch_root
-from sparkvault.plans.warehouse import LoadState, Warehouse, load_state, run_batch
+from sparkvault.plans.catchup import catch_up
+from sparkvault.plans.warehouse import BatchFailed, LoadState, Warehouse, load_state, run_batch
 from sparkvault.sources.feeds import Inputs, staged_from_feeds
 from sparkvault.streaming.feeds import EpochSink, read_feed_stream, run_stream
 
@@ -77,16 +78,33 @@ def feed_warehouse(spark: SparkSession, input_dir: str, root: str) -> Warehouse:
     staging = EpochSink(spark, f"{root}/staging")
     schema = _wide_schema(spark, input_dir)
     state: LoadState = load_state(wh)
+    failed: set[int] = set()
 
     def apply(ended: bool) -> None:
         rows = staging.read("rows", schema)
         presence = [(r["source"], int(r["batch_no"])) for r in rows.select("source", "batch_no").distinct().collect()]
-        for b in _complete(presence, ended):
-            if b in state.published or b not in calendar:
+        ready = [b for b in _complete(presence, ended)
+                 if b not in state.published and b in calendar and not failed]
+        frames = {name: rows.filter(F.col("source") == name) for name in SOURCES}
+        feeds = (frames["customer_feed"], frames["product_feed"], frames["sales_feed"])
+        # Complete batches that follow the published ones load in one pass; whatever that pass
+        # leaves (a batch that fails) goes through the batch-at-a-time load, which logs it.
+        run = []
+        for b in ready:
+            if b - 1 not in state.published and (not run or b != run[-1] + 1):
+                break
+            run.append(b)
+        if run:
+            catch_up(wh, inputs, state, run, feeds)
+        for b in run:
+            if b in state.published:
                 continue
-            frames = {name: rows.filter(F.col("source") == name) for name in SOURCES}
-            staged = staged_from_feeds(frames["customer_feed"], frames["product_feed"], frames["sales_feed"], b)
-            run_batch(wh, staged, calendar[b], state=state)
+            try:
+                run_batch(wh, staged_from_feeds(*feeds, b), calendar[b], state=state)
+            except BatchFailed:
+                # The failure is logged; later batches wait for it, as in a scheduled run.
+                failed.add(b)
+                break
 
     def handle(df: DataFrame, epoch: int) -> None:
         applied = max(state.published) if state.published else -1
