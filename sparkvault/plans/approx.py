@@ -68,3 +68,11 @@ def sample_link_by_range(spark: SparkSession, input_dir: str, fraction: float =
     return wh.view("link_sales").filter(draw < F.lit(int(fraction * buckets))).select(
         "sales_link_id", "hub_customer_id", "hub_product_id", "quantity", "sale_date", "sale_range"
     )
+
+
+# The products the heavy-hitter report must return, by exact counts.
+HEAVY_PRODUCTS_SQL = """
+SELECT product_id, CAST(count(*) AS DOUBLE) AS estimated_rows
+FROM sales_feed WHERE product_id IS NOT NULL
+GROUP BY product_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM sales_feed WHERE product_id IS NOT NULL)"""

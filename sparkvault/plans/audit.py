@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkvault.model import MISSING_CUSTOMER, MISSING_PRODUCT
-from sparkvault.plans.build import shared_warehouse
+from sparkvault.plans.build import REJECT_ROWS_SQL, WAREHOUSE_CTES, shared_warehouse
 from sparkvault.plans.warehouse import Warehouse
 from sparkvault.sources.feeds import Inputs, admitted_all, feed_staged
 
@@ -201,3 +201,47 @@ def read_publication(spark: SparkSession, warehouse_root: str, view_name: str) -
         raise FileNotFoundError("nothing has been published yet") from err
     latest = log.orderBy(F.desc("publication")).limit(1).collect()
     return spark.read.parquet(f"{warehouse_root}/publications/{latest[0]['publication']}/{view_name}")
+
+
+# Audit reports stated in SQL over the input tables (every batch published).
+
+
+_REJECTS = WAREHOUSE_CTES + "," + REJECT_ROWS_SQL
+
+REJECT_SUMMARY_SQL = _REJECTS + """
+SELECT batch_no, reason, count(*) AS reject_rows,
+       sum(CASE WHEN (reason = 'Missing customer_id' AND customer_id IS NULL)
+                  OR (reason = 'Missing product_id' AND product_id IS NULL) THEN 1 ELSE 0 END) AS null_key_rows,
+       sum(quantity) AS total_quantity
+FROM reject_log GROUP BY batch_no, reason"""
+
+LATE_ARRIVING_KEYS_SQL = _REJECTS + """
+SELECT r.reason, r.batch_no AS rejected_batch, h.hub_batch AS resolved_batch, count(*) AS reject_rows
+FROM reject_log r
+LEFT JOIN (SELECT customer_id AS id, hub_batch, 'Missing customer_id' AS reason FROM hub_c
+           UNION ALL SELECT product_id, hub_batch, 'Missing product_id' FROM hub_p) h
+  ON h.reason = r.reason
+ AND h.id = CASE WHEN r.reason = 'Missing customer_id' THEN r.customer_id ELSE r.product_id END
+GROUP BY ALL"""
+
+HUB_GROWTH_SQL = WAREHOUSE_CTES + """
+SELECT b.batch_no, coalesce(c.n, 0) AS new_customers, coalesce(p.n, 0) AS new_products,
+       sum(coalesce(c.n, 0)) OVER (ORDER BY b.batch_no) AS total_customers,
+       sum(coalesce(p.n, 0)) OVER (ORDER BY b.batch_no) AS total_products
+FROM load_batches b
+LEFT JOIN (SELECT hub_batch AS batch_no, count(*) AS n FROM hub_c GROUP BY 1) c USING (batch_no)
+LEFT JOIN (SELECT hub_batch AS batch_no, count(*) AS n FROM hub_p GROUP BY 1) p USING (batch_no)"""
+
+ORPHAN_KEYS_SQL = WAREHOUSE_CTES + """
+SELECT 'customer' AS kind, customer_id AS business_key, count(*) AS sales_rows, min(batch_no) AS first_batch,
+       max(batch_no) AS last_batch, sum(quantity) AS total_quantity
+FROM sales_feed
+WHERE quantity IS NOT NULL AND sale_date IS NOT NULL AND customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM hub_c)
+GROUP BY customer_id
+UNION ALL
+SELECT 'product', product_id, count(*), min(batch_no), max(batch_no), sum(quantity)
+FROM sales_feed
+WHERE quantity IS NOT NULL AND sale_date IS NOT NULL AND product_id IS NOT NULL
+  AND product_id NOT IN (SELECT product_id FROM hub_p)
+GROUP BY product_id"""

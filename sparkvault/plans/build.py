@@ -39,6 +39,7 @@ from sparkvault.plans.warehouse import (
     selected,
     warehouse_lock,
 )
+from sparkvault.plans.ingest import PARSED_CUSTOMER_LINES_SQL, PARSED_PRODUCT_LINES_SQL, PARSED_SALES_LINES_SQL
 from sparkvault.sources.feeds import INPUT_TABLES, Inputs, staged_batch
 
 _FAILED: dict[str, int] = {}
@@ -356,3 +357,96 @@ def validate_vault(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 
+
+
+# The loaded hubs, link and reject log stated in SQL over the input tables, for a warehouse where
+# every batch publishes. A key belongs to the first batch that admits it; a sale resolves a key
+# of its own or an earlier batch; ids follow batch order, then the load's own order.
+
+
+ADMITTED_CUSTOMERS_SQL = f"""
+  parsed_customers AS ({PARSED_CUSTOMER_LINES_SQL}),
+  staged_customers AS (
+    SELECT 0 AS batch_no, customer_id, personal_id, country, income_range, first_name, last_name FROM parsed_customers
+    UNION ALL
+    SELECT batch_no, customer_id, personal_id, country, income_range, first_name, last_name FROM customer_feed),
+  admitted_customers AS (
+    SELECT * FROM staged_customers
+    WHERE customer_id IS NOT NULL AND personal_id IS NOT NULL
+      AND coalesce(length(rtrim(personal_id)) <= 50, true) AND coalesce(length(rtrim(country)) <= 50, true)
+      AND coalesce(length(rtrim(income_range)) <= 50, true) AND coalesce(length(rtrim(first_name)) <= 100, true)
+      AND coalesce(length(rtrim(last_name)) <= 100, true)),
+  hub_c AS (
+    SELECT row_number() OVER (ORDER BY f.batch_no, f.customer_id) AS hub_customer_id, f.customer_id,
+           b.load_ts AS load_date,
+           CASE WHEN f.batch_no = 0 THEN 'InitialLoad' ELSE 'Staging' END AS record_source, f.batch_no AS hub_batch
+    FROM (SELECT customer_id, min(batch_no) AS batch_no FROM admitted_customers GROUP BY customer_id) f
+    JOIN load_batches b USING (batch_no))"""
+
+ADMITTED_PRODUCTS_SQL = f"""
+  parsed_products AS ({PARSED_PRODUCT_LINES_SQL}),
+  staged_products AS (
+    SELECT 0 AS batch_no, product_id, company, product_category, product_detail FROM parsed_products
+    UNION ALL
+    SELECT batch_no, product_id, company, product_category, product_detail FROM product_feed),
+  admitted_products AS (
+    SELECT * FROM staged_products
+    WHERE product_id IS NOT NULL AND coalesce(length(rtrim(company)) <= 100, true)
+      AND coalesce(length(rtrim(product_category)) <= 100, true) AND coalesce(length(rtrim(product_detail)) <= 100, true)),
+  hub_p AS (
+    SELECT row_number() OVER (ORDER BY f.batch_no, f.product_id) AS hub_product_id, f.product_id,
+           b.load_ts AS load_date,
+           CASE WHEN f.batch_no = 0 THEN 'InitialLoad' ELSE 'Staging' END AS record_source, f.batch_no AS hub_batch
+    FROM (SELECT product_id, min(batch_no) AS batch_no FROM admitted_products GROUP BY product_id) f
+    JOIN load_batches b USING (batch_no))"""
+
+RESOLVED_SALES_SQL = f"""
+  parsed_sales AS ({PARSED_SALES_LINES_SQL}),
+  admitted_sales AS (
+    SELECT 0 AS batch_no, customer_id, product_id, quantity, sale_date FROM parsed_sales
+    WHERE quantity IS NOT NULL AND sale_date IS NOT NULL
+    UNION ALL
+    SELECT batch_no, customer_id, product_id, quantity, sale_date FROM sales_feed
+    WHERE quantity IS NOT NULL AND sale_date IS NOT NULL),
+  resolved_sales AS (
+    SELECT s.*, c.hub_customer_id, p.hub_product_id
+    FROM admitted_sales s
+    LEFT JOIN hub_c c ON c.customer_id = s.customer_id AND c.hub_batch <= s.batch_no
+    LEFT JOIN hub_p p ON p.product_id = s.product_id AND p.hub_batch <= s.batch_no)"""
+
+WAREHOUSE_CTES = f"WITH {ADMITTED_CUSTOMERS_SQL},\n{ADMITTED_PRODUCTS_SQL},\n{RESOLVED_SALES_SQL}"
+
+LINK_ROWS_SQL = """
+  link AS (
+    SELECT row_number() OVER (ORDER BY batch_no, hub_customer_id, hub_product_id, quantity, sale_date) AS sales_link_id,
+           hub_customer_id, hub_product_id, quantity, sale_date,
+           CASE WHEN sale_date < TIMESTAMP '2022-01-01' THEN 1 WHEN sale_date < TIMESTAMP '2023-01-01' THEN 2
+                WHEN sale_date < TIMESTAMP '2024-01-01' THEN 3 ELSE 4 END AS sale_range, batch_no
+    FROM resolved_sales WHERE hub_customer_id IS NOT NULL AND hub_product_id IS NOT NULL)"""
+
+REJECT_ROWS_SQL = """
+  rejects AS (
+    SELECT batch_no, customer_id, product_id, quantity, sale_date, 'Missing customer_id' AS reason
+    FROM resolved_sales WHERE batch_no >= 1 AND hub_customer_id IS NULL
+    UNION ALL
+    SELECT batch_no, customer_id, product_id, quantity, sale_date, 'Missing product_id'
+    FROM resolved_sales WHERE batch_no >= 1 AND hub_product_id IS NULL),
+  reject_log AS (
+    SELECT row_number() OVER (ORDER BY r.batch_no, r.reason, r.customer_id NULLS FIRST, r.product_id NULLS FIRST,
+                                       r.quantity NULLS FIRST, r.sale_date NULLS FIRST) AS log_id,
+           r.customer_id, r.product_id, r.quantity, r.sale_date, r.reason, b.load_ts AS log_date, r.batch_no
+    FROM rejects r JOIN load_batches b USING (batch_no))"""
+
+HUB_CUSTOMER_SQL = WAREHOUSE_CTES + "\nSELECT hub_customer_id, customer_id, load_date, record_source FROM hub_c"
+HUB_PRODUCT_SQL = WAREHOUSE_CTES + "\nSELECT hub_product_id, product_id, load_date, record_source FROM hub_p"
+BULK_HUB_CUSTOMER_SQL = HUB_CUSTOMER_SQL + " WHERE hub_batch = 0"
+BULK_HUB_PRODUCT_SQL = HUB_PRODUCT_SQL + " WHERE hub_batch = 0"
+LINK_SALES_SQL = (WAREHOUSE_CTES + "," + LINK_ROWS_SQL
+                  + "\nSELECT sales_link_id, hub_customer_id, hub_product_id, quantity, sale_date, sale_range FROM link")
+BULK_LINK_SALES_SQL = LINK_SALES_SQL + " WHERE batch_no = 0"
+UNMATCHED_SALES_SQL = (WAREHOUSE_CTES + "," + REJECT_ROWS_SQL
+                       + "\nSELECT log_id, customer_id, product_id, quantity, sale_date, reason, log_date FROM reject_log")
+NEW_HUB_KEYS_OF_BATCH_1_SQL = (WAREHOUSE_CTES + """
+SELECT 'customer' AS hub, customer_id AS business_key, hub_customer_id AS hub_key FROM hub_c WHERE hub_batch = 1
+UNION ALL
+SELECT 'product', product_id, hub_product_id FROM hub_p WHERE hub_batch = 1""")

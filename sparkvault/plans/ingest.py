@@ -156,8 +156,8 @@ WITH lines AS (
   FROM landing_lines WHERE starts_with(file_name, 'customers_') AND line_no > 1
 )
 SELECT file_name, line_no,
-       CAST(NULLIF(f[1], '') AS BIGINT) AS customer_id, NULLIF(f[2], '') AS personal_id,
-       NULLIF(f[3], '') AS country, CAST(NULLIF(f[4], '') AS INTEGER) AS year_of_birth,
+       TRY_CAST(NULLIF(f[1], '') AS BIGINT) AS customer_id, NULLIF(f[2], '') AS personal_id,
+       NULLIF(f[3], '') AS country, TRY_CAST(NULLIF(f[4], '') AS INTEGER) AS year_of_birth,
        NULLIF(f[5], '') AS income_range, NULLIF(f[7], '') AS first_name, NULLIF(f[8], '') AS last_name
 FROM lines
 WHERE len(f) = 8
@@ -171,8 +171,8 @@ WITH lines AS (
   FROM landing_lines WHERE starts_with(file_name, 'products') AND line_no > 1
 )
 SELECT file_name, line_no,
-       CAST(NULLIF(f[1], '') AS BIGINT) AS product_id, NULLIF(f[2], '') AS company,
-       CAST(NULLIF(f[3], '') AS INTEGER) AS premium, NULLIF(f[5], '') AS product_category,
+       TRY_CAST(NULLIF(f[1], '') AS BIGINT) AS product_id, NULLIF(f[2], '') AS company,
+       TRY_CAST(NULLIF(f[3], '') AS INTEGER) AS premium, NULLIF(f[5], '') AS product_category,
        NULLIF(f[6], '') AS product_detail
 FROM lines
 WHERE len(f) = 6
@@ -193,8 +193,8 @@ WITH lines AS (
   FROM lines WHERE len(f) = 5
 )
 SELECT file_name, line_no,
-       CAST(NULLIF(f[1], '') AS BIGINT) AS transaction_id, CAST(NULLIF(f[2], '') AS BIGINT) AS customer_id,
-       CAST(NULLIF(f[3], '') AS BIGINT) AS product_id, CAST(NULLIF(f[4], '') AS DECIMAL(10,2)) AS quantity,
+       TRY_CAST(NULLIF(f[1], '') AS BIGINT) AS transaction_id, TRY_CAST(NULLIF(f[2], '') AS BIGINT) AS customer_id,
+       TRY_CAST(NULLIF(f[3], '') AS BIGINT) AS product_id, TRY_CAST(NULLIF(f[4], '') AS DECIMAL(10,2)) AS quantity,
        CASE WHEN f[5] <> '' THEN ts END AS sale_date
 FROM typed
 WHERE (f[1] = '' OR (regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL))

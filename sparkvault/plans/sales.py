@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkvault.functions.columns import quarter_label
-from sparkvault.plans.build import shared_warehouse
+from sparkvault.plans.build import LINK_ROWS_SQL, WAREHOUSE_CTES, shared_warehouse
 from sparkvault.plans.warehouse import Warehouse
 
 TOTAL = "decimal(20,2)"
@@ -150,3 +150,25 @@ def sales_rollup_range_category(spark: SparkSession, input_dir: str) -> DataFram
         F.when(F.col("_g") == 0, 0).when(F.col("_g") == 1, 1).otherwise(2).cast("int").alias("level"),
         "sale_range", "product_category", "link_rows", "total_quantity",
     )
+
+
+# Reports over the link stated in SQL over the input tables (every batch published).
+
+
+_LINK = WAREHOUSE_CTES + "," + LINK_ROWS_SQL
+
+LINK_RANGE_COUNTS_SQL = _LINK + """
+SELECT r.sale_range, count(l.sales_link_id) AS link_rows, coalesce(sum(l.quantity), 0) AS total_quantity
+FROM (SELECT unnest([1, 2, 3, 4]) AS sale_range) r LEFT JOIN link l USING (sale_range)
+GROUP BY r.sale_range"""
+
+PRODUCT_QUARTER_SALES_SQL = _LINK + """
+SELECT p.product_id, CAST(year(l.sale_date) AS VARCHAR) || '-Q' || CAST(quarter(l.sale_date) AS VARCHAR) AS sale_quarter,
+       count(*) AS link_rows, sum(l.quantity) AS total_quantity
+FROM link l JOIN hub_p p USING (hub_product_id) GROUP BY ALL"""
+
+REPEAT_BUYERS_SQL = _LINK + """
+SELECT c.customer_id, p.product_id, count(DISTINCT year(l.sale_date) * 10 + quarter(l.sale_date)) AS quarters,
+       count(*) AS link_rows, min(l.sale_date) AS first_sale, max(l.sale_date) AS last_sale
+FROM link l JOIN hub_c c USING (hub_customer_id) JOIN hub_p p USING (hub_product_id)
+GROUP BY c.customer_id, p.product_id HAVING count(DISTINCT year(l.sale_date) * 10 + quarter(l.sale_date)) >= 2"""

@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from sparkvault.plans import ingest
+from sparkvault.plans import approx, audit, build, ingest, sales
 
 CASES = [
     (ingest.parse_customer_file, ingest.PARSED_CUSTOMER_LINES_SQL),
@@ -36,6 +36,32 @@ def _duck(folder, sql):
     return cols, cur.fetchall()
 
 
+WAREHOUSE_CASES = [
+    (build.load_hub_customer, build.HUB_CUSTOMER_SQL),
+    (build.load_hub_product, build.HUB_PRODUCT_SQL),
+    (build.bulk_hub_customer, build.BULK_HUB_CUSTOMER_SQL),
+    (build.bulk_hub_product, build.BULK_HUB_PRODUCT_SQL),
+    (build.load_link_sales, build.LINK_SALES_SQL),
+    (build.bulk_link_sales, build.BULK_LINK_SALES_SQL),
+    (build.log_unmatched_sales, build.UNMATCHED_SALES_SQL),
+    (build.insert_returning_keys, build.NEW_HUB_KEYS_OF_BATCH_1_SQL),
+    (sales.link_range_counts, sales.LINK_RANGE_COUNTS_SQL),
+    (sales.product_sales_by_quarter, sales.PRODUCT_QUARTER_SALES_SQL),
+    (sales.repeat_buyers, sales.REPEAT_BUYERS_SQL),
+    (audit.reject_summary, audit.REJECT_SUMMARY_SQL),
+    (audit.late_arriving_keys, audit.LATE_ARRIVING_KEYS_SQL),
+    (audit.hub_growth_by_batch, audit.HUB_GROWTH_SQL),
+    (audit.orphan_keys_report, audit.ORPHAN_KEYS_SQL),
+    (approx.approx_heavy_products, approx.HEAVY_PRODUCTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", WAREHOUSE_CASES, ids=[c[0].__name__ for c in WAREHOUSE_CASES])
+def test_warehouse_job_matches_sql(spark, data_dir, job, sql):
+    # On these tables every batch publishes, which the SQL assumes.
+    test_job_matches_sql(spark, data_dir, "sf0.01", job, sql)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_dir, sf, job, sql):
