@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkvault.model import CUSTOMER_SAT, PRODUCT_SAT, SatelliteSpec
 from sparkvault.operators.keys import number_rows
 from sparkvault.operators.staging import collapse
-from sparkvault.plans.build import shared_warehouse
+from sparkvault.plans.build import WAREHOUSE_CTES, shared_warehouse
 from sparkvault.plans.warehouse import Warehouse
 from sparkvault.sources.feeds import Inputs, feed_staged, landing_staged
 from sparkvault.operators.staging import admit
@@ -344,3 +344,140 @@ def case_blind_customer_history(spark: SparkSession, input_dir: str) -> DataFram
     wh = shared_warehouse(spark, input_dir)
     return rebuilt_satellite(wh, Inputs(spark, input_dir), CUSTOMER_SAT, "case_blind").select(*SAT_CUSTOMER_COLUMNS)
 
+
+
+# Satellites stated in SQL over the input tables (every batch published): collapse each batch to
+# the latest row per key, then walk each key's rows in batch order with a recursive query,
+# opening a version where a tracked column changes against the version opened last.
+
+def _changed_pred(spec: SatelliteSpec, rule: str, old: str, new: str) -> str:
+    parts = []
+    for c in spec.tracked:
+        a, b = f"{old}.{c}", f"{new}.{c}"
+        if rule == "exact":
+            parts.append(f"coalesce({a} <> {b}, false)")
+        elif rule == "null_safe":
+            parts.append(f"({a} IS DISTINCT FROM {b})")
+        else:
+            parts.append(f"coalesce(lower(rtrim({a})) <> lower(rtrim({b})), false)")
+    return "(" + " OR ".join(parts) + ")"
+
+
+def satellite_sql_ctes(spec: SatelliteSpec, rule: str = "exact", prefix: str = "s") -> str:
+    """CTEs (to follow the warehouse CTEs) ending in `{prefix}_versions`: the satellite of `spec`
+    with ids and validity, built under `rule`."""
+    hk, bk = spec.hub.hub_key, spec.hub.business_key
+    hub = "hub_c" if spec.hub.entity == "customer" else "hub_p"
+    feed = "customer_feed" if spec.hub.entity == "customer" else "product_feed"
+    parsed = "parsed_customers" if spec.hub.entity == "customer" else "parsed_products"
+    names = spec.attribute_names
+    cols = ", ".join(names)
+    widths = " AND ".join(f"coalesce(length(rtrim({a.name})) <= {a.width}, true)" for a in spec.attributes if a.width)
+    required = "".join(f" AND {r} IS NOT NULL" for r in spec.required)
+    changed = _changed_pred(spec, rule, "w", "q")
+    carried = ", ".join(f"CASE WHEN {changed} THEN q.{n} ELSE w.{n} END" for n in names)
+    return f""",
+  {prefix}_rows AS (
+    SELECT 0 AS batch_no, {bk}, {cols}, file_name || lpad(CAST(line_no AS VARCHAR), 20, '0') AS arrival FROM {parsed}
+    UNION ALL
+    SELECT batch_no, {bk}, {cols}, strftime(received_at, '%Y-%m-%d %H:%M:%S.%f') FROM {feed}),
+  {prefix}_admitted AS (
+    SELECT * FROM {prefix}_rows WHERE {bk} IS NOT NULL{required} AND {widths}),
+  {prefix}_collapsed AS (
+    SELECT batch_no, {bk}, unnest(arg_max(struct_pack({cols}), arrival)) FROM {prefix}_admitted GROUP BY batch_no, {bk}),
+  {prefix}_seq AS (
+    SELECT h.{hk}, c.batch_no, b.load_ts, {", ".join("c." + n for n in names)},
+           row_number() OVER (PARTITION BY h.{hk} ORDER BY c.batch_no) AS i
+    FROM {prefix}_collapsed c JOIN {hub} h ON h.{bk} = c.{bk} JOIN load_batches b ON b.batch_no = c.batch_no),
+  {prefix}_walk({hk}, i, batch_no, load_ts, opened, {cols}) AS (
+    SELECT {hk}, i, batch_no, load_ts, true, {cols} FROM {prefix}_seq WHERE i = 1
+    UNION ALL
+    SELECT q.{hk}, q.i, q.batch_no, q.load_ts, {changed}, {carried}
+    FROM {prefix}_walk w JOIN {prefix}_seq q ON q.{hk} = w.{hk} AND q.i = w.i + 1),
+  {prefix}_versions AS (
+    SELECT row_number() OVER (ORDER BY batch_no, {hk}) AS {spec.sat_key}, {hk},
+           {", ".join(f"{n} AS hub_{n}" for n in names)}, load_ts AS effective_from,
+           coalesce(lead(load_ts) OVER (PARTITION BY {hk} ORDER BY load_ts), TIMESTAMP '9999-12-31 00:00:00') AS effective_to,
+           lead(load_ts) OVER (PARTITION BY {hk} ORDER BY load_ts) IS NULL AS is_current, batch_no
+    FROM {prefix}_walk WHERE opened)"""
+
+
+def with_satellites(*parts: str) -> str:
+    return "WITH RECURSIVE " + WAREHOUSE_CTES[len("WITH "):] + "".join(parts)
+
+
+CUSTOMER_SATELLITE_CTES = satellite_sql_ctes(CUSTOMER_SAT, "exact", "sc")
+PRODUCT_SATELLITE_CTES = satellite_sql_ctes(PRODUCT_SAT, "exact", "sp")
+_SAT_C_COLS = ("sat_customer_id, hub_customer_id, hub_personal_id, hub_country, hub_year_of_birth, hub_income_range, "
+               "hub_first_name, hub_last_name, effective_from, effective_to, is_current")
+_SAT_P_COLS = ("sat_product_id, hub_product_id, hub_company, hub_premium, hub_product_category, hub_product_detail, "
+               "effective_from, effective_to, is_current")
+
+SAT_CUSTOMER_SQL = with_satellites(CUSTOMER_SATELLITE_CTES) + f"\nSELECT {_SAT_C_COLS} FROM sc_versions"
+SAT_PRODUCT_SQL = with_satellites(PRODUCT_SATELLITE_CTES) + f"\nSELECT {_SAT_P_COLS} FROM sp_versions"
+NULL_SAFE_SAT_CUSTOMER_SQL = (with_satellites(satellite_sql_ctes(CUSTOMER_SAT, "null_safe", "sc"))
+                              + f"\nSELECT {_SAT_C_COLS} FROM sc_versions")
+CASE_BLIND_SAT_CUSTOMER_SQL = (with_satellites(satellite_sql_ctes(CUSTOMER_SAT, "case_blind", "sc"))
+                               + f"\nSELECT {_SAT_C_COLS} FROM sc_versions")
+
+CURRENT_CUSTOMERS_SQL = with_satellites(CUSTOMER_SATELLITE_CTES) + """
+SELECT h.customer_id, h.hub_customer_id, v.hub_personal_id AS personal_id, v.hub_country AS country,
+       v.hub_year_of_birth AS year_of_birth, v.hub_income_range AS income_range, v.hub_first_name AS first_name,
+       v.hub_last_name AS last_name, v.effective_from AS valid_since
+FROM hub_c h JOIN sc_versions v USING (hub_customer_id) WHERE v.is_current"""
+
+CURRENT_PRODUCTS_SQL = with_satellites(PRODUCT_SATELLITE_CTES) + """
+SELECT h.product_id, h.hub_product_id, v.hub_company AS company, v.hub_premium AS premium,
+       v.hub_product_category AS product_category, v.hub_product_detail AS product_detail, v.effective_from AS valid_since
+FROM hub_p h JOIN sp_versions v USING (hub_product_id) WHERE v.is_current"""
+
+CUSTOMER_HISTORY_SQL = with_satellites(CUSTOMER_SATELLITE_CTES) + """
+SELECT h.customer_id, CAST(row_number() OVER (PARTITION BY h.customer_id ORDER BY v.effective_from) AS INTEGER) AS version_no,
+       v.hub_income_range AS income_range, v.hub_first_name AS first_name, v.hub_last_name AS last_name,
+       v.hub_country AS country, v.hub_year_of_birth AS year_of_birth, v.effective_from, v.effective_to, v.is_current
+FROM hub_c h JOIN sc_versions v USING (hub_customer_id)"""
+
+CUSTOMERS_AS_OF_2023_06_30_SQL = with_satellites(CUSTOMER_SATELLITE_CTES) + """
+SELECT h.customer_id, v.hub_personal_id AS personal_id, v.hub_country AS country, v.hub_year_of_birth AS year_of_birth,
+       v.hub_income_range AS income_range, v.hub_first_name AS first_name, v.hub_last_name AS last_name
+FROM hub_c h JOIN sc_versions v USING (hub_customer_id)
+WHERE v.effective_from <= TIMESTAMP '2023-06-30 00:00:00' AND TIMESTAMP '2023-06-30 00:00:00' < v.effective_to"""
+
+CUSTOMER_VERSION_COUNTS_SQL = with_satellites(CUSTOMER_SATELLITE_CTES) + """
+SELECT CAST(versions AS INTEGER) AS versions, count(*) AS customers,
+       count(*) / (SELECT count(*) FROM hub_c) AS share
+FROM (SELECT hub_customer_id, count(*) AS versions FROM sc_versions GROUP BY 1) GROUP BY versions"""
+
+CLOSED_VERSIONS_SQL = with_satellites(CUSTOMER_SATELLITE_CTES, PRODUCT_SATELLITE_CTES) + """,
+  closed AS (
+    SELECT 'customer' AS entity, hub_customer_id AS hub_key, sat_customer_id AS closed_sat_id, effective_to AS closed_at,
+           lead(sat_customer_id) OVER (PARTITION BY hub_customer_id ORDER BY effective_from) AS successor_sat_id, is_current
+    FROM sc_versions
+    UNION ALL
+    SELECT 'product', hub_product_id, sat_product_id, effective_to,
+           lead(sat_product_id) OVER (PARTITION BY hub_product_id ORDER BY effective_from), is_current
+    FROM sp_versions)
+SELECT c.entity, c.hub_key, c.closed_sat_id, c.closed_at, b.batch_no, c.successor_sat_id
+FROM closed c LEFT JOIN load_batches b ON b.load_ts = c.closed_at WHERE NOT c.is_current"""
+
+PRODUCT_HISTORY_SQL = with_satellites(PRODUCT_SATELLITE_CTES) + """
+SELECT h.product_id, CAST(row_number() OVER (PARTITION BY h.product_id ORDER BY v.effective_from) AS INTEGER) AS version_no,
+       v.hub_company AS company, v.hub_premium AS premium, v.hub_product_category AS product_category,
+       v.hub_product_detail AS product_detail, v.effective_from, v.effective_to, v.is_current
+FROM hub_p h JOIN sp_versions v USING (hub_product_id)"""
+
+PRODUCTS_AS_OF_2023_06_30_SQL = with_satellites(PRODUCT_SATELLITE_CTES) + """
+SELECT h.product_id, v.hub_company AS company, v.hub_premium AS premium, v.hub_product_category AS product_category,
+       v.hub_product_detail AS product_detail
+FROM hub_p h JOIN sp_versions v USING (hub_product_id)
+WHERE v.effective_from <= TIMESTAMP '2023-06-30 00:00:00' AND TIMESTAMP '2023-06-30 00:00:00' < v.effective_to"""
+
+BULK_SAT_CUSTOMER_SQL = with_satellites(CUSTOMER_SATELLITE_CTES) + """
+SELECT sat_customer_id, hub_customer_id, hub_personal_id, hub_country, hub_year_of_birth, hub_income_range,
+       hub_first_name, hub_last_name, effective_from, TIMESTAMP '9999-12-31 00:00:00' AS effective_to, true AS is_current
+FROM sc_versions WHERE batch_no = 0"""
+
+BULK_SAT_PRODUCT_SQL = with_satellites(PRODUCT_SATELLITE_CTES) + """
+SELECT sat_product_id, hub_product_id, hub_company, hub_premium, hub_product_category, hub_product_detail,
+       effective_from, TIMESTAMP '9999-12-31 00:00:00' AS effective_to, true AS is_current
+FROM sp_versions WHERE batch_no = 0"""

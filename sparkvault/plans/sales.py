@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkvault.functions.columns import quarter_label
 from sparkvault.plans.build import LINK_ROWS_SQL, WAREHOUSE_CTES, shared_warehouse
+from sparkvault.plans.history import CUSTOMER_SATELLITE_CTES, PRODUCT_SATELLITE_CTES, with_satellites
 from sparkvault.plans.warehouse import Warehouse
 
 TOTAL = "decimal(20,2)"
@@ -172,3 +173,63 @@ SELECT c.customer_id, p.product_id, count(DISTINCT year(l.sale_date) * 10 + quar
        count(*) AS link_rows, min(l.sale_date) AS first_sale, max(l.sale_date) AS last_sale
 FROM link l JOIN hub_c c USING (hub_customer_id) JOIN hub_p p USING (hub_product_id)
 GROUP BY c.customer_id, p.product_id HAVING count(DISTINCT year(l.sale_date) * 10 + quarter(l.sale_date)) >= 2"""
+
+
+# Reports that need satellite versions, stated in SQL (every batch published).
+
+
+_LINKED = with_satellites(CUSTOMER_SATELLITE_CTES, PRODUCT_SATELLITE_CTES) + "," + LINK_ROWS_SQL
+
+CUSTOMER_SALES_TOTALS_SQL = _LINKED + """
+SELECT h.customer_id, count(l.sales_link_id) AS link_rows, count(DISTINCT l.hub_product_id) AS distinct_products,
+       coalesce(sum(l.quantity), 0) AS total_quantity, min(l.sale_date) AS first_sale, max(l.sale_date) AS last_sale,
+       any_value(v.hub_income_range) AS current_income_range
+FROM hub_c h LEFT JOIN link l USING (hub_customer_id)
+LEFT JOIN sc_versions v ON v.hub_customer_id = h.hub_customer_id AND v.is_current
+GROUP BY h.customer_id"""
+
+INCOME_RANGE_SALES_SQL = _LINKED + """
+SELECT v.hub_income_range AS income_range, count(*) AS link_rows, count(DISTINCT l.hub_customer_id) AS customers,
+       sum(l.quantity) AS total_quantity
+FROM link l JOIN sc_versions v ON v.hub_customer_id = l.hub_customer_id AND v.is_current
+GROUP BY v.hub_income_range"""
+
+COUNTRY_SHARE_SQL = _LINKED + """
+SELECT v.hub_country AS country, count(DISTINCT l.hub_customer_id) AS customers, sum(l.quantity) AS total_quantity,
+       CAST(sum(l.quantity) AS DOUBLE) / (SELECT CAST(sum(quantity) AS DOUBLE) FROM link) AS share
+FROM link l JOIN sc_versions v ON v.hub_customer_id = l.hub_customer_id AND v.is_current
+GROUP BY v.hub_country"""
+
+TOP_10_PRODUCTS_SQL = _LINKED + """,
+  per AS (SELECT h.product_id, l.hub_product_id, sum(l.quantity) AS total_quantity, count(*) AS link_rows
+          FROM link l JOIN hub_p h USING (hub_product_id) GROUP BY h.product_id, l.hub_product_id)
+SELECT CAST(row_number() OVER (ORDER BY per.total_quantity DESC, per.product_id) AS INTEGER) AS rank, per.product_id,
+       per.total_quantity, per.link_rows, v.hub_product_category AS current_category
+FROM per LEFT JOIN sp_versions v ON v.hub_product_id = per.hub_product_id AND v.is_current
+QUALIFY rank <= 10"""
+
+RANGE_CATEGORY_ROLLUP_SQL = _LINKED + """,
+  per AS (SELECT l.sale_range, v.hub_product_category AS product_category, count(*) AS n, sum(l.quantity) AS q
+          FROM link l LEFT JOIN sp_versions v ON v.hub_product_id = l.hub_product_id AND v.is_current
+          GROUP BY l.sale_range, v.hub_product_category)
+SELECT 0 AS level, sale_range, product_category, n AS link_rows, q AS total_quantity FROM per
+UNION ALL SELECT 1, sale_range, NULL, sum(n), sum(q) FROM per GROUP BY sale_range
+UNION ALL SELECT 2, NULL, NULL, sum(n), sum(q) FROM per"""
+
+SALES_AS_OF_SALE_SQL = _LINKED + """,
+  cv AS (SELECT *, CASE WHEN row_number() OVER (PARTITION BY hub_customer_id ORDER BY effective_from) = 1
+                        THEN TIMESTAMP '0001-01-01 00:00:00' ELSE effective_from END AS valid_from FROM sc_versions),
+  pv AS (SELECT *, CASE WHEN row_number() OVER (PARTITION BY hub_product_id ORDER BY effective_from) = 1
+                        THEN TIMESTAMP '0001-01-01 00:00:00' ELSE effective_from END AS valid_from FROM sp_versions),
+  enriched AS (
+    SELECT l.sales_link_id, hc.customer_id, hp.product_id, l.sale_date, l.quantity, c.hub_income_range AS income_range,
+           c.hub_country AS country, p.hub_product_category AS product_category, p.hub_company AS company
+    FROM link l JOIN hub_c hc USING (hub_customer_id) JOIN hub_p hp USING (hub_product_id)
+    JOIN cv c ON c.hub_customer_id = l.hub_customer_id AND c.valid_from <= l.sale_date AND l.sale_date < c.effective_to
+    JOIN pv p ON p.hub_product_id = l.hub_product_id AND p.valid_from <= l.sale_date AND l.sale_date < p.effective_to)
+SELECT * FROM enriched"""
+
+CATEGORY_SALES_BY_YEAR_SQL = SALES_AS_OF_SALE_SQL.replace(
+    "SELECT * FROM enriched",
+    "SELECT product_category, CAST(year(sale_date) AS INTEGER) AS sale_year, count(*) AS link_rows, "
+    "sum(quantity) AS total_quantity FROM enriched GROUP BY ALL")

@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from sparkvault.plans import approx, audit, build, ingest, sales
+from sparkvault.plans import approx, audit, build, history, ingest, sales
 
 CASES = [
     (ingest.parse_customer_file, ingest.PARSED_CUSTOMER_LINES_SQL),
@@ -20,6 +20,8 @@ CASES = [
 
 
 def _norm(value):
+    if isinstance(value, float):
+        return round(value, 9)
     if isinstance(value, Decimal):
         return str(value.quantize(Decimal("0.01")))
     if hasattr(value, "isoformat"):
@@ -53,6 +55,27 @@ WAREHOUSE_CASES = [
     (audit.hub_growth_by_batch, audit.HUB_GROWTH_SQL),
     (audit.orphan_keys_report, audit.ORPHAN_KEYS_SQL),
     (approx.approx_heavy_products, approx.HEAVY_PRODUCTS_SQL),
+    (build.load_sat_customer, history.SAT_CUSTOMER_SQL),
+    (build.load_sat_product, history.SAT_PRODUCT_SQL),
+    (build.bulk_sat_customer, history.BULK_SAT_CUSTOMER_SQL),
+    (build.bulk_sat_product, history.BULK_SAT_PRODUCT_SQL),
+    (history.null_safe_customer_history, history.NULL_SAFE_SAT_CUSTOMER_SQL),
+    (history.case_blind_customer_history, history.CASE_BLIND_SAT_CUSTOMER_SQL),
+    (history.current_customers, history.CURRENT_CUSTOMERS_SQL),
+    (history.current_products, history.CURRENT_PRODUCTS_SQL),
+    (history.customer_version_history, history.CUSTOMER_HISTORY_SQL),
+    (history.product_version_history, history.PRODUCT_HISTORY_SQL),
+    (history.customers_as_of, history.CUSTOMERS_AS_OF_2023_06_30_SQL),
+    (history.products_as_of, history.PRODUCTS_AS_OF_2023_06_30_SQL),
+    (history.customer_change_frequency, history.CUSTOMER_VERSION_COUNTS_SQL),
+    (history.expire_changed_versions, history.CLOSED_VERSIONS_SQL),
+    (sales.customer_sales_totals, sales.CUSTOMER_SALES_TOTALS_SQL),
+    (sales.sales_by_income_range, sales.INCOME_RANGE_SALES_SQL),
+    (sales.country_sales_share, sales.COUNTRY_SHARE_SQL),
+    (sales.top_products_by_quantity, sales.TOP_10_PRODUCTS_SQL),
+    (sales.sales_rollup_range_category, sales.RANGE_CATEGORY_ROLLUP_SQL),
+    (history.sales_with_customer_as_of, sales.SALES_AS_OF_SALE_SQL),
+    (history.category_sales_as_of_sale, sales.CATEGORY_SALES_BY_YEAR_SQL),
 ]
 
 
