@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from sparkvault.model import SALE_RANGE_BOUNDS
 
 
+def ntz(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive datetime, independent of the session time zone (a
+    datetime literal would be read as local time and shifted by the cast)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def sale_range(sale_date: Column | str, bounds=SALE_RANGE_BOUNDS) -> Column:
     """Stored date range of a sale: 1 before the first bound, one more per bound reached.
 
@@ -19,7 +25,7 @@ def sale_range(sale_date: Column | str, bounds=SALE_RANGE_BOUNDS) -> Column:
     d = F.col(sale_date) if isinstance(sale_date, str) else sale_date
     expr = F.lit(1)
     for b in bounds:
-        expr = expr + F.when(d >= F.lit(b), 1).otherwise(0)
+        expr = expr + F.when(d >= ntz(b), 1).otherwise(0)
     return F.when(d.isNotNull(), expr.cast("int"))
 
 

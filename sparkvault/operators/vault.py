@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkvault.functions.columns import any_changed, column_changed, sale_range
+from sparkvault.functions.columns import any_changed, column_changed, ntz, sale_range
 from sparkvault.model import (
     MISSING_CUSTOMER,
     MISSING_PRODUCT,
@@ -33,7 +33,7 @@ def hub_rows(numbered_keys: DataFrame, spec: HubSpec, load_ts, record_source: st
     return numbered_keys.select(
         F.col(spec.hub_key).cast("long"),
         F.col(spec.business_key).cast("long"),
-        F.lit(load_ts).cast("timestamp_ntz").alias("load_date"),
+        ntz(load_ts).alias("load_date"),
         F.lit(record_source).alias("record_source"),
     )
 
@@ -54,7 +54,7 @@ def versions(stored: DataFrame, spec: SatelliteSpec) -> DataFrame:
     w = Window.partitionBy(spec.hub.hub_key).orderBy("effective_from")
     nxt = F.lead("effective_from").over(w)
     return stored.withColumn(
-        "effective_to", F.coalesce(nxt, F.lit(OPEN_END).cast("timestamp_ntz"))
+        "effective_to", F.coalesce(nxt, ntz(OPEN_END))
     ).withColumn("is_current", nxt.isNull())
 
 
@@ -96,7 +96,7 @@ def satellite_rows(numbered: DataFrame, spec: SatelliteSpec, load_ts) -> DataFra
         F.col(spec.sat_key).cast("long"),
         F.col(spec.hub.hub_key).cast("long"),
         *spec.stored_names,
-        F.lit(load_ts).cast("timestamp_ntz").alias("effective_from"),
+        ntz(load_ts).alias("effective_from"),
     )
 
 
@@ -128,7 +128,7 @@ def link_rows(numbered: DataFrame) -> DataFrame:
 def reject_candidates(resolved: DataFrame, load_ts) -> DataFrame:
     """One reject per unresolvable key of a sale: a sale missing both keys gives two rows."""
     cols = ["customer_id", "product_id", "quantity", "sale_date"]
-    log_date = F.lit(load_ts).cast("timestamp_ntz").alias("log_date")
+    log_date = ntz(load_ts).alias("log_date")
     no_customer = resolved.filter(F.col("hub_customer_id").isNull()).select(
         *cols, F.lit(MISSING_CUSTOMER).alias("reason"), log_date
     )

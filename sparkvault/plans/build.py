@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkvault.functions.columns import ntz
 from sparkvault.model import (
     BATCH_PROCESSES,
     INCREMENTAL_STEPS,
@@ -279,7 +280,7 @@ def bulk_hub_product(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _as_first_versions(df: DataFrame, columns) -> DataFrame:
     """Versions as they stood right after batch 0: all open and current."""
-    return df.withColumn("effective_to", F.lit(OPEN_END).cast("timestamp_ntz")).withColumn(
+    return df.withColumn("effective_to", ntz(OPEN_END)).withColumn(
         "is_current", F.lit(True)
     ).select(*columns)
 
@@ -304,7 +305,7 @@ def insert_returning_keys(spark: SparkSession, input_dir: str, k: int = 1) -> Da
     for hub, table, bk, hk in (("customer", "hub_customer", "customer_id", "hub_customer_id"),
                                ("product", "hub_product", "product_id", "hub_product_id")):
         parts.append(
-            wh.view(table).filter(F.col("load_date") == F.lit(load_ts).cast("timestamp_ntz")).select(
+            wh.view(table).filter(F.col("load_date") == ntz(load_ts)).select(
                 F.lit(hub).alias("hub"), F.col(bk).alias("business_key"), F.col(hk).alias("hub_key")
             )
         )

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkvault.functions.columns import ntz
 from sparkvault.model import CUSTOMER_SAT, PRODUCT_SAT, SatelliteSpec
 from sparkvault.operators.keys import number_rows
 from sparkvault.operators.staging import collapse
@@ -74,7 +75,7 @@ def product_version_history(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def as_of_view(wh: Warehouse, spec: SatelliteSpec, as_of) -> DataFrame:
     """Attributes in force at a load time: the version with effective_from <= as_of < effective_to."""
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ntz(as_of)
     hub = wh.view(spec.hub.table).select(spec.hub.business_key, spec.hub.hub_key)
     valid = wh.view(spec.table).filter((F.col("effective_from") <= ts) & (ts < F.col("effective_to")))
     return valid.join(hub, spec.hub.hub_key).select(
@@ -99,7 +100,7 @@ def _in_force_ranges(wh: Warehouse, spec: SatelliteSpec) -> DataFrame:
     w = Window.partitionBy(spec.hub.hub_key).orderBy("effective_from")
     v = wh.view(spec.table).withColumn("_first", F.row_number().over(w) == 1)
     return v.withColumn(
-        "_from", F.when(F.col("_first"), F.lit(_DAWN).cast("timestamp_ntz")).otherwise(F.col("effective_from"))
+        "_from", F.when(F.col("_first"), ntz(_DAWN)).otherwise(F.col("effective_from"))
     )
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkvault.functions.columns import ntz
 from sparkvault.model import (
     BATCH_PROCESSES,
     CUSTOMER_HUB,
@@ -499,7 +500,7 @@ def _plant_duplicate_hub_key(wh: Warehouse, hub: DataFrame, spec, k: int, attemp
     existing = hub.orderBy(spec.hub_key).limit(1)
     extra = existing.select(
         (F.col(spec.hub_key) + F.lit(10**12)).alias(spec.hub_key), spec.business_key,
-        F.lit(load_ts).cast("timestamp_ntz").alias("load_date"), F.lit(RECORD_SOURCE_STAGING).alias("record_source"),
+        ntz(load_ts).alias("load_date"), F.lit(RECORD_SOURCE_STAGING).alias("record_source"),
     )
     target = f"{wh.path(spec.table)}/batch_id={k}/attempt={attempt}"
     extra.write.mode("append").parquet(target)

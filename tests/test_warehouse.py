@@ -159,3 +159,14 @@ def test_each_check_reports_only_its_own_violation(spark, loaded):
     domains = checks.check_column_domains(tables).collect()
     assert [(r["table_name"], r["column_name"], r["bad_rows"]) for r in domains] == [("sat_customer", "hub_country", 1)]
     assert checks.check_not_null(tables).count() == 0
+
+
+def test_session_time_zone_does_not_shift_load_times(spark, inputs_dir, loaded):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        wh = fresh(spark)
+        assert build(wh, Inputs(spark, inputs_dir)) is None
+        assert snapshot(wh) == snapshot(loaded)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
