@@ -130,10 +130,6 @@ def shared_warehouse(spark: SparkSession, input_dir: str, through: int | None =
     return wh
 
 
-def _counts_frame(spark: SparkSession, counts: dict[str, int], tables, value: str) -> DataFrame:
-    return spark.createDataFrame([(t, int(counts.get(t, 0))) for t in tables], f"table_name string, {value} bigint")
-
-
 # Jobs over the load itself
 
 def load_all_batches(spark: SparkSession, input_dir: str) -> DataFrame:

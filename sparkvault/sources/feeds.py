@@ -58,10 +58,6 @@ class Inputs:
         return {int(r["batch_no"]): r["load_ts"] for r in self.batches().collect()}
 
 
-def with_ts(df: DataFrame, column: str = "received_at") -> DataFrame:
-    return df.withColumn(column, F.col(column).cast("timestamp_ntz"))
-
-
 def parsed_customers(inputs: Inputs) -> DataFrame:
     return parse_file(inputs.landing(), CUSTOMER_FILE)
 
