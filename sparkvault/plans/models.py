@@ -80,12 +80,14 @@ def match_keys(versions: DataFrame) -> DataFrame:
     return by_pid.unionByName(by_name).distinct()
 
 
-def connected_groups(edges: DataFrame, checkpoint_dir: str | None = None, max_rounds: int = 64) -> DataFrame:
+def connected_groups(edges: DataFrame, checkpoint_dir: str | None = None) -> DataFrame:
     """Connected components of an undirected graph given as (src, dst) edges: each node gets the
     smallest node id of its component.
 
-    Labels propagate along edges by repeated joins and min-aggregations until nothing changes;
-    each round is checkpointed, so its lineage stays one round long."""
+    Every round, each node takes the smallest label among itself and its neighbours, then jumps
+    to the label of its label (pointer jumping), which shortens long chains quickly. Rounds
+    repeat until no label changes, so the result is exact whatever the graph's diameter. Each
+    round is checkpointed to keep its lineage one round long."""
     spark = edges.sparkSession
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
@@ -94,21 +96,23 @@ def connected_groups(edges: DataFrame, checkpoint_dir: str | None = None, max_ro
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed(
         "src", "node"
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         proposed = (
             both.join(labels.withColumnRenamed("node", "dst"), "dst")
             .groupBy("src").agg(F.min("label").alias("_in"))
             .withColumnRenamed("src", "node")
         )
-        nxt = labels.join(proposed, "node", "left").select(
+        spread = labels.join(proposed, "node", "left").select(
             "node", F.least("label", F.coalesce("_in", "label")).alias("label")
-        ).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") != F.col("_old"))
+        )
+        jumped = spread.join(
+            spread.select(F.col("node").alias("label"), F.col("label").alias("_via")), "label", "left"
+        ).select("node", F.least("label", F.coalesce("_via", "label")).alias("label")).checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") != F.col("_old"))
         done = not changed.limit(1).collect()
-        labels = nxt
+        labels = jumped
         if done:
-            break
-    return labels
+            return labels
 
 
 def customer_entity_resolution(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -118,3 +118,10 @@ def test_sample_is_reproducible_and_quantiles_occur(spark, inputs_dir, wh):
     link_q = Counter(r["quantity"] for r in wh.view("link_sales").collect())
     for r in approx.approx_quantity_quantiles(spark, inputs_dir).collect():
         assert r["quantity_value"] in link_q
+
+
+def test_connected_groups_follow_a_long_chain(spark):
+    # A path 0-1-2-...-199 whose smallest id sits at one end.
+    edges = spark.createDataFrame([(i, i + 1) for i in range(199)], "src long, dst long")
+    labels = {r["node"]: r["label"] for r in models.connected_groups(edges).collect()}
+    assert len(labels) == 200 and set(labels.values()) == {0}
