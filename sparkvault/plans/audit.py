@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkvault.model import MISSING_CUSTOMER, MISSING_PRODUCT
-from sparkvault.plans.build import REJECT_ROWS_SQL, WAREHOUSE_CTES, shared_warehouse
+from sparkvault.plans.build import LINK_ROWS_SQL, REJECT_ROWS_SQL, WAREHOUSE_CTES, shared_warehouse
 from sparkvault.plans.warehouse import Warehouse
 from sparkvault.sources.feeds import Inputs, admitted_all, feed_staged
 
@@ -245,3 +245,38 @@ FROM sales_feed
 WHERE quantity IS NOT NULL AND sale_date IS NOT NULL AND product_id IS NOT NULL
   AND product_id NOT IN (SELECT product_id FROM hub_p)
 GROUP BY product_id"""
+
+BACKFILLED_KEYS_SQL = WAREHOUSE_CTES + """
+SELECT f.batch_no, f.customer_id, f.received_at, h.hub_customer_id
+FROM customer_feed f JOIN hub_c h USING (customer_id)
+WHERE f.personal_id IS NOT NULL
+  AND coalesce(length(rtrim(f.personal_id)) <= 50, true) AND coalesce(length(rtrim(f.country)) <= 50, true)
+  AND coalesce(length(rtrim(f.income_range)) <= 50, true) AND coalesce(length(rtrim(f.first_name)) <= 100, true)
+  AND coalesce(length(rtrim(f.last_name)) <= 100, true)"""
+
+RETRIED_SALES_SQL = _REJECTS + """,
+  groups AS (SELECT customer_id, product_id, quantity, sale_date, log_date,
+                    sum(CASE WHEN reason = 'Missing customer_id' THEN 1 ELSE 0 END) AS c,
+                    sum(CASE WHEN reason = 'Missing product_id' THEN 1 ELSE 0 END) AS p
+             FROM reject_log WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
+             GROUP BY customer_id, product_id, quantity, sale_date, log_date),
+  copies AS (SELECT g.*, unnest(range(CAST(greatest(g.c, g.p) AS BIGINT))) AS k FROM groups g)
+SELECT hc.hub_customer_id, hp.hub_product_id, x.quantity, x.sale_date, x.log_date AS rejected_at
+FROM copies x JOIN hub_c hc USING (customer_id) JOIN hub_p hp USING (product_id)"""
+
+SALES_RECONCILIATION_SQL = WAREHOUSE_CTES + "," + LINK_ROWS_SQL + "," + REJECT_ROWS_SQL + """
+SELECT b.batch_no, s.staged, s.staged - s.admitted AS quarantined, s.admitted,
+       coalesce(l.linked, 0) AS linked, coalesce(r.mc, 0) AS missing_customer, coalesce(r.mp, 0) AS missing_product,
+       coalesce(m.both_missing, 0) AS missing_both,
+       (s.admitted = coalesce(l.linked, 0) + coalesce(r.mc, 0) + coalesce(r.mp, 0) - coalesce(m.both_missing, 0)) AS balanced
+FROM load_batches b
+JOIN (SELECT batch_no, count(*) AS staged,
+             sum(CASE WHEN quantity IS NOT NULL AND sale_date IS NOT NULL THEN 1 ELSE 0 END) AS admitted
+      FROM sales_feed GROUP BY batch_no) s USING (batch_no)
+LEFT JOIN (SELECT batch_no, count(*) AS linked FROM link GROUP BY batch_no) l USING (batch_no)
+LEFT JOIN (SELECT batch_no, sum(CASE WHEN reason = 'Missing customer_id' THEN 1 ELSE 0 END) AS mc,
+                  sum(CASE WHEN reason = 'Missing product_id' THEN 1 ELSE 0 END) AS mp
+           FROM reject_log GROUP BY batch_no) r USING (batch_no)
+LEFT JOIN (SELECT batch_no, count(*) AS both_missing FROM resolved_sales
+           WHERE hub_customer_id IS NULL AND hub_product_id IS NULL GROUP BY batch_no) m USING (batch_no)
+WHERE b.batch_no >= 1"""

@@ -364,6 +364,12 @@ def _changed_pred(spec: SatelliteSpec, rule: str, old: str, new: str) -> str:
     return "(" + " OR ".join(parts) + ")"
 
 
+def _only(spec: SatelliteSpec, column: str) -> SatelliteSpec:
+    from dataclasses import replace
+
+    return replace(spec, tracked=(column,))
+
+
 def satellite_sql_ctes(spec: SatelliteSpec, rule: str = "exact", prefix: str = "s") -> str:
     """CTEs (to follow the warehouse CTEs) ending in `{prefix}_versions`: the satellite of `spec`
     with ids and validity, built under `rule`."""
@@ -377,6 +383,8 @@ def satellite_sql_ctes(spec: SatelliteSpec, rule: str = "exact", prefix: str = "
     required = "".join(f" AND {r} IS NOT NULL" for r in spec.required)
     changed = _changed_pred(spec, rule, "w", "q")
     carried = ", ".join(f"CASE WHEN {changed} THEN q.{n} ELSE w.{n} END" for n in names)
+    changes = "concat_ws(',', " + ", ".join(
+        f"CASE WHEN {_changed_pred(_only(spec, c), rule, 'w', 'q')} THEN '{c}' END" for c in spec.tracked) + ")"
     return f""",
   {prefix}_rows AS (
     SELECT 0 AS batch_no, {bk}, {cols}, file_name || lpad(CAST(line_no AS VARCHAR), 20, '0') AS arrival FROM {parsed}
@@ -390,10 +398,10 @@ def satellite_sql_ctes(spec: SatelliteSpec, rule: str = "exact", prefix: str = "
     SELECT h.{hk}, c.batch_no, b.load_ts, {", ".join("c." + n for n in names)},
            row_number() OVER (PARTITION BY h.{hk} ORDER BY c.batch_no) AS i
     FROM {prefix}_collapsed c JOIN {hub} h ON h.{bk} = c.{bk} JOIN load_batches b ON b.batch_no = c.batch_no),
-  {prefix}_walk({hk}, i, batch_no, load_ts, opened, {cols}) AS (
-    SELECT {hk}, i, batch_no, load_ts, true, {cols} FROM {prefix}_seq WHERE i = 1
+  {prefix}_walk({hk}, i, batch_no, load_ts, opened, changes, {cols}) AS (
+    SELECT {hk}, i, batch_no, load_ts, true, '', {cols} FROM {prefix}_seq WHERE i = 1
     UNION ALL
-    SELECT q.{hk}, q.i, q.batch_no, q.load_ts, {changed}, {carried}
+    SELECT q.{hk}, q.i, q.batch_no, q.load_ts, {changed}, {changes}, {carried}
     FROM {prefix}_walk w JOIN {prefix}_seq q ON q.{hk} = w.{hk} AND q.i = w.i + 1),
   {prefix}_versions AS (
     SELECT row_number() OVER (ORDER BY batch_no, {hk}) AS {spec.sat_key}, {hk},
@@ -482,3 +490,71 @@ BULK_SAT_PRODUCT_SQL = with_satellites(PRODUCT_SATELLITE_CTES) + """
 SELECT sat_product_id, hub_product_id, hub_company, hub_premium, hub_product_category, hub_product_detail,
        effective_from, TIMESTAMP '9999-12-31 00:00:00' AS effective_to, true AS is_current
 FROM sp_versions WHERE batch_no = 0"""
+
+CUSTOMER_CHANGES_SQL = with_satellites(CUSTOMER_SATELLITE_CTES) + """
+SELECT w.batch_no, h.customer_id,
+       CASE WHEN w.i = 1 THEN 'new' WHEN w.opened THEN 'changed' ELSE 'unchanged' END AS outcome,
+       CASE WHEN w.i = 1 THEN '' ELSE w.changes END AS changed_columns
+FROM sc_walk w JOIN hub_c h USING (hub_customer_id) WHERE w.batch_no >= 1"""
+
+
+def _untracked_sql(spec: SatelliteSpec, prefix: str) -> str:
+    hub = "hub_c" if spec.hub.entity == "customer" else "hub_p"
+    cells = " UNION ALL ".join(
+        f"SELECT '{spec.hub.entity}' AS entity, w.batch_no, h.{spec.hub.business_key} AS business_key, "
+        f"'{n}' AS column_name, CAST(w.{n} AS VARCHAR) AS old_value, CAST(q.{n} AS VARCHAR) AS new_value "
+        f"FROM {prefix}_walk w JOIN {prefix}_seq q ON q.{spec.hub.hub_key} = w.{spec.hub.hub_key} AND q.i = w.i "
+        f"JOIN {hub} h ON h.{spec.hub.hub_key} = w.{spec.hub.hub_key} "
+        f"WHERE w.i > 1 AND NOT w.opened AND w.{n} IS DISTINCT FROM q.{n}"
+        for n in spec.attribute_names
+    )
+    return cells
+
+
+UNTRACKED_CHANGES_SQL = (with_satellites(CUSTOMER_SATELLITE_CTES, PRODUCT_SATELLITE_CTES) + "\n"
+                         + _untracked_sql(CUSTOMER_SAT, "sc") + " UNION ALL " + _untracked_sql(PRODUCT_SAT, "sp"))
+
+
+def _rows_added_sql(where: str, value: str) -> str:
+    refused0 = """
+  refused_initial AS (
+    SELECT 0 AS batch_no FROM parsed_customers
+    WHERE NOT (customer_id IS NOT NULL AND personal_id IS NOT NULL
+      AND coalesce(length(rtrim(personal_id)) <= 50, true) AND coalesce(length(rtrim(country)) <= 50, true)
+      AND coalesce(length(rtrim(income_range)) <= 50, true) AND coalesce(length(rtrim(first_name)) <= 100, true)
+      AND coalesce(length(rtrim(last_name)) <= 100, true))
+    UNION ALL
+    SELECT 0 FROM parsed_products
+    WHERE NOT (product_id IS NOT NULL AND coalesce(length(rtrim(company)) <= 100, true)
+      AND coalesce(length(rtrim(product_category)) <= 100, true) AND coalesce(length(rtrim(product_detail)) <= 100, true))
+    UNION ALL
+    SELECT 0 FROM parsed_sales WHERE quantity IS NULL OR sale_date IS NULL)"""
+    from sparkvault.plans.build import LINK_ROWS_SQL, REJECT_ROWS_SQL
+    from sparkvault.plans.ingest import REFUSED_FEED_ROWS_SQL
+
+    return with_satellites(CUSTOMER_SATELLITE_CTES, PRODUCT_SATELLITE_CTES) + "," + LINK_ROWS_SQL + "," + REJECT_ROWS_SQL + "," + refused0 + f""",
+  refused AS (SELECT batch_no FROM ({REFUSED_FEED_ROWS_SQL}) UNION ALL SELECT batch_no FROM refused_initial),
+  counts AS (
+    SELECT hub_batch AS batch_no, 'hub_customer' AS table_name, count(*) AS n FROM hub_c GROUP BY 1
+    UNION ALL SELECT hub_batch, 'hub_product', count(*) FROM hub_p GROUP BY 1
+    UNION ALL SELECT batch_no, 'sat_customer', count(*) FROM sc_versions GROUP BY 1
+    UNION ALL SELECT batch_no, 'sat_product', count(*) FROM sp_versions GROUP BY 1
+    UNION ALL SELECT batch_no, 'link_sales', count(*) FROM link GROUP BY 1
+    UNION ALL SELECT batch_no, 'unmatched_sales_log', count(*) FROM reject_log GROUP BY 1
+    UNION ALL SELECT batch_no, 'quarantine', count(*) FROM refused GROUP BY 1),
+  grid AS (
+    SELECT b.batch_no, t.table_name, coalesce(c.n, 0) AS n
+    FROM load_batches b
+    CROSS JOIN (VALUES ('hub_customer'), ('hub_product'), ('sat_customer'), ('sat_product'), ('link_sales'),
+                       ('unmatched_sales_log'), ('quarantine')) t(table_name)
+    LEFT JOIN counts c USING (batch_no, table_name))
+SELECT {value} FROM grid WHERE {where}"""
+
+
+ROWS_ADDED_PER_BATCH_SQL = _rows_added_sql("true", "batch_no, table_name, n AS rows_added")
+INITIAL_LOAD_COUNTS_SQL = _rows_added_sql("batch_no = 0 AND table_name <> 'quarantine'", "table_name, n AS row_count")
+BATCH_1_ROWS_ADDED_SQL = _rows_added_sql("batch_no = 1", "table_name, n AS rows_added")
+STREAMED_ROWS_ADDED_SQL = _rows_added_sql("batch_no >= 1", "batch_no, table_name, n AS rows_added")
+TABLE_TOTALS_SQL = _rows_added_sql("true GROUP BY table_name", "table_name, sum(n) AS rows_before, sum(n) AS rows_after")
+TOTALS_AFTER_BATCH_0_SQL = _rows_added_sql("batch_no = 0 AND table_name <> 'quarantine'",
+                                           "table_name, n AS rows_before, n AS rows_after")

@@ -249,3 +249,88 @@ SELECT b.batch_no, coalesce(r.rows, 0) AS rows, coalesce(r.exact_repeats, 0) AS
 FROM load_batches b LEFT JOIN repeats r USING (batch_no) LEFT JOIN resends s USING (batch_no)
 WHERE b.batch_no >= 1
 """
+
+_CUSTOMER_ADMITTED_WHERE = """customer_id IS NOT NULL AND personal_id IS NOT NULL
+      AND coalesce(length(rtrim(personal_id)) <= 50, true) AND coalesce(length(rtrim(country)) <= 50, true)
+      AND coalesce(length(rtrim(income_range)) <= 50, true) AND coalesce(length(rtrim(first_name)) <= 100, true)
+      AND coalesce(length(rtrim(last_name)) <= 100, true)"""
+_PRODUCT_ADMITTED_WHERE = """product_id IS NOT NULL AND coalesce(length(rtrim(company)) <= 100, true)
+      AND coalesce(length(rtrim(product_category)) <= 100, true) AND coalesce(length(rtrim(product_detail)) <= 100, true)"""
+
+
+def _collapsed_feed_sql(feed: str, key: str, cols: str, admitted_where: str) -> str:
+    return f"""
+WITH admitted AS (SELECT * FROM {feed} WHERE {admitted_where}),
+variants AS (SELECT batch_no, {key}, {cols}, max(received_at) AS arrival FROM admitted GROUP BY ALL),
+top AS (SELECT *, count(*) OVER (PARTITION BY batch_no, {key}) AS n
+        FROM (SELECT *, max(arrival) OVER (PARTITION BY batch_no, {key}) AS latest FROM variants) WHERE arrival = latest),
+failed AS (SELECT DISTINCT batch_no FROM top WHERE n > 1)
+SELECT batch_no, {key}, {cols} FROM top WHERE n = 1 AND batch_no NOT IN (SELECT batch_no FROM failed)"""
+
+
+COLLAPSED_CUSTOMERS_SQL = _collapsed_feed_sql(
+    "customer_feed", "customer_id", "personal_id, country, year_of_birth, income_range, first_name, last_name",
+    _CUSTOMER_ADMITTED_WHERE)
+COLLAPSED_PRODUCTS_SQL = _collapsed_feed_sql(
+    "product_feed", "product_id", "company, premium, product_category, product_detail", _PRODUCT_ADMITTED_WHERE)
+
+CUSTOMER_CONFLICTS_SQL = f"""
+WITH admitted AS (SELECT * FROM customer_feed WHERE {_CUSTOMER_ADMITTED_WHERE}),
+variants AS (SELECT batch_no, customer_id, personal_id, country, year_of_birth, income_range, first_name, last_name,
+                    max(received_at) AS arrival, count(*) AS n FROM admitted GROUP BY ALL),
+per AS (SELECT batch_no, customer_id, count(*) AS variants, sum(n) AS rows, max(arrival) AS winner_received_at
+        FROM variants GROUP BY batch_no, customer_id)
+SELECT p.batch_no, p.customer_id, p.variants, p.rows, p.winner_received_at,
+       (SELECT count(*) FROM variants v WHERE v.batch_no = p.batch_no AND v.customer_id = p.customer_id
+                                          AND v.arrival = p.winner_received_at) > 1 AS tie
+FROM per p WHERE p.variants >= 2"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH refused AS ({REFUSED_FEED_ROWS_SQL}),
+totals AS (SELECT 'customer' AS source, batch_no, count(*) AS n FROM customer_feed GROUP BY batch_no
+           UNION ALL SELECT 'product', batch_no, count(*) FROM product_feed GROUP BY batch_no
+           UNION ALL SELECT 'sale', batch_no, count(*) FROM sales_feed GROUP BY batch_no)
+SELECT r.batch_no, r.source, r.reason, count(*) AS refused_rows, count(*) / any_value(t.n) AS share
+FROM refused r JOIN totals t USING (source, batch_no) GROUP BY r.batch_no, r.source, r.reason"""
+
+_INT = "(f[{i}] = '' OR (regexp_full_match(f[{i}], '[+-]?[0-9]+') AND TRY_CAST(f[{i}] AS {t}) IS NOT NULL))"
+
+MALFORMED_LINES_SQL = rf"""
+WITH lines AS (
+  SELECT file_name, line_no, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM landing_lines WHERE line_no > 1),
+judged AS (
+  SELECT file_name, line_no,
+    CASE WHEN starts_with(file_name, 'customers_') THEN
+           CASE WHEN len(f) <> 8 THEN 'wrong field count'
+                WHEN NOT ({_INT.format(i=1, t='BIGINT')} AND {_INT.format(i=4, t='INTEGER')}) THEN 'bad value' END
+         WHEN starts_with(file_name, 'products') THEN
+           CASE WHEN len(f) <> 6 THEN 'wrong field count'
+                WHEN NOT ({_INT.format(i=1, t='BIGINT')} AND {_INT.format(i=3, t='INTEGER')}) THEN 'bad value' END
+         WHEN starts_with(file_name, 'sales_') THEN
+           CASE WHEN len(f) <> 5 THEN 'wrong field count'
+                WHEN NOT ({_INT.format(i=1, t='BIGINT')} AND {_INT.format(i=2, t='BIGINT')} AND {_INT.format(i=3, t='BIGINT')}
+                          AND (f[4] = '' OR regexp_full_match(f[4], '[+-]?[0-9]{{1,8}}(\.[0-9]{{1,2}})?'))
+                          AND (f[5] = '' OR (regexp_full_match(f[5], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_STRPTIME(f[5], '%Y-%m-%d') IS NOT NULL)
+                               OR (regexp_full_match(f[5], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+                                   AND TRY_STRPTIME(f[5], '%Y-%m-%d %H:%M:%S') IS NOT NULL)))
+                THEN 'bad value' END
+    END AS reason
+  FROM lines)
+SELECT file_name, line_no, reason, count(*) OVER (PARTITION BY file_name) > 10 AS file_fails
+FROM judged WHERE reason IS NOT NULL"""
+
+LATE_SALES_SQL = """
+WITH cal AS (SELECT b.batch_no, p.load_ts AS window_start FROM load_batches b
+             LEFT JOIN load_batches p ON p.batch_no = b.batch_no - 1),
+s AS (SELECT f.batch_no, f.sale_date, c.window_start,
+             f.sale_date < c.window_start - INTERVAL 90 DAY AS late,
+             CASE WHEN f.sale_date < TIMESTAMP '2022-01-01' THEN 1 WHEN f.sale_date < TIMESTAMP '2023-01-01' THEN 2
+                  WHEN f.sale_date < TIMESTAMP '2024-01-01' THEN 3 ELSE 4 END AS sale_range,
+             CASE WHEN c.window_start < TIMESTAMP '2022-01-01' THEN 1 WHEN c.window_start < TIMESTAMP '2023-01-01' THEN 2
+                  WHEN c.window_start < TIMESTAMP '2024-01-01' THEN 3 ELSE 4 END AS window_range
+      FROM sales_feed f JOIN cal c USING (batch_no) WHERE f.sale_date IS NOT NULL)
+SELECT b.batch_no, count(s.sale_date) AS rows,
+       coalesce(sum(CASE WHEN s.late THEN 1 ELSE 0 END), 0) AS late_rows,
+       coalesce(sum(CASE WHEN s.late AND s.sale_range < s.window_range THEN 1 ELSE 0 END), 0) AS past_range_rows,
+       min(s.sale_date) AS oldest_sale_date
+FROM load_batches b LEFT JOIN s USING (batch_no) WHERE b.batch_no >= 1 GROUP BY b.batch_no"""

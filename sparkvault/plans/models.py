@@ -301,3 +301,20 @@ def purchase_propensity(spark: SparkSession, input_dir: str, half_life_quarters:
         F.coalesce(F.col("active_quarters"), F.lit(0)).cast("long").alias("active_quarters"),
         F.col("quarters_since_last").cast("int"),
     )
+
+
+# Flagged quantities stated in SQL (every batch published).
+
+def _outliers_sql() -> str:
+    from sparkvault.plans.build import LINK_ROWS_SQL, WAREHOUSE_CTES
+
+    return WAREHOUSE_CTES + "," + LINK_ROWS_SQL + """,
+  med AS (SELECT hub_product_id, CAST(median(CAST(quantity AS DOUBLE)) AS DECIMAL(12,3)) AS m, count(*) AS n
+          FROM link GROUP BY hub_product_id)
+SELECT l.sales_link_id, l.hub_product_id, l.quantity, m.m AS median_quantity,
+       CASE WHEN l.quantity <= 0 THEN 'non_positive' ELSE 'high' END AS kind
+FROM link l JOIN med m USING (hub_product_id)
+WHERE l.quantity <= 0 OR (m.n >= 30 AND l.quantity > 10 * m.m)"""
+
+
+QUANTITY_OUTLIERS_SQL = _outliers_sql()

@@ -7,7 +7,8 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from sparkvault.plans import approx, audit, build, history, ingest, sales
+from sparkvault.plans import approx, audit, build, history, ingest, models, sales
+from sparkvault.streaming import feeds as streams
 
 CASES = [
     (ingest.parse_customer_file, ingest.PARSED_CUSTOMER_LINES_SQL),
@@ -76,6 +77,25 @@ WAREHOUSE_CASES = [
     (sales.sales_rollup_range_category, sales.RANGE_CATEGORY_ROLLUP_SQL),
     (history.sales_with_customer_as_of, sales.SALES_AS_OF_SALE_SQL),
     (history.category_sales_as_of_sale, sales.CATEGORY_SALES_BY_YEAR_SQL),
+    (ingest.collapse_staged_customers, ingest.COLLAPSED_CUSTOMERS_SQL),
+    (ingest.collapse_staged_products, ingest.COLLAPSED_PRODUCTS_SQL),
+    (ingest.staged_conflicts_report, ingest.CUSTOMER_CONFLICTS_SQL),
+    (ingest.quarantine_summary, ingest.QUARANTINE_SUMMARY_SQL),
+    (ingest.malformed_line_report, ingest.MALFORMED_LINES_SQL),
+    (ingest.late_sales_report, ingest.LATE_SALES_SQL),
+    (streams.stream_dedup_sales, streams.FIRST_ARRIVALS_SQL),
+    (streams.stream_daily_sales_watermark, streams.DAILY_SALES_WATERMARK_SQL),
+    (build.backfill_hub_keys, audit.BACKFILLED_KEYS_SQL),
+    (audit.retry_unmatched_sales, audit.RETRIED_SALES_SQL),
+    (audit.load_reconciliation, audit.SALES_RECONCILIATION_SQL),
+    (models.quantity_outliers, models.QUANTITY_OUTLIERS_SQL),
+    (history.detect_customer_changes, history.CUSTOMER_CHANGES_SQL),
+    (history.untracked_changes_dropped, history.UNTRACKED_CHANGES_SQL),
+    (build.load_all_batches, history.ROWS_ADDED_PER_BATCH_SQL),
+    (build.initial_load, history.INITIAL_LOAD_COUNTS_SQL),
+    (build.load_batch, history.BATCH_1_ROWS_ADDED_SQL),
+    (build.replay_published_batch, history.TABLE_TOTALS_SQL),
+    (build.fail_batch_cleanly, history.TOTALS_AFTER_BATCH_0_SQL),
 ]
 
 
