@@ -15,7 +15,7 @@ from sparkvault.model import SALE_RANGE_BOUNDS
 def ntz(value) -> Column:
     """A TIMESTAMP_NTZ literal of a naive datetime, independent of the session time zone (a
     datetime literal would be read as local time and shifted by the cast)."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def sale_range(sale_date: Column | str, bounds=SALE_RANGE_BOUNDS) -> Column:
