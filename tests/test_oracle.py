@@ -26,7 +26,7 @@ def _norm(value):
     if isinstance(value, Decimal):
         return str(value.quantize(Decimal("0.01")))
     if hasattr(value, "isoformat"):
-        return value.isoformat(sep=" ")
+        return str(value)
     return value
 
 
