@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from sparkvault.functions.columns import ntz
 from sparkvault.model import (
-    BATCH_PROCESSES,
-    INCREMENTAL_STEPS,
-    INCREMENTAL_BATCH,
     OPEN_END,
     REPLAY_SKIPPED,
     TABLES,

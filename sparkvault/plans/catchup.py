@@ -21,6 +21,7 @@ path, which fails it and logs why.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ from sparkvault.operators import checks
 from sparkvault.operators.keys import number_rows
 from sparkvault.operators.staging import admit, collapse
 from sparkvault.operators.vault import LINK_ORDER, REJECT_ORDER, versions
-from sparkvault.plans.warehouse import LoadState, Warehouse, _nonempty, _run_parallel, new_attempt_id
+from sparkvault.plans.warehouse import LoadState, Warehouse, nonempty, run_parallel, new_attempt_id
 from sparkvault.sources.feeds import Inputs, feed_rows, feed_staged, landing_staged
 from sparkvault.sources.landing import failing_files
 
@@ -97,7 +98,8 @@ def _resolve(sales: DataFrame, hub: DataFrame, key: str, hub_key: str) -> DataFr
 
 
 class _InitialLoadFails(Exception):
-    """Batch 0 has sales that do not resolve; the batch-at-a-time path fails and logs it."""
+    """Batch 0 cannot load (a file over the malformed-line tolerance, or sales that do not
+    resolve); the batch-at-a-time path fails it and logs why."""
 
 
 def catch_up(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[int],
@@ -107,14 +109,22 @@ def catch_up(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[int]
 
     `feeds` (customer, product and sales rows shaped like the feed tables) replaces the input
     feeds, for example with rows a stream has landed."""
-    spark = wh.spark
     pending = sorted(pending)
     if not pending:
         return []
     initial = pending[0] == 0
-    if initial and (state.published or _nonempty(failing_files(inputs.landing()))):
+    if initial and state.published:
         return []
 
+    cached: list[DataFrame] = []
+    try:
+        return _catch_up(wh, inputs, state, pending, feeds, initial, cached)
+    finally:
+        for df in cached:
+            df.unpersist()
+
+
+def _catch_up(wh, inputs, state, pending, feeds, initial, cached) -> list[int]:
     feed_batches = [b for b in pending if b > 0]
     c, p, s = feed_staged(inputs) if feeds is None else feed_rows(*feeds)
     pick = F.col("batch_no").isin(feed_batches)
@@ -126,7 +136,9 @@ def catch_up(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[int]
     win_c, con_c = collapse(ok_c, CUSTOMER_SAT, F.col("_arrival"))
     win_p, con_p = collapse(ok_p, PRODUCT_SAT, F.col("_arrival"))
     if initial:
-        c0, p0, s0 = landing_staged(inputs)
+        # The landing files are parsed once; every step of the pass reads the parsed rows.
+        c0, p0, s0 = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in landing_staged(inputs)]
+        cached.extend([c0, p0, s0])
         ok_c0, ref_c0 = admit(c0, "customer")
         ok_p0, ref_p0 = admit(p0, "product")
         ok_s0, ref_s0 = admit(s0, "sale")
@@ -182,10 +194,21 @@ def catch_up(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[int]
     def quarantine_task():
         wh.write_batches("quarantine", refused.withColumn("batch_id", F.col("batch_no")), attempt)
 
-    # Hubs first (each unseen key in the first batch that stages it), with the quarantine.
-    errors = _run_parallel({0: hub_task(CUSTOMER_HUB, ok_c), 1: hub_task(PRODUCT_HUB, ok_p), 2: quarantine_task})
+    def files_task():
+        if nonempty(failing_files(inputs.landing())):
+            raise _InitialLoadFails()
+
+    # Hubs first (each unseen key in the first batch that stages it), with the quarantine and,
+    # for the initial load, the malformed-line tolerance (nothing publishes before the end).
+    phase1 = {0: hub_task(CUSTOMER_HUB, ok_c), 1: hub_task(PRODUCT_HUB, ok_p), 2: quarantine_task}
+    if initial:
+        phase1[3] = files_task
+    errors = run_parallel(phase1)
     if errors:
-        raise errors[min(errors)]
+        err = errors[min(errors)]
+        if isinstance(err, _InitialLoadFails):
+            return []
+        raise err
     hubs = {t: wh.stored(t, both) for t in ("hub_customer", "hub_product")}
 
     def sat_task(spec, winners):
@@ -208,7 +231,7 @@ def catch_up(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[int]
                             hubs["hub_product"], "product_id", "hub_product_id").persist()
         try:
             unresolved = F.col("hub_customer_id").isNull() | F.col("hub_product_id").isNull()
-            if initial and _nonempty(resolved.filter((F.col("batch_no") == 0) & unresolved)):
+            if initial and nonempty(resolved.filter((F.col("batch_no") == 0) & unresolved)):
                 raise _InitialLoadFails()
             rejects = resolved.filter(F.col("hub_customer_id").isNull()).select(
                 "batch_no", *cols, F.lit(MISSING_CUSTOMER).alias("reason")
@@ -229,7 +252,7 @@ def catch_up(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[int]
                 )
 
             link = resolved.filter(~unresolved).select("batch_no", *LINK_ORDER)
-            errs = _run_parallel({
+            errs = run_parallel({
                 0: lambda: numbered_write("unmatched_sales_log", rejects, ["batch_no"] + REJECT_ORDER, "log_id",
                                           reject_shape, False),
                 1: lambda: numbered_write("link_sales", link, ["batch_no"] + LINK_ORDER, "sales_link_id",
@@ -241,7 +264,7 @@ def catch_up(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[int]
             resolved.unpersist()
 
     # Then both satellites and the sales, which only need the hubs.
-    errors = _run_parallel({0: sat_task(CUSTOMER_SAT, win_c), 1: sat_task(PRODUCT_SAT, win_p), 2: sales_task})
+    errors = run_parallel({0: sat_task(CUSTOMER_SAT, win_c), 1: sat_task(PRODUCT_SAT, win_p), 2: sales_task})
     if errors:
         err = errors[min(errors)]
         if isinstance(err, _InitialLoadFails):

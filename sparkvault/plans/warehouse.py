@@ -272,7 +272,7 @@ class Warehouse:
         return {r["t"]: int(r["m"] or 0) for r in parts.collect()}
 
 
-def _nonempty(df: DataFrame) -> bool:
+def nonempty(df: DataFrame) -> bool:
     return bool(df.limit(1).collect())
 
 
@@ -301,7 +301,7 @@ def load_state(wh: Warehouse) -> LoadState:
     return LoadState(published, wh.max_ids(published))
 
 
-def _run_parallel(tasks: dict[int, callable]) -> dict[int, BaseException]:
+def run_parallel(tasks: dict[int, callable]) -> dict[int, BaseException]:
     """Run independent steps as concurrent Spark jobs; returns the errors by step."""
     errors: dict[int, BaseException] = {}
     if len(tasks) == 1:
@@ -382,7 +382,7 @@ def run_batch(
     def collapse_check(spec, rows, step):
         def task():
             win, conflicts = collapse(rows, spec, F.col("_arrival"))
-            if _nonempty(conflicts):
+            if nonempty(conflicts):
                 keys = [r[spec.hub.business_key] for r in conflicts.limit(5).collect()]
                 raise BatchFailed(
                     k, ERROR_OTHER,
@@ -407,7 +407,7 @@ def run_batch(
                     unresolved = resolved.filter(
                         F.col("hub_customer_id").isNull() | F.col("hub_product_id").isNull()
                     )
-                    if _nonempty(unresolved):
+                    if nonempty(unresolved):
                         raise BatchFailed(k, ERROR_FOREIGN_KEY,
                                           f"{unresolved.count()} sales of the initial load do not resolve to hub keys", 4)
                     jobs = {}
@@ -416,7 +416,7 @@ def run_batch(
                                                       REJECT_ORDER, "log_id", lambda f: f, False)}
                 jobs[1] = lambda: numbered_write("link_sales", link_candidates(resolved), LINK_ORDER,
                                                  "sales_link_id", link_rows, False)
-                errs = _run_parallel(jobs)
+                errs = run_parallel(jobs)
                 if errs:
                     raise errs[min(errs)]
             finally:
@@ -427,7 +427,7 @@ def run_batch(
         wh.write("quarantine", staged.refused, k, attempt)
 
     def files_check():
-        if staged.failing_files is not None and _nonempty(staged.failing_files):
+        if staged.failing_files is not None and nonempty(staged.failing_files):
             bad = [r["file_name"] for r in staged.failing_files.limit(5).collect()]
             raise BatchFailed(k, ERROR_OTHER, f"files with more than the tolerated malformed lines: {bad}", 0)
 
@@ -453,7 +453,7 @@ def run_batch(
               10: quarantine_step}
     if initial:
         phase1[-1] = files_check
-    errors = _run_parallel(phase1)
+    errors = run_parallel(phase1)
     if errors:
         fail(errors, [0, 1])
     if stop_after == "hubs":
@@ -462,7 +462,7 @@ def run_batch(
     hub_p = wh.stored("hub_product", {**attempts, **mine})
 
     # Phase 2: both satellites and the sales, which only need the hubs.
-    errors = _run_parallel({2: sat_step(CUSTOMER_SAT, hub_c), 3: sat_step(PRODUCT_SAT, hub_p),
+    errors = run_parallel({2: sat_step(CUSTOMER_SAT, hub_c), 3: sat_step(PRODUCT_SAT, hub_p),
                             4: sales_step(hub_c, hub_p)})
     if errors:
         fail(errors, [0, 1, 2, 3, 4])
