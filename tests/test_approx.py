@@ -44,8 +44,11 @@ def test_quantiles_within_rank_error(spark, sf):
         values = by_range[r["sale_range"]]
         n = len(values)
         assert r["quantity_value"] in values
+        # Quantities repeat a lot, so the rank of a value is a range: rows below it up to rows at
+        # or below it. That range must reach within 1% of p*n.
+        below = sum(v < r["quantity_value"] for v in values)
         at_or_below = sum(v <= r["quantity_value"] for v in values)
-        assert abs(at_or_below - r["p"] * n) <= 0.01 * n + 1
+        assert below <= r["p"] * n + 0.01 * n and at_or_below >= r["p"] * n - 0.01 * n
 
 
 def test_heavy_products_and_sample_size(spark, sf):
