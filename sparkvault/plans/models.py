@@ -318,3 +318,29 @@ WHERE l.quantity <= 0 OR (m.n >= 30 AND l.quantity > 10 * m.m)"""
 
 
 QUANTITY_OUTLIERS_SQL = _outliers_sql()
+
+
+def _entity_groups_sql() -> str:
+    from sparkvault.plans.history import CUSTOMER_SATELLITE_CTES, with_satellites
+
+    return with_satellites(CUSTOMER_SATELLITE_CTES) + r""",
+  versions AS (SELECT h.customer_id, v.* FROM sc_versions v JOIN hub_c h USING (hub_customer_id)),
+  match_keys AS (
+    SELECT customer_id, 'p:' || upper(regexp_replace(hub_personal_id, '[-\s]', '', 'g')) AS k
+    FROM versions WHERE upper(regexp_replace(hub_personal_id, '[-\s]', '', 'g')) <> ''
+    UNION
+    SELECT customer_id, 'n:' || lower(nfc_normalize(trim(hub_first_name))) || chr(1) || lower(nfc_normalize(trim(hub_last_name)))
+                        || chr(1) || CAST(hub_year_of_birth AS VARCHAR) || chr(1) || lower(nfc_normalize(trim(hub_country)))
+    FROM versions
+    WHERE hub_first_name IS NOT NULL AND hub_last_name IS NOT NULL AND hub_year_of_birth IS NOT NULL
+      AND hub_country IS NOT NULL),
+  edges AS (SELECT a.customer_id AS src, b.customer_id AS dst FROM match_keys a JOIN match_keys b USING (k)),
+  reach(node, label) AS (
+    SELECT customer_id, customer_id FROM hub_c
+    UNION
+    SELECT e.dst, r.label FROM reach r JOIN edges e ON e.src = r.node),
+  entity AS (SELECT node AS customer_id, min(label) AS entity_id FROM reach GROUP BY node)
+SELECT customer_id, entity_id, count(*) OVER (PARTITION BY entity_id) AS entity_size FROM entity"""
+
+
+ENTITY_GROUPS_SQL = _entity_groups_sql()

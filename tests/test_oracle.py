@@ -96,6 +96,7 @@ WAREHOUSE_CASES = [
     (build.load_batch, history.BATCH_1_ROWS_ADDED_SQL),
     (build.replay_published_batch, history.TABLE_TOTALS_SQL),
     (build.fail_batch_cleanly, history.TOTALS_AFTER_BATCH_0_SQL),
+    (models.customer_entity_resolution, models.ENTITY_GROUPS_SQL),
 ]
 
 
