@@ -60,10 +60,11 @@ def learn_templates(pages: DataFrame, overall: float) -> DataFrame:
     `overall` is the share of bad pages that smoothing leans to.
 
     One row per (host, segments): its `template`, the rated and bad pages of the branch it was
-    merged into, and `bad_share`, smoothed."""
+    merged into, and `bad_share`, smoothed. The session needs a checkpoint folder."""
     counts = pages.select("host", segments(F.col("path")).alias("segments"), "bad").groupBy("host", "segments").agg(
         F.count("*").alias("n"), F.count("bad").alias("rated"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    tree = counts.withColumn("tree", F.col("segments"))
+    # Every level reads its tree several times; the small tables are stored so that plans stay short.
+    tree = counts.withColumn("tree", F.col("segments")).checkpoint()
     for level in range(1, DEPTH + 1):
         own, parent = F.slice("tree", 1, level), F.slice("tree", 1, level - 1)
         deep = tree.filter(F.size("tree") >= level)
@@ -77,7 +78,7 @@ def learn_templates(pages: DataFrame, overall: float) -> DataFrame:
         wild = F.transform("tree", lambda s, i: F.when(i == level - 1, "*").otherwise(s))
         tree = tree.withColumn("own", own).join(literal, ["host", "own"], "left").withColumn(
             "tree", F.when(F.col("literal") | (F.size("tree") < level), F.col("tree")).otherwise(wild)
-        ).drop("own", "literal")
+        ).drop("own", "literal").checkpoint()
     branches = tree.groupBy("host", "tree").agg(F.sum("rated").alias("rated"), F.sum("bad").alias("bad"))
     above = F.slice("tree", 1, F.greatest(F.size("tree") - 2, F.lit(0))).alias("above")
     branches = branches.select("*", above)
