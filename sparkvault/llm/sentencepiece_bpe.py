@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,8 +27,8 @@ CHUNK = re.compile(" +[^ ]*")
 NEVER = np.iinfo(np.int32).max
 #: Chunks up to this many characters are merged side by side.
 SHORT = 32
-#: Distinct chunks that a worker remembers, about 200 MB.
-REMEMBERED = 500_000
+#: Distinct chunks that a worker remembers, about 250 MB.
+REMEMBERED = 800_000
 #: Characters that are encoded and decoded at a time.
 STEP = 2_000_000
 
@@ -154,6 +155,12 @@ class MergeVocabulary:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, c)) + end, dtype="<i4") for c in chunked]
 
 
+@cache
+def vocabulary_of(path: str) -> MergeVocabulary:
+    """A worker keeps the vocabulary, and the chunks it knows, from task to task."""
+    return MergeVocabulary(path)
+
+
 def encode_and_decode(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, ids, decoded, agrees) per row of `docs`: the ids of the whole text with an end id, what
     they decode to, and whether the sentencepiece library gives the same ids.
@@ -163,7 +170,7 @@ def encode_and_decode(docs: DataFrame, model_file: str, key: str = "doc_id", tex
     import pyarrow as pa
 
     def each(batches):
-        vocabulary = MergeVocabulary(model_file)
+        vocabulary = vocabulary_of(model_file)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             start = size = 0
