@@ -61,6 +61,7 @@ class MergeVocabulary:
         pairs = pairs[pairs[:, 0].argsort()]
         self.pair, self.whole = pairs[:, 0].copy(), pairs[:, 1].astype(np.int32)
         self.of_character = np.full(0x110000, -1, dtype=np.int32)
+        self.of_character[:128] = self.byte[:128]  # line breaks and the like: never part of a merge
         for p, i in self.piece.items():
             if len(p) == 1:
                 self.of_character[ord(p)] = i
