@@ -2,8 +2,8 @@
 
 An agenda holds every pair of adjacent symbols that the vocabulary can join, ordered by the score
 of the joined piece, then from left to right. The best pair is merged and its new neighbours join
-the agenda, until none is left. Pieces never reach across the start of a run of blanks, so a text
-falls into independent chunks; each distinct chunk is encoded once and kept in a bounded cache.
+the agenda, until none is left. Pieces never reach across a line break or the start of a run of blanks, so a
+text falls into independent chunks; each distinct chunk is encoded once and kept in a bounded cache.
 Chunks of ordinary length are merged side by side, one row of an array each, where the agenda is a
 row of scores; long ones and those with rare characters use a heap.
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from sparkvault.llm.frames import column
 
 BLANK = "▁"  # how the vocabulary writes a blank
-CHUNK = re.compile(" +[^ ]*")
+CHUNK = re.compile(" +[^ \n]*|\n[^ \n]*")
 NEVER = np.iinfo(np.int32).max
 #: Chunks up to this many characters are merged side by side.
 SHORT = 32
@@ -43,8 +43,8 @@ class MergeVocabulary:
         size = lib.get_piece_size()
         special = [lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i) for i in range(size)]
         self.piece = {lib.id_to_piece(i): i for i in range(size) if not special[i]}
-        if any(BLANK in p.lstrip(BLANK) for p in self.piece) or any(map(lib.is_unused, range(size))):
-            raise ValueError(f"{path}: pieces that hold an inner blank or are unused are not supported")
+        if any(BLANK in p.lstrip(BLANK) or "\n" in p for p in self.piece) or any(map(lib.is_unused, range(size))):
+            raise ValueError(f"{path}: pieces that are unused, or hold a line break or an inner blank, are not supported")
         self.byte = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.end = lib.eos_id()
         scores = np.array([lib.get_score(i) for i in range(size)])
