@@ -65,11 +65,11 @@ def late_arriving_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per batch: staged sales = quarantined + admitted, admitted = linked + rejects - sales
-    missing both keys."""
+    """Per incremental batch of the calendar: staged sales = quarantined + admitted, admitted =
+    linked + rejects - sales missing both keys. A batch that did not load is not balanced."""
     wh = shared_warehouse(spark, input_dir)
     inputs = Inputs(spark, input_dir)
-    published = [b for b in wh.published() if b >= 1]
+    published = wh.published()
     _, _, staged = feed_staged(inputs)
     _, _, admitted, refused = admitted_all(inputs)
     staged_n = staged.groupBy("batch_no").agg(F.count(F.lit(1)).alias("staged"))
@@ -92,7 +92,8 @@ def load_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     lacks_c = F.col("_c_batch").isNull() | (F.col("_c_batch") > F.col("batch_no"))
     lacks_p = F.col("_p_batch").isNull() | (F.col("_p_batch") > F.col("batch_no"))
     both = with_p.filter(lacks_c & lacks_p).groupBy("batch_no").agg(F.count(F.lit(1)).alias("missing_both"))
-    batches = spark.createDataFrame([(b,) for b in sorted(published)], "batch_no int")
+    batches = spark.createDataFrame(
+        [(b, b in published) for b in sorted(inputs.calendar()) if b >= 1], "batch_no int, loaded boolean")
     out = batches
     for part in (staged_n, refused_n, admitted_n, linked, rejects, both):
         out = out.join(part, "batch_no", "left")
@@ -104,7 +105,7 @@ def load_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
         z("admitted").alias("admitted"), z("linked").alias("linked"),
         z("missing_customer").alias("missing_customer"), z("missing_product").alias("missing_product"),
         z("missing_both").alias("missing_both"),
-        ((z("staged") == z("quarantined") + z("admitted"))
+        (F.col("loaded") & (z("staged") == z("quarantined") + z("admitted"))
          & (z("admitted") == z("linked") + z("missing_customer") + z("missing_product") - z("missing_both"))).alias("balanced"),
     )
 

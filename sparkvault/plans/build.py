@@ -38,7 +38,7 @@ from sparkvault.plans.warehouse import (
     warehouse_lock,
 )
 from sparkvault.plans.ingest import PARSED_CUSTOMER_LINES_SQL, PARSED_PRODUCT_LINES_SQL, PARSED_SALES_LINES_SQL
-from sparkvault.sources.feeds import INPUT_TABLES, Inputs, staged_batch
+from sparkvault.sources.feeds import Inputs, staged_batch
 
 _FAILED: dict[str, int] = {}
 
@@ -51,31 +51,24 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def _fingerprint(input_dir: str) -> str:
-    """Identifies an input folder and the code that loads it, so a warehouse is only reused for
-    the same inputs and the same load rules."""
-    h = hashlib.sha1(os.path.abspath(input_dir).encode())
-    for name in INPUT_TABLES:
-        path = os.path.join(input_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            st = os.stat(path)
-            h.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    for folder, _, files in sorted(os.walk(package)):
-        for f in sorted(files):
-            if f.endswith(".py"):
-                with open(os.path.join(folder, f), "rb") as src:
-                    h.update(src.read())
-    return h.hexdigest()[:16]
+#: Changes when stored tables would come out differently; a warehouse loaded by other rules is left alone.
+LOAD_RULES = 2
+
+
+def _name_of(input_dir: str) -> str:
+    """Identifies an input folder. Its contents play no part: a delivery added to it belongs to the
+    same warehouse, which then loads only the new batches."""
+    path = input_dir.rstrip("/") if ":/" in input_dir else os.path.abspath(input_dir)
+    return hashlib.sha1(f"{path} {LOAD_RULES}".encode()).hexdigest()[:16]
 
 
 def warehouse_root(spark: SparkSession, input_dir: str) -> str:
-    return f"{shared_folder(spark)}/sparkvault/{_fingerprint(input_dir)}/warehouse"
+    return f"{shared_folder(spark)}/sparkvault/{_name_of(input_dir)}/warehouse"
 
 
 def scratch_root(spark: SparkSession, input_dir: str, purpose: str) -> str:
     """A fresh warehouse folder for a job that must not touch the shared warehouse."""
-    return f"{shared_folder(spark)}/sparkvault/{_fingerprint(input_dir)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/sparkvault/{_name_of(input_dir)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def build(wh: Warehouse, inputs: Inputs, through: int | None = None, stop_at: int | None = None,
@@ -89,15 +82,16 @@ def build(wh: Warehouse, inputs: Inputs, through: int | None = None, stop_at: in
     from sparkvault.plans.catchup import catch_up
 
     calendar = inputs.calendar()
+    wh.unpin()
+    wh.order = sorted(calendar)
     last = max(calendar) if through is None else through
+    published = wh.published()
+    pending = [b for b in wh.order if b <= last and b not in published]
+    if not pending:
+        return None
     state = load_state(wh)
-    pending = [b for b in sorted(calendar) if b <= last and b not in state.published]
-    if pending and not one_at_a_time and stop_at is None and fault_at is None:
-        try:
-            catch_up(wh, inputs, state, pending)
-        except Exception:
-            # Nothing of the pass is published; loading one batch at a time logs what fails.
-            state = load_state(wh)
+    if not one_at_a_time and stop_at is None and fault_at is None:
+        catch_up(wh, inputs, state, pending)
     for k in pending:
         if k in state.published:
             continue
@@ -118,13 +112,15 @@ def shared_warehouse(spark: SparkSession, input_dir: str, through: int | None =
     root = warehouse_root(spark, input_dir)
     wh = Warehouse(spark, root)
     with warehouse_lock(root):
+        inputs = Inputs(spark, input_dir)
         failed_at = _FAILED.get(root)
         if failed_at is not None and (through is None or through >= failed_at):
-            return wh
-        err = build(wh, Inputs(spark, input_dir), through)
+            wh.order = sorted(inputs.calendar())
+            return wh.pin()
+        err = build(wh, inputs, through)
         if err is not None:
             _FAILED[root] = err.batch_no
-    return wh
+    return wh.pin()
 
 
 # Jobs over the load itself

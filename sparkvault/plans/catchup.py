@@ -213,7 +213,8 @@ def _catch_up(wh, inputs, state, pending, feeds, initial, cached) -> list[int]:
 
     def sat_task(spec, winners):
         keyed = winners.join(hubs[spec.hub.table].select(spec.hub.business_key, spec.hub.hub_key), spec.hub.business_key)
-        current = versions(wh.stored(spec.table, published), spec).filter("is_current")
+        stored = wh.stored(spec.table, published).join(keyed.select(spec.hub.hub_key), spec.hub.hub_key, "left_semi")
+        current = versions(stored, spec).filter("is_current")
         opened = opened_versions(keyed, current, spec)
 
         def shape(f):

@@ -25,6 +25,7 @@ import time
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,6 +131,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.order: list[int] | None = None  # batch numbers of the calendar, as far as known
+        self._pinned: dict[int, str] | None = None
+
+    def pin(self) -> Warehouse:
+        """Fix the published batches as they are now: what is read from here on belongs to one
+        state, whatever is published meanwhile."""
+        self._pinned = self.published()
+        return self
+
+    def unpin(self) -> None:
+        self._pinned = None
 
     # storage
 
@@ -201,8 +213,10 @@ class Warehouse:
     def published(self) -> dict[int, str]:
         """batch_no -> attempt of every published batch (a small table: one row per batch).
 
-        Batches publish in order, so only the unbroken run of successful batches from batch 0
-        counts; a later batch whose log landed before an earlier one's stays invisible."""
+        Batches publish in the order of the calendar, so only its unbroken run of successful
+        batches counts; a later batch whose log landed before an earlier one's stays invisible."""
+        if self._pinned is not None:
+            return dict(self._pinned)
         rows = (
             self.log()
             .filter(F.col("process_name").isin(list(BATCH_PROCESSES)) & F.col("error_code").isNull())
@@ -210,11 +224,13 @@ class Warehouse:
             .collect()
         )
         done = {int(r["batch_no"]): r["attempt"] for r in rows}
-        prefix, b = {}, 0
-        while b in done:
-            prefix[b] = done[b]
-            b += 1
-        return prefix
+        order = sorted(done) if self.order is None else self.order
+        return {b: done[b] for b in takewhile(done.__contains__, order)}
+
+    def awaited(self, batch_no: int, published: dict[int, str]) -> int | None:
+        """The batch that must publish before this one can, if it has not."""
+        earlier = [b for b in (self.order or range(batch_no)) if b < batch_no]
+        return earlier[-1] if earlier and earlier[-1] not in published else None
 
     # reading the published warehouse
 
@@ -347,8 +363,9 @@ def run_batch(
         return None
     if initial and published:
         raise BatchFailed(k, ERROR_OTHER, "the initial load needs an empty warehouse")
-    if not initial and (k - 1) not in published:
-        raise BatchFailed(k, ERROR_OTHER, f"batch {k - 1} is not published yet")
+    awaited = wh.awaited(k, published)
+    if awaited is not None:
+        raise BatchFailed(k, ERROR_OTHER, f"batch {awaited} is not published yet")
 
     attempt = new_attempt_id()
     steps = INITIAL_STEPS if initial else INCREMENTAL_STEPS
@@ -393,7 +410,10 @@ def run_batch(
 
     def sat_step(spec, hub):
         def task():
-            current = versions(snapshot[spec.table], spec).filter("is_current")
+            # Only staged customers or products are compared, so only their versions are read in order.
+            staged_keys = winners[spec.table].join(hub, spec.hub.business_key).select(spec.hub.hub_key)
+            stored = snapshot[spec.table].join(staged_keys, spec.hub.hub_key, "left_semi")
+            current = versions(stored, spec).filter("is_current")
             compared = compare_with_current(winners[spec.table], hub, current, spec)
             numbered_write(spec.table, new_versions(compared, spec), [spec.hub.hub_key], spec.sat_key,
                            lambda f: satellite_rows(f, spec, load_ts), True)
@@ -454,8 +474,13 @@ def run_batch(
     if initial:
         phase1[-1] = files_check
     errors = run_parallel(phase1)
+    done = [0, 1]
+    if errors and min(errors) == 3:
+        # The product satellite fails; the customer satellite comes before it and is still loaded and logged.
+        errors |= run_parallel({2: sat_step(CUSTOMER_SAT, wh.stored("hub_customer", {**attempts, **mine}))})
+        done.append(2)
     if errors:
-        fail(errors, [0, 1])
+        fail(errors, done)
     if stop_after == "hubs":
         raise LoadInterrupted(f"stopped after the hub writes of batch {k}")
     hub_c = wh.stored("hub_customer", {**attempts, **mine})

@@ -20,11 +20,12 @@ from pyspark.sql import types as T
 
 from sparkvault.model import MAX_MALFORMED_LINES, QUANTITY, TS
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# `\z` is the very end; `$` would also match before a final line break or carriage return.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Decimal text of at most 8 integer and 2 fractional digits; '3' reads as 3.00.
-DECIMAL_TEXT = r"^[+-]?[0-9]{1,8}(\.[0-9]{1,2})?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]{1,8}(\.[0-9]{1,2})?\z"
 # 'YYYY-MM-DD' (midnight) or 'YYYY-MM-DD HH:MM:SS' with a 24-hour clock.
-DATETIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]))?$"
+DATETIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]))?\z"
 
 WRONG_FIELD_COUNT = "wrong field count"
 BAD_VALUE = "bad value"
@@ -125,7 +126,7 @@ def split_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
 
     Line 1 of each file is its header. One trailing carriage return is removed."""
     rows = lines.filter(F.col("file_name").startswith(layout.prefix) & (F.col("line_no") > 1))
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     # Exploding a one-element array keeps the split in its own operator, so the optimizer does
     # not copy the split into every expression that reads a field.
     rows = rows.select("file_name", "line_no", F.explode(F.array(F.split(text, ",", -1))).alias("_fields"))

@@ -2,8 +2,7 @@
 
 The feeds are read as one stream (each row tagged with its source) in arrival order. Every
 micro-batch is first landed exactly once in a staging area (`EpochSink`). A delivery batch is
-complete once every feed that carries rows of it has delivered a row of a later batch, or when
-the streams end; complete batches are then loaded one at a time, in batch_no order, by the same
+complete once every feed has delivered a row of a later batch, or when the streams end; complete batches are then loaded one at a time, in batch_no order, by the same
 all-or-nothing batch load as a scheduled run. Rows that arrive for a batch already loaded are
 not staged but counted. The warehouse's published batches make a restart safe: a batch is never
 loaded twice.
@@ -51,7 +50,8 @@ def tagged_feeds(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _complete(presence: list[tuple[str, int]], ended: bool) -> list[int]:
-    """Batches every feed carrying them has moved past (all of them once the streams end)."""
+    """Batches that all feeds have moved past (every batch once the streams end). A feed that has
+    sent nothing yet may still bring rows of any batch."""
     latest: dict[str, int] = {}
     batches = set()
     for source, b in presence:
@@ -59,12 +59,7 @@ def _complete(presence: list[tuple[str, int]], ended: bool) -> list[int]:
         batches.add(b)
     if ended:
         return sorted(batches)
-    done = []
-    for b in sorted(batches):
-        carriers = {s for s, x in presence if x == b}
-        if all(latest[s] > b for s in carriers):
-            done.append(b)
-    return done
+    return [b for b in sorted(batches) if all(s in latest and latest[s] > b for s in SOURCES)]
 
 
 def feed_warehouse(spark: SparkSession, input_dir: str, root: str) -> Warehouse:
@@ -91,7 +86,7 @@ def feed_warehouse(spark: SparkSession, input_dir: str, root: str) -> Warehouse:
         # leaves (a batch that fails) goes through the batch-at-a-time load, which logs it.
         run = []
         for b in ready:
-            if b - 1 not in state.published and (not run or b != run[-1] + 1):
+            if wh.awaited(b, {**state.published, **dict.fromkeys(run, "")}) is not None:
                 break
             run.append(b)
         if run:

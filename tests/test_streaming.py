@@ -47,7 +47,9 @@ def test_daily_totals_drop_rows_behind_the_watermark(spark, inputs_dir):
 
 
 def test_batches_complete_when_every_feed_moved_on():
-    presence = [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", 3)]
+    presence = [("customer_feed", 1), ("customer_feed", 2), ("product_feed", 3)]
+    assert _complete(presence, ended=False) == []  # sales may still arrive
+    presence += [("sales_feed", 1), ("sales_feed", 2)]
     assert _complete(presence, ended=False) == [1]
     assert _complete(presence, ended=True) == [1, 2, 3]
 
