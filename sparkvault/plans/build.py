@@ -33,14 +33,18 @@ from sparkvault.plans.warehouse import (
     LoadInterrupted,
     Warehouse,
     load_state,
+    new_attempt_id,
     run_batch,
     selected,
     warehouse_lock,
 )
 from sparkvault.plans.ingest import PARSED_CUSTOMER_LINES_SQL, PARSED_PRODUCT_LINES_SQL, PARSED_SALES_LINES_SQL
 from sparkvault.sources.feeds import Inputs, staged_batch
+from sparkvault.sources.landing import malformed_lines
 
 _FAILED: dict[str, int] = {}
+#: Where a warehouse keeps the malformed landing lines: file, line number and reason.
+MALFORMED = "malformed_lines"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -89,6 +93,9 @@ def build(wh: Warehouse, inputs: Inputs, through: int | None = None, stop_at: in
     pending = [b for b in wh.order if b <= last and b not in published]
     if not pending:
         return None
+    if not published:
+        # Kept whether or not the initial load succeeds; the latest attempt's lines count.
+        malformed_lines(inputs.landing()).write.parquet(f"{wh.path(MALFORMED)}/attempt={new_attempt_id()}")
     state = load_state(wh)
     if not one_at_a_time and stop_at is None and fault_at is None:
         catch_up(wh, inputs, state, pending)

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkvault.functions.columns import ntz
+from sparkvault.functions.columns import quarter_label, ntz
 from sparkvault.model import CUSTOMER_SAT, PRODUCT_SAT, SatelliteSpec
 from sparkvault.operators.keys import number_rows
 from sparkvault.operators.staging import admit, collapse
@@ -103,39 +103,26 @@ def _in_force_ranges(wh: Warehouse, spec: SatelliteSpec) -> DataFrame:
     )
 
 
-def sales_with_versions(wh: Warehouse) -> DataFrame:
-    """Each link row with the customer and product versions in force at its sale date.
+def _joined_as_of_sale(sales: DataFrame, wh: Warehouse, spec: SatelliteSpec, columns: list[str]) -> DataFrame:
+    """`sales` with columns of the version in force at each sale's date, and the business key.
 
-    An equi-join on the hub key with a range condition: the versions of one key are few (at most
-    one per batch), and adaptive execution splits a hot key's link rows across tasks."""
-    link = wh.view("link_sales")
-    cust = _in_force_ranges(wh, CUSTOMER_SAT).select(
-        F.col("hub_customer_id").alias("_c_key"), F.col("_from").alias("_c_from"), F.col("effective_to").alias("_c_to"),
-        F.col("hub_income_range").alias("income_range"), F.col("hub_country").alias("country"),
-    )
-    prod = _in_force_ranges(wh, PRODUCT_SAT).select(
-        F.col("hub_product_id").alias("_p_key"), F.col("_from").alias("_p_from"), F.col("effective_to").alias("_p_to"),
-        F.col("hub_product_category").alias("product_category"), F.col("hub_company").alias("company"),
-    )
-    with_c = link.join(
-        cust,
-        (link["hub_customer_id"] == cust["_c_key"]) & (cust["_c_from"] <= link["sale_date"])
-        & (link["sale_date"] < cust["_c_to"]),
-        "left",
-    )
-    return with_c.join(
-        prod,
-        (with_c["hub_product_id"] == prod["_p_key"]) & (prod["_p_from"] <= with_c["sale_date"])
-        & (with_c["sale_date"] < prod["_p_to"]),
-        "left",
+    The hub joins its few versions first, so the sales are dealt out by the hub key only once.
+    Adaptive execution splits a hot key's sales across tasks."""
+    hub = wh.view(spec.hub.table).select(spec.hub.hub_key, spec.hub.business_key)
+    in_force = _in_force_ranges(wh, spec).join(hub, spec.hub.hub_key).select(
+        F.col(spec.hub.hub_key).alias("_key"), F.col("_from"), F.col("effective_to").alias("_to"), spec.hub.business_key,
+        *(F.col(f"hub_{c}").alias(c) for c in columns),
     )
+    at_sale = (sales[spec.hub.hub_key] == in_force["_key"]) & (in_force["_from"] <= sales["sale_date"]) & (
+        sales["sale_date"] < in_force["_to"])
+    return sales.join(in_force, at_sale, "left").drop("_key", "_from", "_to")
 
 
 def sales_with_customer_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each linked sale with its customer and product as they stood at the sale's date."""
     wh = shared_warehouse(spark, input_dir)
-    hub_c = wh.view("hub_customer").select("hub_customer_id", "customer_id")
-    hub_p = wh.view("hub_product").select("hub_product_id", "product_id")
-    return sales_with_versions(wh).join(hub_c, "hub_customer_id").join(hub_p, "hub_product_id").select(
+    with_customer = _joined_as_of_sale(wh.view("link_sales"), wh, CUSTOMER_SAT, ["income_range", "country"])
+    return _joined_as_of_sale(with_customer, wh, PRODUCT_SAT, ["product_category", "company"]).select(
         "sales_link_id", "customer_id", "product_id", "sale_date", "quantity",
         "income_range", "country", "product_category", "company",
     )
@@ -144,7 +131,7 @@ def sales_with_customer_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
 def category_sales_as_of_sale(spark: SparkSession, input_dir: str) -> DataFrame:
     """Linked sales per product category as it stood at each sale's date, by sale year."""
     wh = shared_warehouse(spark, input_dir)
-    return sales_with_versions(wh).groupBy(
+    return _joined_as_of_sale(wh.view("link_sales"), wh, PRODUCT_SAT, ["product_category"]).groupBy(
         "product_category", F.year("sale_date").cast("int").alias("sale_year")
     ).agg(
         F.count(F.lit(1)).alias("link_rows"),
@@ -152,6 +139,24 @@ def category_sales_as_of_sale(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def customer_history_as_of_sale_window(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per customer and calendar quarter with linked sales: the versions in force at any moment of it."""
+    wh = shared_warehouse(spark, input_dir)
+    start = F.date_trunc("quarter", "sale_date").cast("timestamp_ntz")
+    quarters = wh.view("link_sales").select(
+        "hub_customer_id", quarter_label("sale_date").alias("sale_quarter"), start.alias("_start")).distinct()
+    order = Window.partitionBy("hub_customer_id").orderBy("effective_from")
+    known = _in_force_ranges(wh, CUSTOMER_SAT).withColumn("version_no", F.row_number().over(order).cast("int"))
+    hub = wh.view("hub_customer").select("hub_customer_id", "customer_id")
+    return quarters.join(known, "hub_customer_id").filter(
+        (F.col("_from") < F.col("_start") + F.expr("INTERVAL 3 MONTHS")) & (F.col("effective_to") > F.col("_start"))
+    ).join(hub, "hub_customer_id").select(
+        "customer_id", "sale_quarter", "version_no",
+        *(F.col(f"hub_{c}").alias(c) for c in ("income_range", "first_name", "last_name", "country", "year_of_birth")),
+        "effective_from", "effective_to",
+    )
+
+
 # Change detection against the version in force before each batch
 
 def _published_batches(wh: Warehouse, inputs: Inputs) -> DataFrame:

@@ -153,6 +153,44 @@ def sales_rollup_range_category(spark: SparkSession, input_dir: str) -> DataFram
     )
 
 
+def sales_quarter_development(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How each calendar quarter's linked sales grew from batch to batch, from the first batch that
+    added some to the last published one."""
+    wh = shared_warehouse(spark, input_dir)
+    added = wh.stored("link_sales").groupBy(quarter_label("sale_date").alias("sale_quarter"), F.col("batch_id").alias("batch_no")).agg(
+        F.count("*").alias("added_rows"), F.sum("quantity").cast("decimal(20,2)").alias("added_quantity"))
+    batches = F.array(*map(F.lit, sorted(wh.published()))).cast("array<int>")
+    grid = added.groupBy("sale_quarter").agg(F.min("batch_no").alias("_first")).select(
+        "sale_quarter", F.explode(F.filter(batches, lambda b: b >= F.col("_first"))).alias("batch_no"))
+    upto = Window.partitionBy("sale_quarter").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = grid.join(added, ["sale_quarter", "batch_no"], "left").fillna(0, ["added_rows"]).withColumn(
+        "added_quantity", F.coalesce("added_quantity", F.lit(0).cast("decimal(20,2)")))
+    return filled.select(
+        "sale_quarter", "batch_no", "added_rows", "added_quantity", F.sum("added_rows").over(upto).alias("total_rows"),
+        F.sum("added_quantity").over(upto).cast("decimal(20,2)").alias("total_quantity"))
+
+
+def products_held_together(spark: SparkSession, input_dir: str, one_in: int = 1000) -> DataFrame:
+    """Pairs of products that at least one in `one_in` customers hold both of, with their lift.
+
+    A pair is held at most as often as either product, so products that too few customers hold are
+    left out before pairs are formed. What remains per customer is bounded by the number of widely
+    held products, whatever the number of sales."""
+    wh = shared_warehouse(spark, input_dir)
+    products = wh.view("hub_product").select("hub_product_id", "product_id")
+    held = wh.view("link_sales").select("hub_customer_id", "hub_product_id").distinct()
+    customers = held.select("hub_customer_id").distinct().count()
+    holders = held.groupBy("hub_product_id").agg(F.count("*").alias("customers")).filter(F.lit(one_in) * F.col("customers") >= customers)
+    wide = held.join(holders.join(products, "hub_product_id"), "hub_product_id")
+    a, b = (wide.select("hub_customer_id", F.col("product_id").alias(f"product_{x}"), F.col("customers").alias(f"customers_{x}")) for x in "ab")
+    pairs = a.join(b, "hub_customer_id").filter("product_a < product_b").groupBy(
+        "product_a", "product_b", "customers_a", "customers_b").agg(F.count("*").alias("customers_both"))
+    return pairs.filter(F.lit(one_in) * F.col("customers_both") >= customers).select(
+        "product_a", "product_b", "customers_both", "customers_a", "customers_b",
+        (F.col("customers_both").cast("double") * customers / (F.col("customers_a").cast("double") * F.col("customers_b"))).alias("lift"))
+
+
+
 # Reports over the link stated in SQL over the input tables (every batch published).
 
 

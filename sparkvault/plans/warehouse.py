@@ -133,6 +133,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.order: list[int] | None = None  # batch numbers of the calendar, as far as known
         self._pinned: dict[int, str] | None = None
+        self.written: set[tuple[str, str]] = set()  # (table, attempt) pairs written through this object
 
     def pin(self) -> Warehouse:
         """Fix the published batches as they are now: what is read from here on belongs to one
@@ -165,6 +166,7 @@ class Warehouse:
 
     def write(self, table: str, rows: DataFrame, batch_no: int, attempt: str) -> None:
         target = f"{self.path(table)}/batch_id={batch_no}/attempt={attempt}"
+        self.written.add((table, attempt))
         columns = [f.name for f in STORED_SCHEMAS[table].fields]
         writer = rows.select(*columns).write.mode("errorifexists").option("compression", "zstd")
         if table == "link_sales":
@@ -173,6 +175,7 @@ class Warehouse:
 
     def write_batches(self, table: str, rows: DataFrame, attempt: str) -> None:
         """Append rows of several batches (a `batch_id` column) under one attempt id."""
+        self.written.add((table, attempt))
         columns = [f.name for f in STORED_SCHEMAS[table].fields]
         parts = ["batch_id", "attempt"] + (["sale_range"] if table == "link_sales" else [])
         out = rows.select(*columns, F.col("batch_id").cast("int")).withColumn("attempt", F.lit(attempt))
@@ -190,6 +193,7 @@ class Warehouse:
     def append_log(self, batch_no: int, attempt: str, rows: list[tuple[str, str, int | None]]) -> None:
         """Append audit rows (process_name, message, error_code) as one file; the last row of a
         successful batch is what publishes it."""
+        self.written.add(("load_log", attempt))
         now = datetime.now().replace(microsecond=0)
         data = [
             (name, now, (msg or "")[:LOG_MESSAGE_WIDTH], code, i)
@@ -200,6 +204,7 @@ class Warehouse:
 
     def append_logs(self, entries: list[tuple[int, str, list[tuple[str, str, int | None]]]]) -> None:
         """Audit rows of several batches (batch_no, attempt, rows) in one write."""
+        self.written |= {("load_log", attempt) for _, attempt, _ in entries}
         now = datetime.now().replace(microsecond=0)
         data = [
             (name, now, (msg or "")[:LOG_MESSAGE_WIDTH], code, i, int(batch_no), attempt)
@@ -352,7 +357,8 @@ def run_batch(
     rejects and link, so sales resolve against keys added by the same batch. Steps that do not
     depend on each other run as concurrent jobs: the two hubs, then the two satellites and the
     sales. `fault='duplicate_hub_key'` plants a repeated business key after the hub writes and
-    `stop_after='hubs'` stops the job after the hub writes; both exist to exercise recovery.
+    `stop_after='hubs'` or `'writes'` stops the job after the hub writes or after all writes; both
+    exist to exercise recovery.
     `state` is updated in place when the batch publishes."""
     k = staged.batch_no
     if state is None:
@@ -492,6 +498,9 @@ def run_batch(
     if errors:
         fail(errors, [0, 1, 2, 3, 4])
 
+    if stop_after == "writes":
+        raise LoadInterrupted(f"stopped before batch {k} was published")
+
     # Checks over what this attempt adds, then publish.
     try:
         # Stored rows suffice: effective_to and is_current are derived and never NULL.
