@@ -64,7 +64,7 @@ def forest(a: np.ndarray, b: np.ndarray, radius: int) -> list[tuple[int, int]]:
     them to connect whatever all of them connect, and at most len(a) + len(b)."""
     found = []
     group = np.arange(len(b))
-    step = max(1, 2**20 // max(1, len(b)))
+    step = max(1, 2**16 // max(1, len(b)))  # small enough for the processor's cache
     for start in range(0, len(a), step):
         differing = a[start : start + step, None] ^ b[None, :]
         near = np.bitwise_count(differing.view(np.uint64)) <= radius  # of signed numbers it counts the absolute value
