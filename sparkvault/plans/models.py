@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkvault.functions.columns import ntz
 from sparkvault.plans.build import shared_folder, shared_warehouse
 from sparkvault.plans.warehouse import Warehouse
+from sparkvault.sources.feeds import Inputs
 
 INCOME_RANGES = ("<25k", "25k-50k", "50k-75k", "75k-100k", ">100k")
 
@@ -269,40 +271,76 @@ def impute_income_range_quality(spark: SparkSession, input_dir: str) -> DataFram
     )
 
 
-def purchase_propensity(spark: SparkSession, input_dir: str, half_life_quarters: float = 2.0) -> DataFrame:
-    """Likelihood that each current customer buys in the quarter after the last loaded sale.
-
-    A recency-weighted frequency score: every past quarter with a purchase counts with a weight
-    halving every `half_life_quarters` quarters back; the score is the weighted share of active
-    quarters, mapped to (0, 1) and shrunk towards the overall activity rate for short histories."""
+def purchase_propensity(spark: SparkSession, input_dir: str, half_life_quarters: float = 16.0) -> DataFrame:
+    """Likelihood that each current customer buys in the quarter after the last loaded sale."""
     wh = shared_warehouse(spark, input_dir)
-    link = wh.view("link_sales")
-    horizon = link.agg(F.max("sale_date")).scalar()
+    return propensity_scores(wh, wh.published(), half_life_quarters)
+
+
+def propensity_scores(wh: Warehouse, batches: dict[int, str], half_life_quarters: float = 16.0) -> DataFrame:
+    """Purchase likelihood from the warehouse as it stood after the given batches.
+
+    A customer's sales per quarter are averaged over the whole link, a quarter counting half as much
+    every `half_life_quarters` back, and drawn towards the average of all customers as if two more
+    quarters had been average. At that rate, the chance of at least one sale in a quarter is
+    1 - exp(-rate)."""
+    link = wh.view("link_sales", batches)
 
     def q_index(ts):
         return F.year(ts) * 4 + F.quarter(ts)
 
-    active = link.select("hub_customer_id", (q_index(horizon) - q_index("sale_date")).alias("_age")).distinct()
+    ends = link.agg(F.max(q_index("sale_date")).alias("last"), F.min(q_index("sale_date")).alias("first")).first()
+    last, first = ends["last"] or 0, ends["first"] or 0
     decay = math.log(2) / half_life_quarters
-    per = active.groupBy("hub_customer_id").agg(
-        F.sum(F.exp(-decay * F.col("_age"))).alias("_w"), F.count(F.lit(1)).alias("active_quarters"),
+    per = link.groupBy("hub_customer_id", (F.lit(last) - q_index("sale_date")).alias("_age")).agg(
+        F.count("*").alias("_n")).groupBy("hub_customer_id").agg(
+        F.sum(F.col("_n") * F.exp(-decay * F.col("_age"))).alias("_w"), F.count("*").alias("active_quarters"),
         F.min("_age").alias("quarters_since_last"),
     )
-    norm = 1.0 / (1.0 - math.exp(-decay))
-    prior = per.agg(F.avg(F.col("_w") / norm)).scalar()
-    hub = wh.view("hub_customer").select("hub_customer_id", "customer_id")
-    current = wh.view("sat_customer").filter("is_current").select("hub_customer_id")
+    quarters = sum(math.exp(-decay * age) for age in range(last - first + 1))
+    hub = wh.view("hub_customer", batches).select("hub_customer_id", "customer_id")
+    current = wh.view("sat_customer", batches).filter("is_current").select("hub_customer_id")
     scored = hub.join(current, "hub_customer_id").join(per, "hub_customer_id", "left")
-    shrink = F.coalesce(F.col("active_quarters"), F.lit(0)) / (F.coalesce(F.col("active_quarters"), F.lit(0)) + F.lit(2.0))
-    raw = F.coalesce(F.col("_w") / F.lit(norm), F.lit(0.0))
+    average = (per.agg(F.sum("_w")).first()[0] or 0.0) / max(1, hub.count()) / quarters
+    rate = (F.coalesce("_w", F.lit(0.0)) + 2 * average) / (quarters + 2)
     return scored.select(
-        "customer_id",
-        (shrink * raw + (F.lit(1.0) - shrink) * prior * F.lit(0.5)).cast("double").alias("propensity"),
+        "customer_id", (1 - F.exp(-rate)).cast("double").alias("propensity"),
         F.coalesce(F.col("active_quarters"), F.lit(0)).cast("long").alias("active_quarters"),
         F.col("quarters_since_last").cast("int"),
     )
 
 
+def purchase_propensity_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Scores of all customers as of the last batch but one, next to whether they then bought.
+
+    A customer bought if the link, after the last batch, has a sale of theirs between the load
+    times of the two batches. Without two published batches there are no rows."""
+    wh = shared_warehouse(spark, input_dir)
+    published = wh.published()
+    if len(published) < 2:
+        return spark.createDataFrame([], "customer_id long, score double, bought boolean")
+    before, last = sorted(published)[-2:]
+    calendar = Inputs(spark, input_dir).calendar()
+    known = {b: a for b, a in published.items() if b <= before}
+    hub = wh.view("hub_customer", known).select("hub_customer_id", "customer_id")
+    buyers = wh.view("link_sales").filter(
+        (F.col("sale_date") >= ntz(calendar[before])) & (F.col("sale_date") < ntz(calendar[last]))
+    ).select("hub_customer_id").distinct().withColumn("_bought", F.lit(True))
+    scores = propensity_scores(wh, known).select("customer_id", F.col("propensity").alias("score"))
+    return hub.join(scores, "customer_id", "left").join(buyers, "hub_customer_id", "left").select(
+        "customer_id", F.coalesce("score", F.lit(0.0)).alias("score"), F.coalesce("_bought", F.lit(False)).alias("bought"))
+
+
+def ranking_quality(judged: DataFrame, score: str = "score", outcome: str = "bought") -> float | None:
+    """The chance that a random row with the outcome has a higher score than a random row without,
+    ties counting half; null unless there are both kinds."""
+    per = judged.groupBy(F.round(score, 6).alias("s")).agg(
+        F.count_if(outcome).alias("yes"), F.count_if(~F.col(outcome)).alias("no")).toPandas().sort_values("s")
+    below = per["no"].cumsum() - per["no"]
+    pairs = int(per["yes"].sum()) * int(per["no"].sum())
+    return float((per["yes"] * (below + per["no"] / 2)).sum() / pairs) if pairs else None
+
+
 # Flagged quantities stated in SQL (every batch published).
 
 def _outliers_sql() -> str:

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from sparkvault.operators import checks
-from sparkvault.plans import audit, build, history, sales, upkeep
+from sparkvault.plans import audit, build, history, models, sales, upkeep
 from sparkvault.plans.warehouse import BatchFailed, Warehouse
 from sparkvault.sources.feeds import Inputs
 
@@ -102,3 +102,13 @@ def test_an_initial_load_that_must_fail(spark, lines, code):
     assert isinstance(failure, BatchFailed) and failure.code == code and not wh.published()
     kept = spark.read.parquet(wh.path(build.MALFORMED))
     assert {(r["file_name"], r["line_no"]) for r in kept.collect()} >= {x[:2] for x in lines if x[2] == "bad"} | {("customers_000.csv", 5)}
+
+
+def test_scores_are_judged_by_later_sales(spark, folder):
+    judged = models.purchase_propensity_backtest(spark, folder)
+    rows = {r["customer_id"]: r for r in judged.collect()}
+    hub = build.load_hub_customer(spark, folder).filter("load_date < '2022-04-01'")
+    assert set(rows) == {r["customer_id"] for r in hub.collect()}
+    assert all(0 <= r["score"] <= 1 for r in rows.values()) and not any(r["bought"] for r in rows.values())
+    known = spark.createDataFrame([(0.1, False), (0.4, True), (0.4, False), (0.9, True)], "score double, bought boolean")
+    assert models.ranking_quality(known) == 0.875 and models.ranking_quality(judged) is None
