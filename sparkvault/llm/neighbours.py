@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from sparkvault.llm.frames import column
 
 DIRECTIONS = 8
-LEAF = 64
-CANDIDATES, QUERIES = 16_384, 2_048  # rows per block
+LEAF = 256
+#: Rows per block. Each vector is sent once for every block of queries, so those are large too.
+CANDIDATES = QUERIES = 16_384
 #: Standard normal quantile of the chance that a true neighbour is met before the walk stops: 99 %.
 CERTAINTY = 2.326
 
@@ -35,21 +36,26 @@ def reach(directions: int = DIRECTIONS, z: float = CERTAINTY) -> float:
 
 
 class ProjectionTree:
-    """A kd-tree over projections; leaves hold rows of `vectors`."""
+    """A kd-tree over projections. The vectors are kept in the order of its leaves."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int):
-        self.ids, self.vectors = ids, vectors
-        self.norms = np.sqrt((vectors * vectors).sum(axis=1))
+        norms = np.sqrt((vectors * vectors).sum(axis=1))
         self.axes = np.random.default_rng(seed).standard_normal((vectors.shape[1], DIRECTIONS))
-        self.places = (vectors / self.norms[:, None]) @ self.axes
-        self.nodes: list[tuple] = []  # (low corner, high corner, rows or None, left, right)
+        self.places = (vectors / norms[:, None]) @ self.axes
+        self.nodes: list[tuple] = []  # (low corner, high corner, slice of rows or None, left, right)
+        self.order: list[np.ndarray] = []  # rows of each leaf
+        self.filled = 0
         self.root = self.grow(np.arange(len(ids)))
+        order = np.concatenate(self.order)
+        self.ids, self.vectors, self.norms = ids[order], vectors[order], norms[order]
 
     def grow(self, rows: np.ndarray) -> int:
         places = self.places[rows]
         low, high = places.min(axis=0), places.max(axis=0)
         if len(rows) <= LEAF:
-            self.nodes.append((low, high, rows, -1, -1))
+            self.order.append(rows)
+            self.nodes.append((low, high, slice(self.filled, self.filled + len(rows)), -1, -1))
+            self.filled += len(rows)
         else:
             half = len(rows) // 2
             order = rows[np.argpartition(places[:, (high - low).argmax()], half)]
@@ -72,7 +78,12 @@ class ProjectionTree:
                     gap = np.maximum(np.maximum(low - place, place - high), 0)
                     heapq.heappush(ahead, (float(gap @ gap), child))
                 continue
-            rows = rows[self.ids[rows] != own]
+            # A fast product finds the rows that may be among the best; only these are scored exactly.
+            rough = self.vectors[rows] @ vector / (self.norms[rows] * norm)
+            least = scores[-1] - 1e-9 if len(ids) == k else -np.inf
+            rows = rows.start + np.flatnonzero((rough >= least) & (self.ids[rows] != own))
+            if not len(rows):
+                continue
             cosine = (self.vectors[rows] * vector).sum(axis=1) / (self.norms[rows] * norm)
             ids, scores = np.concatenate([ids, self.ids[rows]]), np.concatenate([scores, cosine])
             best = np.lexsort((ids, -scores))[:k]
