@@ -48,6 +48,12 @@ INITIAL_BATCH = "InitialLoad_All_Tables"
 REPLAY_SKIPPED = "Replay_Skipped"
 BATCH_PROCESSES = (INCREMENTAL_BATCH, INITIAL_BATCH)
 
+# Audit log rows of corrections. WITHDRAWAL names a batch taken back. REPLACED names an attempt whose rows
+# from that batch on no longer count. ERASURE names an attempt whose customer satellite was rewritten.
+WITHDRAWAL = "Withdraw_Batch"
+REPLACED = "Replaced_Attempt"
+ERASURE = "Erase_Customers"
+
 # error_code values of the audit log: one per integrity check, 99 for anything else.
 ERROR_UNIQUE = 1
 ERROR_FOREIGN_KEY = 2

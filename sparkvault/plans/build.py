@@ -31,6 +31,7 @@ from sparkvault.operators import checks
 from sparkvault.plans.warehouse import (
     BatchFailed,
     LoadInterrupted,
+    LoadState,
     Warehouse,
     load_state,
     new_attempt_id,
@@ -83,8 +84,6 @@ def build(wh: Warehouse, inputs: Inputs, through: int | None = None, stop_at: in
     time from the first batch that pass leaves out. Stops at the first failed batch and returns
     its failure. `stop_at` interrupts the run after the hub writes of that batch and `fault_at`
     plants a repeated hub key in that batch; both force batch-at-a-time loading."""
-    from sparkvault.plans.catchup import catch_up
-
     calendar = inputs.calendar()
     wh.unpin()
     wh.order = sorted(calendar)
@@ -96,9 +95,17 @@ def build(wh: Warehouse, inputs: Inputs, through: int | None = None, stop_at: in
     if not published:
         # Kept whether or not the initial load succeeds; the latest attempt's lines count.
         malformed_lines(inputs.landing()).write.parquet(f"{wh.path(MALFORMED)}/attempt={new_attempt_id()}")
-    state = load_state(wh)
+    return load_pending(wh, inputs.without(wh.withdrawn()), load_state(wh), pending, stop_at, fault_at, one_at_a_time)
+
+
+def load_pending(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[int], stop_at: int | None = None,
+                 fault_at: int | None = None, one_at_a_time: bool = False) -> BatchFailed | None:
+    """Load the given batches on top of `state`, as `build` describes."""
+    from sparkvault.plans.catchup import catch_up
+
     if not one_at_a_time and stop_at is None and fault_at is None:
         catch_up(wh, inputs, state, pending)
+    calendar = inputs.calendar()
     for k in pending:
         if k in state.published:
             continue

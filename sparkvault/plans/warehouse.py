@@ -11,6 +11,10 @@ attempts that have a successful batch row, so a failed or interrupted attempt le
 as it was, its staged input stays pending (its batch is unpublished), and a retry writes a fresh
 attempt. A batch that is already published is skipped, so re-running a load is a no-op.
 
+Corrections. A withdrawn batch or erased customers need rows replaced that are already published. The
+new rows are written as further attempts, which readers ignore as long as an older attempt of the
+batch counts. One log file then names the attempts that no longer do, which switches readers over at once.
+
 History without UPDATE. Satellites store the versions they insert. A version's effective_to is
 the effective_from of the next version of the same hub key (open end when there is none); since a
 batch opens at most one version per key and opens it exactly when it closes the previous one,
@@ -28,7 +32,7 @@ from datetime import datetime
 from itertools import takewhile
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +43,7 @@ from sparkvault.model import (
     CUSTOMER_SAT,
     ERROR_FOREIGN_KEY,
     ERROR_OTHER,
+    ERASURE,
     INCREMENTAL_BATCH,
     INCREMENTAL_STEPS,
     INITIAL_BATCH,
@@ -49,10 +54,12 @@ from sparkvault.model import (
     PRODUCT_SAT,
     RECORD_SOURCE_INITIAL,
     RECORD_SOURCE_STAGING,
+    REPLACED,
     REPLAY_SKIPPED,
     STORED_SCHEMAS,
     TABLES,
     VAULT_TABLES,
+    WITHDRAWAL,
 )
 from sparkvault.operators import checks
 from sparkvault.operators.keys import number_rows
@@ -133,6 +140,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.order: list[int] | None = None  # batch numbers of the calendar, as far as known
         self._pinned: dict[int, str] | None = None
+        self.rewritten: dict[str, str] = {}  # attempt -> the one that now holds its customer satellite
         self.written: set[tuple[str, str]] = set()  # (table, attempt) pairs written through this object
 
     def pin(self) -> Warehouse:
@@ -162,6 +170,8 @@ class Warehouse:
             df = self.spark.read.schema(schema).parquet(self.path(table))
         except AnalysisException:
             return self.spark.createDataFrame([], schema).drop("attempt")
+        if table == CUSTOMER_SAT.table:
+            batches = {b: self.rewritten.get(a, a) for b, a in batches.items()}
         return df.filter(selected(batches)).drop("attempt")
 
     def write(self, table: str, rows: DataFrame, batch_no: int, attempt: str) -> None:
@@ -215,6 +225,20 @@ class Warehouse:
         df = self.spark.createDataFrame(data, schema).coalesce(1)
         df.write.mode("append").partitionBy("batch_id", "attempt").parquet(self.path("load_log"))
 
+    def _milestones(self) -> list[Row]:
+        """Log rows that decide what readers see, oldest attempt first: a few per batch or correction."""
+        kinds = [*BATCH_PROCESSES, REPLACED, ERASURE]
+        rows = self.log().filter(F.col("process_name").isin(kinds) & F.col("error_code").isNull())
+        return sorted(rows.select("batch_no", "attempt", "process_name", "log_message").collect(), key=lambda r: r["attempt"])
+
+    def successes(self, since: int) -> set[str]:
+        """Attempts that loaded a batch from `since` on, whether or not they count any more."""
+        return {r["attempt"] for r in self._milestones() if r["process_name"] in BATCH_PROCESSES and r["batch_no"] >= since}
+
+    def withdrawn(self) -> set[int]:
+        """Batches whose delivered rows must not be loaded."""
+        return {r[0] for r in self.log().filter(F.col("process_name") == WITHDRAWAL).select("batch_no").collect()}
+
     def published(self) -> dict[int, str]:
         """batch_no -> attempt of every published batch (a small table: one row per batch).
 
@@ -222,13 +246,14 @@ class Warehouse:
         batches counts; a later batch whose log landed before an earlier one's stays invisible."""
         if self._pinned is not None:
             return dict(self._pinned)
-        rows = (
-            self.log()
-            .filter(F.col("process_name").isin(list(BATCH_PROCESSES)) & F.col("error_code").isNull())
-            .groupBy("batch_no").agg(F.min("attempt").alias("attempt"))
-            .collect()
-        )
-        done = {int(r["batch_no"]): r["attempt"] for r in rows}
+        log = self._milestones()
+        replaced = [(r["batch_no"], r["log_message"]) for r in log if r["process_name"] == REPLACED]
+        self.rewritten = {r["log_message"]: r["attempt"] for r in log if r["process_name"] == ERASURE}
+        done: dict[int, str] = {}
+        for r in log:
+            batch, attempt = r["batch_no"], r["attempt"]
+            if r["process_name"] in BATCH_PROCESSES and not any(batch >= b and attempt == a for b, a in replaced):
+                done.setdefault(batch, attempt)
         order = sorted(done) if self.order is None else self.order
         return {b: done[b] for b in takewhile(done.__contains__, order)}
 

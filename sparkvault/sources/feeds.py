@@ -25,11 +25,16 @@ INPUT_TABLES = ("load_batches", "landing_lines", "customer_feed", "product_feed"
 class Inputs:
     """The input tables in one folder, each stored as `<name>.parquet`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, withdrawn: frozenset[int] = frozenset()):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.withdrawn = withdrawn
         self._frames: dict[str, DataFrame] = {}
 
+    def without(self, batches: set[int]) -> Inputs:
+        """The same tables, with the feed rows of some batches set aside."""
+        return Inputs(self.spark, self.folder, self.withdrawn | batches) if batches else self
+
     def table(self, name: str) -> DataFrame:
         # Input tables do not change during a load, so their file listing is done once.
         if name not in self._frames:
@@ -39,14 +44,18 @@ class Inputs:
     def landing(self) -> DataFrame:
         return self.table("landing_lines").select("file_name", "line_no", "line")
 
+    def _feed(self, name: str) -> DataFrame:
+        rows = self.table(name)
+        return rows.filter(~F.col("batch_no").isin(sorted(self.withdrawn))) if self.withdrawn else rows
+
     def customer_feed(self) -> DataFrame:
-        return self.table("customer_feed")
+        return self._feed("customer_feed")
 
     def product_feed(self) -> DataFrame:
-        return self.table("product_feed")
+        return self._feed("product_feed")
 
     def sales_feed(self) -> DataFrame:
-        return self.table("sales_feed")
+        return self._feed("sales_feed")
 
     def batches(self) -> DataFrame:
         return self.table("load_batches").select(

@@ -112,3 +112,77 @@ def test_scores_are_judged_by_later_sales(spark, folder):
     assert all(0 <= r["score"] <= 1 for r in rows.values()) and not any(r["bought"] for r in rows.values())
     known = spark.createDataFrame([(0.1, False), (0.4, True), (0.4, False), (0.9, True)], "score double, bought boolean")
     assert models.ranking_quality(known) == 0.875 and models.ranking_quality(judged) is None
+
+
+def _fresh(spark, folder, purpose):
+    wh = Warehouse(spark, build.scratch_root(spark, folder, purpose))
+    build.build(wh, Inputs(spark, folder))
+    return wh
+
+
+def test_a_withdrawn_batch_leaves_no_trace(spark, folder):
+    inputs, k = Inputs(spark, folder), 2
+    wh = _fresh(spark, folder, "withdrawn")
+    never = Warehouse(spark, build.scratch_root(spark, folder, "never"))
+    build.build(never, inputs.without({k}))
+    full = upkeep._content(wh)
+    pinned = Warehouse(spark, wh.root).pin()
+    upkeep.withdraw(wh, inputs, k)
+    assert upkeep._content(wh) == upkeep._content(never) != full
+    assert upkeep._content(pinned) == full  # a report that was running still reads one state
+    state = wh.published()
+    upkeep.withdraw(wh, inputs, k)
+    assert build.build(wh, inputs) is None and wh.published() == state
+
+
+def test_a_withdrawal_that_stops_changes_nothing(spark, folder, monkeypatch):
+    inputs = Inputs(spark, folder)
+    wh = _fresh(spark, folder, "stopped")
+    full = upkeep._content(wh)
+    with monkeypatch.context() as patched:
+        patched.setattr(wh, "append_log", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            upkeep.withdraw(wh, inputs, 2)
+    assert upkeep._content(wh) == full
+    upkeep.withdraw(wh, inputs, 1)
+    never = Warehouse(spark, build.scratch_root(spark, folder, "never"))
+    build.build(never, inputs.without({1}))
+    assert upkeep._content(wh) == upkeep._content(never)
+
+
+def test_withdrawn_rows_per_batch(spark, folder):
+    rows = {(r["batch_no"], r["table_name"]): r for r in upkeep.withdraw_batch(spark, folder, k=1).collect()}
+    assert len(rows) == 4 * 7
+    assert all(r["rows_before"] == r["rows_after"] for (b, _), r in rows.items() if b < 1)
+    assert not any(r["rows_after"] for (b, _), r in rows.items() if b == 1) and rows[1, "sat_customer"]["rows_before"]
+
+
+def test_only_expired_customers_are_erased(spark, folder):
+    inputs, months = Inputs(spark, folder), 4
+    wh = _fresh(spark, folder, "erased")
+    before = {r["sat_customer_id"]: r.asDict() for r in wh.view("sat_customer").collect()}
+    numbers = {r["customer_id"]: r["hub_customer_id"] for r in wh.view("hub_customer").collect()}
+    latest = {}
+    for r in wh.view("link_sales").collect():
+        latest.setdefault(r["hub_customer_id"], []).append(r["sale_date"])
+    for r in wh.view("unmatched_sales_log").collect():
+        latest.setdefault(numbers.get(r["customer_id"]), []).append(r["sale_date"])
+    limit = datetime(2021, 12, 1, 2)  # the last load was on 1 April 2022
+    expired = {c for c, dates in latest.items() if max(dates) < limit}
+    for r in before.values():
+        if r["hub_customer_id"] in expired:
+            r |= {"hub_personal_id": f"erased-{r['hub_customer_id']}", "hub_first_name": None, "hub_last_name": None, "hub_year_of_birth": None}
+    assert upkeep.erase_expired(wh, inputs, months) == []
+    after = {r["sat_customer_id"]: r.asDict() for r in wh.view("sat_customer").collect()}
+    assert after == before and {r["hub_customer_id"] in expired for r in after.values()} == {True, False}
+    state = wh.log().count()
+    assert upkeep.erase_expired(wh, inputs, months) == [] and wh.log().count() == state
+    files = spark.read.parquet(wh.path("sat_customer"))
+    assert files.count() == len(after)  # no older copy is left
+    upkeep.discard_unpublished(wh)
+    assert wh.view("sat_customer").count() == len(after)
+
+
+def test_copies_of_other_processes_are_named(spark, folder):
+    wh = _fresh(spark, folder, "foreign")
+    assert upkeep.erase_expired(Warehouse(spark, wh.root), Inputs(spark, folder), 4)
