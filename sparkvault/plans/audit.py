@@ -80,18 +80,10 @@ def load_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
         F.sum(F.when(F.col("reason") == MISSING_CUSTOMER, 1).otherwise(0)).alias("missing_customer"),
         F.sum(F.when(F.col("reason") == MISSING_PRODUCT, 1).otherwise(0)).alias("missing_product"),
     )
-    # A sale misses a key at batch k when the id is NULL or its hub row arrived after batch k.
-    c_first = _hub_batches(wh, inputs, "hub_customer", "customer_id").select(
-        F.col("_id").alias("customer_id"), F.col("_hub_batch").alias("_c_batch"))
-    p_first = _hub_batches(wh, inputs, "hub_product", "product_id").select(
-        F.col("_id").alias("product_id"), F.col("_hub_batch").alias("_p_batch"))
-    with_c = admitted.filter(F.col("customer_id").isNotNull()).join(c_first, "customer_id", "left").unionByName(
-        admitted.filter(F.col("customer_id").isNull()).withColumn("_c_batch", F.lit(None).cast("int")))
-    with_p = with_c.filter(F.col("product_id").isNotNull()).join(p_first, "product_id", "left").unionByName(
-        with_c.filter(F.col("product_id").isNull()).withColumn("_p_batch", F.lit(None).cast("int")))
-    lacks_c = F.col("_c_batch").isNull() | (F.col("_c_batch") > F.col("batch_no"))
-    lacks_p = F.col("_p_batch").isNull() | (F.col("_p_batch") > F.col("batch_no"))
-    both = with_p.filter(lacks_c & lacks_p).groupBy("batch_no").agg(F.count(F.lit(1)).alias("missing_both"))
+    # Sales of one batch with the same ids miss the same keys, so a pair of ids logged under both reasons misses both.
+    both = wh.stored("unmatched_sales_log").groupBy("batch_id", "customer_id", "product_id").agg(
+        F.count_if(F.col("reason") == MISSING_CUSTOMER).alias("c"), F.count_if(F.col("reason") == MISSING_PRODUCT).alias("p")
+    ).groupBy(F.col("batch_id").alias("batch_no")).agg(F.sum(F.least("c", "p")).alias("missing_both"))
     batches = spark.createDataFrame(
         [(b, b in published) for b in sorted(inputs.calendar()) if b >= 1], "batch_no int, loaded boolean")
     out = batches
