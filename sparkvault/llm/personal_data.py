@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -101,6 +102,7 @@ AT, DOT = "(?:at|arroba|arobase|chez)", "(?:dot|punkt|point|punto)"
 HOST = r"[a-z0-9-]+"
 
 
+@lru_cache(maxsize=None)
 def ascii_form(character: str) -> str:
     """The ASCII character that another one imitates, or itself."""
     if character in LOOK_ALIKES:
@@ -147,14 +149,20 @@ TRANSDUCERS = (
     # name @ host.org
     Transducer(re.compile(rf"(?i)(?<=[a-z0-9]) *@ *(?={HOST}\.[a-z]{{2,}})"), lambda _: "@"),
 )
-#: Texts without any of these cannot change under the transducers in a way that matters.
+#: Wherever a transducer for words and signs changes a text, one of these is in it.
 SUSPICIOUS = re.compile(
-    "[" + "".join(LOOK_ALIKES) + INVISIBLE + "\uff01-\uff5e\U0001d400-\U0001d7ff\u0660-\u0669\u06f0-\u06f9\u0966-\u096f\u2460-\u2473" + "]"
-    rf"|(?i:[\[({{<]\s*(?:{AT}|{DOT}|@|\.)\s*[\])}}>]| {DOT} | @|@ )"
-    rf"|(?i:\b{NAMED}(?:[ ,-]+{NAMED}){{3}})"
+    rf"(?i:[\[({{<]\s*(?:{AT}|{DOT}|@|\.)\s*[\])}}>]| {DOT} | @|@ )"
+    rf"|(?i:\b{NAMED}(?:[ ,-]+(?:{DOT}[ ,-]+)?{NAMED}){{3}})"
 )
 
 
+def may_be_disguised(text: str) -> bool:
+    """False only for texts that no transducer changes."""
+    if not text.isascii() and any(ascii_form(c) != c for c in set(text) if c > "\x7f"):
+        return True
+    return SUSPICIOUS.search(text) is not None
+
+
 class Aligned(NamedTuple):
     """A rewritten text; character i stands for source characters starts[i] to ends[i]."""
 
@@ -175,8 +183,8 @@ class Aligned(NamedTuple):
             for piece in step.pieces.finditer(self.text, *m.span()) if step.pieces else (m,):
                 written = step.write(piece[0])
                 text.append(written)
-                # Blanks around a piece are no part of what it stands for.
-                a = piece.start() + len(piece[0]) - len(piece[0].lstrip())
+                # Blanks around a piece are no part of what it stands for, unless it is one itself.
+                a = piece.start() + (0 if piece[0].isspace() else len(piece[0]) - len(piece[0].lstrip()))
                 b = max(a + 1, piece.end() - len(piece[0]) + len(piece[0].rstrip(" ,-")))
                 starts.extend([self.starts[a]] * len(written))
                 ends.extend([self.ends[b - 1]] * len(written))
@@ -189,7 +197,7 @@ def personal_data(text: str) -> list[Span]:
     """All spans of personal data: those that are plain to see, and disguised ones that touch none
     of them."""
     plain = detect(text)
-    if not SUSPICIOUS.search(text):
+    if not may_be_disguised(text):
         return plain
     copy = Aligned(text, list(range(len(text))), list(range(1, len(text) + 1)))
     for step in TRANSDUCERS:

@@ -174,12 +174,29 @@ def test_plain_personal_data_equals_plain_patterns():
     ("jоhn@exаmple.com", "jоhn@exаmple.com"),
     ("call plus four nine one seven six five five five zero one two", "plus four nine one seven six five five five zero one two"),
     ("card ４１１１ 1111 1111 1111.", "４１１１ 1111 1111 1111"),
+    ("card 4111–1111–1111–1111.", "4111–1111–1111–1111"),
+    ("tél. +33\u00a06\u00a012\u00a034\u00a056\u00a078", "+33\u00a06\u00a012\u00a034\u00a056\u00a078"),
+    ("card ৪১১১ ১১১১ ১১১১ ১১১১", "৪১১১ ১১১১ ১১১১ ১১১১"), ("card ๔๑๑๑๑๑๑๑๑๑๑๑๑๑๑๑", "๔๑๑๑๑๑๑๑๑๑๑๑๑๑๑๑"),
     ("look at example.com for the dot", None), ("one two three steps at noon", None),
 ])
 def test_disguised_personal_data_is_found_at_its_place(text, found):
     assert [text[s.start : s.end] for s in personal_data.personal_data(text)] == ([found] if found else [])
 
 
+def test_skipping_undisguised_texts_changes_no_result(monkeypatch):
+    rng = random.Random(6)
+    parts = ["4111", "1111", "+33", "6", "12", "34", "jo", "@", "a.org", "at", "dot", "[at]", "(.)", "plus", "one", "Two", "drei", "é", "日"]
+    joints = [" ", " ", "", "-", ",", ".", *personal_data.DASHES, *personal_data.SPACES, *personal_data.INVISIBLE, "４", "১", "๔", "о"]
+    texts = []
+    for _ in range(20000):
+        few = rng.sample(joints, 2)
+        texts.append("".join(rng.choice(parts) + rng.choice(few) for _ in range(rng.randrange(1, 9))))
+    texts += ["4111{0}1111{0}1111{0}1111 +33{0}6{0}12{0}34{0}56{0}78".format(j) for j in joints]
+    quick = [personal_data.personal_data(t) for t in texts]
+    monkeypatch.setattr(personal_data, "may_be_disguised", lambda text: True)
+    assert quick == [personal_data.personal_data(t) for t in texts] and any(s.disguised for spans in quick for s in spans)
+
+
 def test_masking_keeps_rows_and_columns(docs):
     masked = personal_data.mask_personal_data(docs.withColumn("text", F.concat("text", F.lit(" a.b@example.org"))))
     assert masked.columns == docs.columns and masked.count() == docs.count()
