@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -194,8 +195,8 @@ class Aligned(NamedTuple):
 
 
 def personal_data(text: str) -> list[Span]:
-    """All spans of personal data: those that are plain to see, and disguised ones that touch none
-    of them."""
+    """All spans of personal data: those that are plain to see, and disguised ones, unless a plain
+    span of the same kind covers them. A disguised address may thus overlap its own plain part."""
     plain = detect(text)
     if not may_be_disguised(text):
         return plain
@@ -203,12 +204,11 @@ def personal_data(text: str) -> list[Span]:
     for step in TRANSDUCERS:
         copy = copy.rewrite(step)
     hidden = []
-    taken = bytearray(len(text))
-    for s in plain:
-        taken[s.start : s.end] = b"\1" * (s.end - s.start)
+    of_kind = {kind: [s for s in plain if s.kind == kind] for kind in KINDS}
     for s in detect(copy.text):
         start, end = copy.starts[s.start], copy.ends[s.end - 1]
-        if not any(taken[start:end]):
+        before = bisect_right(of_kind[s.kind], start, key=lambda p: p.start)
+        if not before or end > of_kind[s.kind][before - 1].end:
             hidden.append(Span(s.kind, start, end, True))
     return sorted(plain + hidden, key=lambda s: (s.start, KINDS.index(s.kind)))
 

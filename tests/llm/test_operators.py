@@ -183,6 +183,16 @@ def test_disguised_personal_data_is_found_at_its_place(text, found):
     assert [text[s.start : s.end] for s in personal_data.personal_data(text)] == ([found] if found else [])
 
 
+@pytest.mark.parametrize("text, plain, whole", [
+    ("to anna.schmіdt@example.org now", "dt@example.org", "anna.schmіdt@example.org"),
+    ("to jane@sub.example [dot] org now", "jane@sub.example", "jane@sub.example [dot] org"),
+])
+def test_partly_plain_addresses_are_found_and_masked_whole(text, plain, whole):
+    spans = personal_data.personal_data(text)
+    assert {(text[s.start : s.end], s.disguised) for s in spans} == {(plain, False), (whole, True)}
+    assert personal_data.masked(text) == "to <EMAIL> now"
+
+
 def test_skipping_undisguised_texts_changes_no_result(monkeypatch):
     rng = random.Random(6)
     parts = ["4111", "1111", "+33", "6", "12", "34", "jo", "@", "a.org", "at", "dot", "[at]", "(.)", "plus", "one", "Two", "drei", "é", "日"]
