@@ -1,4 +1,8 @@
-"""Known licence texts and notices, by SPDX identifier. Copyright lines are left out."""
+"""Known licence texts and notices, by SPDX identifier. Short texts stand here, without copyright
+lines; long ones are the files of `full_licences`, each starting with a paragraph that is its title."""
+
+import re
+from importlib.resources import files
 
 PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -24,14 +28,58 @@ BSD_ENDORSEMENT = """
 BSD_DISCLAIMER = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+
+For more information, please refer to <http://unlicense.org/>"""
+
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+
+3. This notice may not be removed or altered from any source distribution."""
+
+#: (identifier, text, titles that usually stand above it)
+SHORT_TEXTS = [
+    ("MIT", PERMISSION, ["MIT License", "The MIT License", "The MIT License (MIT)"]),
+    ("ISC", ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies.\n" + ISC_DISCLAIMER,
+     ["ISC License", "The ISC License", "ISC License (ISC)"]),
+    ("0BSD", ISC_GRANT + ".\n" + ISC_DISCLAIMER, ["BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License"]),
+    ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER,
+     ["BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License", "BSD License"]),
+    ("BSD-3-Clause", BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER,
+     ["BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License", "Modified BSD License", "BSD License"]),
+    ("Unlicense", UNLICENSE, ["The Unlicense", "Unlicense"]),
+    ("Zlib", ZLIB, ["zlib License", "The zlib License"]),
+]
+#: What follows the terms and is often left out: how to apply them.
+APPENDIX = re.compile(r"(?im)^\s*(?:appendix: )?how to apply (?:these terms|the apache license)|^addendum: how to use this license")
+
+
+def settings(text: str) -> list[str]:
+    """A long licence with and without its title and its appendix, in lines as they are and with one
+    line per paragraph: which words start a line decides what counts as a copyright line."""
+    appendix = APPENDIX.search(text)
+    whole = [text, text[: appendix.start()]] if appendix else [text]
+    whole += [t.lstrip().partition("\n\n")[2] for t in whole]
+    return whole + [re.sub(r"(?m)^(?!\s*copyright \(c\))(.*\S)\n(?=[ \t]*\S)", r"\1 ", t, flags=re.IGNORECASE) for t in whole]
+
+
 KNOWN_TEXTS = [
-    ("MIT", PERMISSION),
-    ("MIT", "MIT License\n" + PERMISSION),
-    ("MIT", "The MIT License (MIT)\n" + PERMISSION),
-    ("ISC", ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies.\n" + ISC_DISCLAIMER),
-    ("0BSD", ISC_GRANT + ".\n" + ISC_DISCLAIMER),
-    ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
-    ("BSD-3-Clause", BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER),
+    *((name, text) for name, text, _ in SHORT_TEXTS),
+    *((name, f"{title}\n{text}") for name, text, titles in SHORT_TEXTS for title in titles),
+    *((file.name.removesuffix(".txt"), text)
+      for file in sorted(files(__package__).joinpath("full_licences").iterdir(), key=lambda f: f.name)
+      for text in settings(file.read_text(encoding="utf-8"))),
     # Notices that name a licence
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),

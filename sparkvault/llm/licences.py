@@ -18,6 +18,7 @@ from sparkvault.llm.licence_texts import KNOWN_TEXTS
 EQUIVALENT = {
     "licence": "license", "sub license": "sublicense", "organisation": "organization",
     "acknowledgement": "acknowledgment", "noncommercial": "non commercial", "merchantibility": "merchantability",
+    "https": "http",
 }
 #: Lines that differ from copy to copy.
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(copyright|\(c\)|©|all rights reserved)(?![^\n]*\bnotice\b)[^\n]*$"

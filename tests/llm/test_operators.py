@@ -5,13 +5,14 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sparkvault.llm import (
-    grade_model, licences, neighbours, packing, personal_data, quality_rules, sentencepiece_bpe, sharding, simhash,
+    grade_model, licence_texts, licences, neighbours, packing, personal_data, quality_rules, sentencepiece_bpe, sharding, simhash,
     url_templates,
 )
 
@@ -222,6 +223,23 @@ def test_licences_match_whatever_their_setting(spark):
         (1, "MIT", "document", None), (2, "MIT", "line", 2), (6, "BSD-2-Clause", "document", None), (None, "MIT", "document", None)}
 
 
+def test_full_licences_match_with_and_without_title(spark):
+    folder = Path(licences.__file__).parent / "full_licences"
+    full = {f.stem: f.read_text() for f in folder.iterdir()}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(full)
+    rows = [(name, text) for name, text in full.items()]
+    rows += [(name, text.lstrip().split("\n\n", 1)[1]) for name, text in full.items()]
+    rows += [("Apache-2.0", full["Apache-2.0"].split("APPENDIX:")[0])]
+    # One line per paragraph, as extracted from a web page
+    rows += [("Apache-2.0", "\n\n".join(" ".join(p.split()) for p in full["Apache-2.0"].split("\n\n")))]
+    short = {name: text for name, text, _ in licence_texts.SHORT_TEXTS}
+    rows += [("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, A. Nobody\n\n" + short["BSD-3-Clause"]),
+             ("ISC", "ISC License\n\n" + short["ISC"])]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = licences.find_licences(df).filter("part = 'document'").collect()
+    assert {(r["key"], r["licence"]) for r in found} == {(i, name) for i, (name, _) in enumerate(rows)}
+
+
 def test_urls_of_bad_branches_are_blocked(spark):
     pages = [(i, f"https://Shop.example/{'spam' if i % 3 == 0 else 'news'}/{i}") for i in range(300)]
     pages += [(1000, None), (1001, "no scheme/x"), (1002, "http://a.net?q"), (1003, "http://a.NET/x"), (1003, "http://a.NET/x"), (None, "ftp://shop.example/spam/7#a")]
