@@ -19,10 +19,12 @@ from sparkvault.llm.frames import column
 
 #: Path levels that templates tell apart; what lies deeper becomes one `**`.
 DEPTH = 3
-#: A segment stays literal if it holds at least this share of the pages at its place in the tree.
+#: A segment stays literal, whatever its ratings, from this share of the pages at its place in the tree.
 LITERAL_SHARE = 0.02
-#: Standard errors by which a branch must differ from its siblings to be judged on its own.
+#: Standard errors by which a branch must differ from its siblings to be told apart and judged on its own.
 DIFFERENT = 2.0
+#: Rated pages that a segment needs to be compared with its siblings.
+LEAST_PAGES = 5
 #: Rated pages that the overall rate counts for in each template.
 PRIOR_PAGES = 10
 #: A template is rejected if its smoothed share of bad pages is higher.
@@ -55,6 +57,16 @@ def segments(path: Column) -> Column:
     return F.when(F.size(parts) > DEPTH, F.concat(head, F.array(F.lit("**")))).otherwise(head)
 
 
+def stands_out() -> Column:
+    """Whether the share of bad pages among the `rated` of a segment differs significantly from that
+    of the rest of its parent's pages, of which `all_rated` and `all_bad` count the whole."""
+    rated, rest = F.col("rated"), F.col("all_rated") - F.col("rated")
+    gap = F.try_divide("bad", "rated") - F.try_divide(F.col("all_bad") - F.col("bad"), rest)
+    rate = F.try_divide("all_bad", "all_rated")
+    error = F.sqrt(rate * (1 - rate) * (F.try_divide(F.lit(1), rated) + F.try_divide(F.lit(1), rest)))
+    return F.coalesce((rated >= LEAST_PAGES) & (F.abs(gap) > DIFFERENT * error), F.lit(False))
+
+
 def learn_templates(pages: DataFrame, overall: float) -> DataFrame:
     """Templates of `pages` (host, path, bad), where `bad` is 1, 0 or null for unrated pages and
     `overall` is the share of bad pages that smoothing leans to.
@@ -68,12 +80,14 @@ def learn_templates(pages: DataFrame, overall: float) -> DataFrame:
     for level in range(1, DEPTH + 1):
         own, parent = F.slice("tree", 1, level), F.slice("tree", 1, level - 1)
         deep = tree.filter(F.size("tree") >= level)
-        # Few segments can each hold a good share of their parent's pages: these stay literal.
-        of_parent = deep.groupBy("host", parent.alias("parent")).agg(F.sum("n").alias("all"))
+        # Segments stay literal that hold a good share of their parent's pages, or whose ratings stand out.
+        of_parent = deep.groupBy("host", parent.alias("parent")).agg(
+            F.sum("n").alias("all"), F.sum("rated").alias("all_rated"), F.sum("bad").alias("all_bad"))
         literal = (
-            deep.groupBy("host", own.alias("own")).agg(F.sum("n").alias("n"))
+            deep.groupBy("host", own.alias("own"))
+            .agg(F.sum("n").alias("n"), F.sum("rated").alias("rated"), F.sum("bad").alias("bad"))
             .withColumn("parent", F.slice("own", 1, level - 1)).join(of_parent, ["host", "parent"])
-            .filter(F.col("n") >= LITERAL_SHARE * F.col("all")).select("host", "own", F.lit(True).alias("literal"))
+            .filter((F.col("n") >= LITERAL_SHARE * F.col("all")) | stands_out()).select("host", "own", F.lit(True).alias("literal"))
         )
         wild = F.transform("tree", lambda s, i: F.when(i == level - 1, "*").otherwise(s))
         tree = tree.withColumn("own", own).join(literal, ["host", "own"], "left").withColumn(

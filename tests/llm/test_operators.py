@@ -256,6 +256,20 @@ def test_urls_of_bad_branches_are_blocked(spark):
     assert rows.loc[1002, "verdict"] == "allow" and rows.loc[1003, ["host", "rule", "verdict"]].tolist() == ["a.net", "net/", "block"]
 
 
+def blocked_paths(spark, paths, bad):
+    """Of different paths on one host, all rated, those that are blocked."""
+    df = spark.createDataFrame(list(enumerate(f"http://a.example{p}" for p in paths)), "page_id long, url string")
+    ratings = spark.createDataFrame([(i, int(bad(p))) for i, p in enumerate(paths)], "page_id long, bad int")
+    return {r["path"] for r in url_templates.judge_urls(df, ratings, {}).filter("verdict = 'block'").collect()}
+
+
+def test_small_sections_are_judged_by_their_own_ratings(spark):
+    names = [a + b for a in "abcdefghij" for b in "abcdefghij"]
+    paths = [f"/{name}/page{i}" for name in names for i in range(20)]
+    assert blocked_paths(spark, paths, lambda p: p.startswith("/cd/")) == {p for p in paths if p.startswith("/cd/")}
+    assert blocked_paths(spark, paths, lambda p: not p.startswith("/cd/")) == {p for p in paths if not p.startswith("/cd/")}
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((8, 24))
