@@ -1,13 +1,15 @@
 """URL filtering by path templates learned per host.
 
-The path segments of a host form a tree. Segments that vary from page to page, such as numbers or
-rare names, become wildcards, so that `/en/157370.html` and `/en/204596` share the template `/en/*`.
+The path segments of a host form a tree, which grows level by level where branches hold enough rated
+pages, good and bad. Segments that vary from page to page, such as numbers or rare names, become
+wildcards, so that `/en/157370.html` and `/en/204596` share the template `/en/*`. What counts is how
+many pages a segment has and how they are rated, not how it is spelled.
 Branches whose rate of bad pages does not differ significantly from that of their siblings are
 merged and judged together. A template is rejected when most of its rated pages are bad, after
 smoothing towards the rate of all pages. Hand-written rules overrule the templates.
 
-Everything is built-in Spark functions over pre-aggregated counts, so a host with a third of all
-pages costs a row per template.
+Everything is built-in Spark functions. Pages are counted by segment before anything is joined, and
+they meet only the few segments and branches that matter, so a host may hold a third of all pages.
 """
 
 from __future__ import annotations
@@ -17,13 +19,12 @@ from pyspark.sql import functions as F
 
 from sparkvault.llm.frames import column
 
-#: Path levels that templates tell apart; what lies deeper becomes one `**`.
-DEPTH = 3
 #: A segment stays literal, whatever its ratings, from this share of the pages at its place in the tree.
 LITERAL_SHARE = 0.02
 #: Standard errors by which a branch must differ from its siblings to be told apart and judged on its own.
 DIFFERENT = 2.0
-#: Rated pages that a segment needs to be compared with its siblings.
+#: Pages that a segment needs to stay literal, and rated pages to be compared with its siblings. A branch
+#: with no more rated pages, or with only good or only bad ones, is not divided: the rest becomes `**`.
 LEAST_PAGES = 5
 #: Rated pages that the overall rate counts for in each template.
 PRIOR_PAGES = 10
@@ -51,10 +52,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
 
 
 def segments(path: Column) -> Column:
-    """The first levels of a path, with numbered and very long segments as wildcards."""
-    parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    head = F.transform(F.slice(parts, 1, DEPTH), lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > 40), "*").otherwise(s))
-    return F.when(F.size(parts) > DEPTH, F.concat(head, F.array(F.lit("**")))).otherwise(head)
+    return F.filter(F.split(path, "/"), lambda s: s != "")
 
 
 def stands_out() -> Column:
@@ -68,32 +66,31 @@ def stands_out() -> Column:
 
 
 def learn_templates(pages: DataFrame, overall: float) -> DataFrame:
-    """Templates of `pages` (host, path, bad), where `bad` is 1, 0 or null for unrated pages and
-    `overall` is the share of bad pages that smoothing leans to.
-
-    One row per (host, segments): its `template`, the rated and bad pages of the branch it was
-    merged into, and `bad_share`, smoothed. The session needs a checkpoint folder."""
-    counts = pages.select("host", segments(F.col("path")).alias("segments"), "bad").groupBy("host", "segments").agg(
-        F.count("*").alias("n"), F.count("bad").alias("rated"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    # Every level reads its tree several times; the small tables are stored so that plans stay short.
-    tree = counts.withColumn("tree", F.col("segments")).checkpoint()
-    for level in range(1, DEPTH + 1):
-        own, parent = F.slice("tree", 1, level), F.slice("tree", 1, level - 1)
-        deep = tree.filter(F.size("tree") >= level)
-        # Segments stay literal that hold a good share of their parent's pages, or whose ratings stand out.
-        of_parent = deep.groupBy("host", parent.alias("parent")).agg(
+    """`pages` (host, path, bad, ...) with the `template` of each and its `bad_share`: the smoothed share
+    of bad pages in the branch that the template was merged into. `bad` is 1, 0 or null for unrated
+    pages, and `overall` is the share of bad pages that smoothing leans to. The session needs a
+    checkpoint folder."""
+    counts = [F.count("*").alias("n"), F.count("bad").alias("rated"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")]
+    depth = F.size(segments(F.col("path")))
+    tree = pages.withColumn("tree", F.array().cast("array<string>")).withColumn("open", depth > 0)
+    level = 0
+    while not tree.filter("open").isEmpty():
+        own = F.get(segments(F.col("path")), F.lit(level))
+        level += 1
+        found = tree.filter("open").groupBy("host", "tree", own.alias("own")).agg(*counts)
+        parents = found.groupBy("host", "tree").agg(
             F.sum("n").alias("all"), F.sum("rated").alias("all_rated"), F.sum("bad").alias("all_bad"))
-        literal = (
-            deep.groupBy("host", own.alias("own"))
-            .agg(F.sum("n").alias("n"), F.sum("rated").alias("rated"), F.sum("bad").alias("bad"))
-            .withColumn("parent", F.slice("own", 1, level - 1)).join(of_parent, ["host", "parent"])
-            .filter((F.col("n") >= LITERAL_SHARE * F.col("all")) | stands_out()).select("host", "own", F.lit(True).alias("literal"))
-        )
-        wild = F.transform("tree", lambda s, i: F.when(i == level - 1, "*").otherwise(s))
-        tree = tree.withColumn("own", own).join(literal, ["host", "own"], "left").withColumn(
-            "tree", F.when(F.col("literal") | (F.size("tree") < level), F.col("tree")).otherwise(wild)
-        ).drop("own", "literal").checkpoint()
-    branches = tree.groupBy("host", "tree").agg(F.sum("rated").alias("rated"), F.sum("bad").alias("bad"))
+        parents = parents.filter((F.col("all_rated") > LEAST_PAGES) & (F.col("all_bad") > 0) & (F.col("all_bad") < F.col("all_rated")))
+        # Segments stay literal that hold a good share of their parent's pages, or whose ratings stand out.
+        literal = found.filter(F.col("n") >= LEAST_PAGES).join(parents, ["host", "tree"]).filter(
+            (F.col("n") >= LITERAL_SHARE * F.col("all")) | stands_out()).select("host", "tree", "own", F.lit(True).alias("literal"))
+        grows = parents.select("host", "tree", F.lit(True).alias("grows"))
+        step = F.when(F.col("grows").isNull(), "**").when(F.col("literal"), F.col("own")).otherwise("*")
+        # The pages are stored at every level so that plans stay short.
+        tree = tree.withColumn("own", own).join(grows, ["host", "tree"], "left").join(literal, ["host", "tree", "own"], "left").select(
+            *pages.columns, F.when(F.col("open"), F.concat("tree", F.array(step))).otherwise(F.col("tree")).alias("tree"),
+            (F.col("open") & F.col("grows").isNotNull() & (depth > level)).alias("open")).checkpoint()
+    branches = tree.groupBy("host", "tree").agg(*counts)
     above = F.slice("tree", 1, F.greatest(F.size("tree") - 2, F.lit(0))).alias("above")
     branches = branches.select("*", above)
     siblings = branches.groupBy("host", "above").agg(F.sum("rated").alias("all_rated"), F.sum("bad").alias("all_bad"))
@@ -106,9 +103,9 @@ def learn_templates(pages: DataFrame, overall: float) -> DataFrame:
     judged = judged.join(merged, ["host", "above"], "left").select(
         "host", "tree", F.when(F.col("own_branch"), F.col("rated")).otherwise(F.col("merged_rated")).alias("rated"),
         F.when(F.col("own_branch"), F.col("bad")).otherwise(F.col("merged_bad")).alias("bad"))
-    return tree.select("host", "segments", "tree").join(judged, ["host", "tree"]).select(
-        "host", "segments", F.concat(F.lit("/"), F.array_join("tree", "/")).alias("template"), "rated", "bad",
-        ((F.col("bad") + PRIOR_PAGES * overall) / (F.col("rated") + PRIOR_PAGES)).alias("bad_share"))
+    return tree.join(judged.withColumnRenamed("bad", "all_bad"), ["host", "tree"]).select(
+        *pages.columns, F.concat(F.lit("/"), F.array_join("tree", "/")).alias("template"),
+        ((F.col("all_bad") + PRIOR_PAGES * overall) / (F.col("rated") + PRIOR_PAGES)).alias("bad_share"))
 
 
 def judge_urls(pages: DataFrame, ratings: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url") -> DataFrame:
@@ -124,9 +121,7 @@ def judge_urls(pages: DataFrame, ratings: DataFrame, rules: dict[str, str], key:
     rated = ratings.select(column(ratings, key).alias("key"), column(ratings, "bad").cast("int").alias("bad"))
     rated = rated.dropna().groupBy("key").agg(F.max("bad").alias("bad"))
     overall = rated.agg(F.avg("bad")).first()[0] or 0.0
-    templates = learn_templates(slim.join(rated, "key", "left").select("host", "path", "bad"), overall)
-    known = templates.select("host", "segments", "template", "bad_share")
-    return slim.withColumn("segments", segments(F.col("path"))).join(known, ["host", "segments"], "left").select(
+    return learn_templates(slim.join(rated, "key", "left"), overall).select(
         "key", "host", "path", rule.alias("rule"),
         F.coalesce(by_rule, F.when(F.col("bad_share") > MOST_BAD, "block").otherwise("allow")).alias("verdict"),
         "template", "bad_share")

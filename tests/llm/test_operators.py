@@ -270,6 +270,13 @@ def test_small_sections_are_judged_by_their_own_ratings(spark):
     assert blocked_paths(spark, paths, lambda p: not p.startswith("/cd/")) == {p for p in paths if not p.startswith("/cd/")}
 
 
+def test_bad_branches_are_found_at_any_depth_and_spelling(spark):
+    paths = [f"/forum/en/boards/{board}/{i}/view" for board in ("casino", "garden", "music", "travel") for i in range(30)]
+    paths += [f"/{section}/{i}" for section in ("casino365", "top10", "web2", "mp3") for i in range(30)]
+    bad = {p for p in paths if "casino" in p}
+    assert blocked_paths(spark, paths, bad.__contains__) == bad
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((8, 24))
