@@ -94,20 +94,21 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: s
                most: int = MOST_RATED) -> GradeModel:
     """Fit a model on rated documents. `ratings` holds (key, grade); the lowest grade counts where a
     key is rated twice, and null keys or grades are left out. At most `most` ratings are used, those
-    whose keys have the smallest hashes, so the sample is the same on every run. Without ratings the
-    model gives every text the same grade."""
+    whose keys have the smallest hashes, so the sample is the same on every run. Each counts once: where
+    documents share a key, the smallest text stands for it. Without ratings the model gives every text
+    the same grade."""
     rated = ratings.select(column(ratings, key).alias("key"), column(ratings, grade).cast("int").alias("grade"))
     rated = rated.dropna().groupBy("key").agg(F.min("grade").alias("grade"))
     sample = rated.orderBy(F.xxhash64("key"), "key").limit(most)
     texts = docs.select(column(docs, key).alias("key"), column(docs, text).cast("string").alias("text"))
     # The sample is bounded by `most` rows of two numbers.
-    joined = texts.join(F.broadcast(sample), "key").select("text", "grade")
+    joined = texts.join(F.broadcast(sample), "key").groupBy("key").agg(F.min("text").alias("text"), F.first("grade").alias("grade"))
 
     def each(batches):
         for batch in batches:
             yield pd.DataFrame({"grade": batch["grade"], "marks": [features(t).tobytes() for t in batch["text"]]})
 
-    got = joined.mapInPandas(each, "grade int, marks binary").toPandas().sort_values(["grade", "marks"])
+    got = joined.select("text", "grade").mapInPandas(each, "grade int, marks binary").toPandas().sort_values(["grade", "marks"])
     return fit([np.frombuffer(m, dtype=np.int32) for m in got["marks"]], got["grade"].to_numpy(dtype=np.int64))
 
 

@@ -315,6 +315,14 @@ def test_grades_tell_held_out_texts_apart(spark):
     assert grade_model.fit_grades(df, rated.limit(0)).tails(["any", None]).shape == (2, 1)
 
 
+def test_repeated_documents_count_once_in_the_fit(spark):
+    df = spark.createDataFrame([(i, prose(i, 20) + " junk" * (i % 2)) for i in range(60)], "doc_id long, text string")
+    rated = spark.createDataFrame([(i, 1 - i % 2) for i in range(60)], "doc_id long, grade int")
+    copies = df.filter("doc_id = 7").crossJoin(spark.range(500).select()).union(df)
+    once, often = grade_model.fit_grades(df, rated), grade_model.fit_grades(copies, rated)
+    assert np.array_equal(once.weights, often.weights) and np.array_equal(once.thresholds, often.thresholds)
+
+
 @pytest.mark.parametrize("apply", [
     lambda d: quality_rules.apply_rules(d), lambda d: simhash.near_duplicates(d), lambda d: simhash.one_per_group(d),
     lambda d: packing.pack(d, tokenizer("byte_bpe_50k.json")), lambda d: sharding.shuffle_into_shards(d, 3),
