@@ -20,6 +20,34 @@ from sparkvault.llm.frames import free_name
 
 #: `monotonically_increasing_id` keeps the partition above this bit and the row's position below.
 POSITION_BITS = 33
+#: numpy draws hypergeometric counts only from fewer rows than this.
+NUMPY_ROWS = 10**9
+
+
+def drawn(rng: np.random.Generator, inside: int, outside: int, n: int) -> int:
+    """How many of `n` rows drawn without replacement are among the `inside` ones, for tables of any
+    size: the hypergeometric distribution is inverted around its mean. What is left out, beyond 12
+    standard deviations, is less than a double can resolve."""
+    share = inside / max(1, inside + outside)
+    reach = 60 + int(12 * np.sqrt(n * share * (1 - share)))
+    low, high = max(0, n - outside, int(n * share) - reach), min(n, inside, int(n * share) + reach)
+    k = np.arange(low, high, dtype=np.float64)
+    growth = np.log((inside - k) * (n - k) / ((k + 1) * (outside - n + k + 1)))
+    likely = np.concatenate([[0.0], np.cumsum(growth)])
+    below = np.cumsum(np.exp(likely - likely.max()))
+    return min(high, low + int(np.searchsorted(below, rng.random() * below[-1], side="right")))
+
+
+def dealt_counts(rng: np.random.Generator, room: np.ndarray, n: int) -> np.ndarray:
+    """How many of `n` rows go to each shard, if all free places in `room` are equally likely."""
+    if room.sum() < NUMPY_ROWS:
+        return rng.multivariate_hypergeometric(room, n, method="marginals")
+    counts, left, outside = np.zeros_like(room), int(n), int(room.sum())
+    for shard, free in enumerate(room.tolist()):
+        outside -= free
+        counts[shard] = drawn(rng, free, outside, left)
+        left -= int(counts[shard])
+    return counts
 
 
 def communication_matrix(rows: np.ndarray, shards: int, seed: int) -> np.ndarray:
@@ -31,7 +59,7 @@ def communication_matrix(rows: np.ndarray, shards: int, seed: int) -> np.ndarray
     rng = np.random.default_rng(seed)
     sent = np.zeros((len(rows), shards), dtype=np.int64)
     for i, n in enumerate(rows):
-        sent[i] = rng.multivariate_hypergeometric(room, n, method="marginals")
+        sent[i] = dealt_counts(rng, room, n)
         room -= sent[i]
     return sent
 

@@ -136,6 +136,18 @@ def test_shards_have_exact_sizes(spark, docs):
         assert sorted(sharding.permuted(np.arange(size), size, 9)) == list(range(size))
 
 
+def test_tables_of_billions_of_rows_are_dealt_evenly(monkeypatch):
+    rows = np.array([7 * 10**8, 0, 9 * 10**8, 5, 8 * 10**8 + 1])
+    sent = sharding.communication_matrix(rows, 7, seed=1)
+    assert (sent >= 0).all() and (sent.sum(axis=1) == rows).all() and np.ptp(sent.sum(axis=0)) <= 1
+    assert np.abs(sent[0] - rows[0] / 7).max() < 10 * np.sqrt(rows[0] / 7)
+    room, rng = np.array([30, 50, 0, 20]), np.random.default_rng(2)
+    usual = np.array([sharding.dealt_counts(rng, room, 25) for _ in range(20000)])
+    monkeypatch.setattr(sharding, "NUMPY_ROWS", 0)
+    large = np.array([sharding.dealt_counts(rng, room, 25) for _ in range(20000)])
+    assert np.allclose(usual.mean(axis=0), large.mean(axis=0), atol=0.1) and np.allclose(np.cov(usual.T), np.cov(large.T), atol=0.2)
+
+
 def test_pieces_equal_the_library(docs):
     rows = sentencepiece_bpe.encode_and_decode(docs, tokenizer("piece_bpe_32k.model")).collect()
     assert len(rows) == docs.count() and all(r["agrees"] for r in rows)
