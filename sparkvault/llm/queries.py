@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.llm import (
-    grade_model, licences, neighbours, packing, personal_data, quality_rules, sentencepiece_bpe, sharding, simhash,
-    url_templates,
+    exact_copies, fill_in_middle, grade_model, licences, neighbours, packing, personal_data, quality_rules,
+    sentencepiece_bpe, sharding, simhash, term_divergence, url_templates,
 )
 
 #: Rules by host and path that overrule what is learned about urls.
@@ -121,3 +121,24 @@ def licences_found(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the original rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    original = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select(F.col("key").alias("doc_id"), "n", "form", F.col("prefix_units").alias("prefix_chars"),
+                       F.col("middle_units").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original, 256).alias("restored_sha256"))
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the documents with the same text stays, for every document."""
+    grouped = exact_copies.group_copies(table(spark, folder, "documents"))
+    return grouped.select(F.col("key").alias("doc_id"), F.col("winner").alias("keep_id"), F.col("copies").alias("group_size"),
+                          "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of each source departs from the other sources of its language."""
+    return term_divergence.audit_sources(table(spark, folder, "documents"))
