@@ -4,7 +4,7 @@ Only terms that enough documents of a language use are compared. They are found
 counting the long tail of rare strings: the first pass counts the documents of short byte prefixes, and
 each further pass looks only at longer prefixes of those that enough documents share, until
 nothing but complete terms remains. A prefix occurs in at least as many documents as any term that
-starts with it, so no kept term is lost.
+starts with it, so no kept term is lost. A last pass counts the uses of the kept terms by source.
 
 Every pass counts inside its tasks and shuffles counts, never texts. What a pass has to know of the one
 before travels as a bit table of fixed size; a wrong "yes" in it only costs a counter, since all
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from sparkvault.llm.frames import column
 
 #: Bytes of the first pass's prefixes; each pass doubles them.
-FIRST_WIDTH = 4
-#: Bits of the table of prefixes that go on: 16 MB.
+FIRST_WIDTH = 8
+#: Bits of the table of strings that the next pass looks at: 16 MB.
 TABLE_BITS = 2**27
 #: Counters a task holds before it passes them on.
 HELD = 1_000_000
@@ -32,13 +32,11 @@ HELD = 1_000_000
 PIECE = 2**20
 #: Probabilities are whole billionths.
 UNIT = 1_000_000_000
-#: Cells of the largest matrix that compares sources.
-CELLS = 2**20
+#: Terms in one block of the comparison, or as many as there are sources if those are more.
+BLOCK = 1024
 #: Terms are runs of letters: ASCII letters, lower-cased, and everything outside ASCII.
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
 
-COUNTS = "lang string, source string, term binary, complete boolean, docs long, uses long"
-
 
 def terms(text: bytes):
     """The terms of a UTF-8 text, as lists that each cover a part of it."""
@@ -50,69 +48,48 @@ def terms(text: bytes):
         start = end
 
 
-def _table_index(lang: bytes, prefix: bytes) -> int:
-    return zlib.crc32(lang + b"\0" + prefix) % TABLE_BITS
-
-
-def _count_pass(docs: DataFrame, shorter: int, table) -> DataFrame:
-    """Exact counts over `docs` (lang, source, text) of the terms longer than `shorter` bytes whose prefix of
-    `shorter` bytes is in the broadcast bit `table`: complete terms of up to twice that length by language and
-    source, with documents and uses, and prefixes of the longer ones by language, with documents."""
+def _count(docs: DataFrame, add, start: int, table) -> DataFrame:
+    """(lang, source, term, n): counters that `add(counter, text)` fills from the documents of each group, summed
+    exactly. Of the strings only those count whose first `start` bytes are in the broadcast bit `table`."""
     import pyarrow as pa
 
-    width = 2 * shorter or FIRST_WIDTH
-
-    def rows(groups, prefixes):
-        bits = table.value if table else None
-        for complete, counted in ((True, groups), (False, prefixes)):
-            for (lang, source), (docs_with, uses) in counted.items():
-                found = [t for t in docs_with if not complete or len(t) <= width]
-                if shorter:
-                    at = np.fromiter((_table_index(lang.encode(), t[:shorter]) for t in found), np.int64, len(found))
-                    found = [t for t, on in zip(found, bits[at >> 6] >> (at & 63) & 1) if on]
-                for i in range(0, len(found), 65536):
-                    part = found[i : i + 65536]
-                    same = len(part)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * same), pa.array([source] * same, pa.string()), pa.array(part, pa.binary()),
-                         pa.array([complete] * same), pa.array([docs_with[t] for t in part], pa.int64()),
-                         pa.array([uses[t] for t in part], pa.int64())],
-                        ["lang", "source", "term", "complete", "docs", "uses"])
+    def rows(groups):
+        for (lang, source), counter in groups.items():
+            found = list(counter)
+            if table:
+                name, bits = (lang or "").encode() + b"\0", table.value
+                at = np.fromiter((zlib.crc32(name + t[:start]) for t in found), np.int64, len(found)) % TABLE_BITS
+                found = [found[i] for i in np.flatnonzero(bits[at >> 6] >> (at & 63) & 1)]
+            for i in range(0, len(found), 65536):
+                part = found[i : i + 65536]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(part), pa.string()), pa.array([source] * len(part), pa.string()),
+                     pa.array(part, pa.binary()), pa.array([counter[t] for t in part], pa.int64())],
+                    ["lang", "source", "term", "n"])
 
     def count(batches):
-        groups, prefixes, held = defaultdict(lambda: (Counter(), Counter())), defaultdict(lambda: (Counter(), Counter())), 0
+        groups, held = defaultdict(Counter), 0
         for batch in batches:
             for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
-                docs_with, uses = groups[lang, source]
-                longer = prefixes[lang, None][0]
-                held -= len(docs_with) + len(longer)
-                seen = set()
-                for some in terms(text):
-                    if shorter:
-                        some = [t for t in some if len(t) > shorter]
-                    uses.update(some)
-                    seen.update(some)
-                docs_with.update(seen)
-                if not shorter:
-                    docs_with[b""] += 1  # so that sources without any term are known too
-                longer.update({t[:width] for t in seen if len(t) > width})
-                held += len(docs_with) + len(longer)
+                counter = groups[lang, source]
+                held -= len(counter)
+                add(counter, text)
+                held += len(counter)
                 if held > HELD:
-                    yield from rows(groups, prefixes)
+                    yield from rows(groups)
                     groups.clear()
-                    prefixes.clear()
                     held = 0
-        yield from rows(groups, prefixes)
+        yield from rows(groups)
 
-    return docs.mapInArrow(count, COUNTS).groupBy("lang", "source", "term", "complete").agg(
-        F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
+    counted = docs.mapInArrow(count, "lang string, source string, term binary, n long")
+    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
 
 
-def _bit_table(prefixes: DataFrame) -> np.ndarray | None:
-    """The prefixes (lang, term) as a bit table; None if there are none."""
+def _bit_table(strings: DataFrame) -> np.ndarray | None:
+    """The strings (lang, term) as a bit table; None if there are none."""
     at = F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), F.col("term"))) % TABLE_BITS
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("at") % 64).cast("int"))
-    words = prefixes.select(at.alias("at")).groupBy(F.shiftright("at", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    words = strings.select(at.alias("at")).groupBy(F.shiftright("at", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
     if not len(words):
         return None
     table = np.zeros(TABLE_BITS // 64, dtype=np.int64)
@@ -120,28 +97,41 @@ def _bit_table(prefixes: DataFrame) -> np.ndarray | None:
     return table
 
 
-def frequent_terms(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
-    """(groups, kept) of `docs` (lang, source, text), whose columns hold no nulls: `groups` lists every
-    (lang, source), and `kept` (lang, source, term, uses, lang_uses) has the uses of each term that at least
-    `min_docs` documents of its language hold, by source and in the language as a whole."""
-    session = docs.sparkSession
-    slim = docs.select("lang", "source", F.col("text").cast("binary").alias("text"))
-    groups = kept = table = None
-    width = 0
-    while groups is None or table is not None:
-        shared = session.sparkContext.broadcast(table) if width else None
-        counted = _count_pass(slim, width, shared).checkpoint()
-        if groups is None:
-            groups = counted.filter(F.col("complete") & (F.octet_length("term") == 0)).select("lang", "source")
-            counted = counted.filter(F.octet_length("term") > 0)
-        often = counted.groupBy("lang", "term", "complete").agg(
-            F.sum("docs").alias("docs"), F.sum("uses").alias("lang_uses")).filter(F.col("docs") >= min_docs)
-        whole = counted.filter("complete").select("lang", "source", "term", "uses").join(
-            often.filter("complete").select("lang", "term", "lang_uses"), ["lang", "term"])
+def frequent_terms(docs: DataFrame, min_docs: int) -> DataFrame:
+    """(lang, term) for every term that at least `min_docs` rows of `docs` (lang, source, text) with that lang hold."""
+    by_lang = docs.select("lang", F.lit(None).cast("string").alias("source"), "text")
+    kept, shared, shorter, width = None, None, 0, FIRST_WIDTH
+    while kept is None or shared:
+        # Strings of full width are prefixes and go on; shorter ones are complete terms.
+        def add(counter, text, shorter=shorter, width=width):
+            seen = set()
+            for some in terms(text):
+                seen.update(some)
+            counter.update({t[:width] for t in seen if len(t) >= shorter})
+
+        often = _count(by_lang, add, shorter, shared).filter(F.col("n") >= min_docs).select("lang", "term").checkpoint()
+        whole = often.filter(F.octet_length("term") < width)
         kept = whole if kept is None else kept.unionByName(whole)
-        table = _bit_table(often.filter("not complete"))
-        width = 2 * width or FIRST_WIDTH
-    return groups, kept.withColumn("term", F.col("term").cast("string")).checkpoint()
+        table = _bit_table(often.filter(F.octet_length("term") == width))
+        shared = None if table is None else docs.sparkSession.sparkContext.broadcast(table)
+        shorter, width = width, 2 * width
+    return kept
+
+
+def term_uses(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """(lang, source, term, uses, lang_uses) for every term of `kept` (lang, term) and every source of `docs`
+    (lang, source, text) that uses it: how often the source does, and its language as a whole."""
+    def add(counter, text):
+        for some in terms(text):
+            counter.update(some)
+
+    table = _bit_table(kept)
+    if table is None:
+        return kept.select("lang", F.lit("").alias("source"), F.col("term").cast("string"), *(F.lit(0).cast("long").alias(c) for c in ("uses", "lang_uses")))
+    longest = kept.agg(F.max(F.octet_length("term"))).first()[0]
+    uses = _count(docs, add, longest + 1, docs.sparkSession.sparkContext.broadcast(table)).join(kept, ["lang", "term"])
+    in_lang = F.sum("n").over(Window.partitionBy("lang", "term"))
+    return uses.select("lang", "source", F.col("term").cast("string"), F.col("n").alias("uses"), in_lang.alias("lang_uses")).checkpoint()
 
 
 def share(uses: Column, total: Column, terms: Column, smoothing: int) -> Column:
@@ -157,7 +147,7 @@ def source_distances(groups: DataFrame, kept: DataFrame, n_terms: int, n_sources
     use, `kept` the `share` of those it does. Blocks of terms are compared as matrices of sources by terms."""
     import pyarrow as pa
 
-    blocks = 1 + n_terms * n_sources // CELLS
+    blocks = 1 + n_terms // max(BLOCK, n_sources)
     block = F.pmod(F.crc32(F.col("term").cast("binary")), F.lit(blocks)).alias("block")
     used = kept.select("lang", block, "source", "term", "share")
     unused = groups.select("lang", F.explode(F.sequence(*(F.lit(n).cast("long") for n in (0, blocks - 1)))).alias("block"), "source",
@@ -196,7 +186,8 @@ def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", t
     needs a checkpoint folder."""
     named = docs.select(*(F.coalesce(column(docs, c).cast("string"), F.lit("")).alias(n)
                           for c, n in ((lang, "lang"), (source, "source"), (text, "text"))))
-    groups, kept = frequent_terms(named, min_docs)
+    named = named.withColumn("text", F.col("text").cast("binary"))
+    groups, kept = named.select("lang", "source").distinct(), term_uses(named, frequent_terms(named, min_docs))
     # One row per language, and one per source: as few as the result's groups.
     langs = kept.groupBy("lang").agg(F.sum("uses").alias("lang_total"), F.countDistinct("term").alias("terms"))
     totals = kept.groupBy("lang", "source").agg(F.sum("uses").alias("total"))

@@ -127,7 +127,7 @@ def test_source_audit_equals_counting_text_by_text(spark, data_dir, monkeypatch,
     else:
         monkeypatch.setattr(term_divergence, "HELD", 5)
         monkeypatch.setattr(term_divergence, "PIECE", 9)
-        monkeypatch.setattr(term_divergence, "CELLS", 6)
+        monkeypatch.setattr(term_divergence, "BLOCK", 2)
         texts = [None, "", "12 34", "Stone stone river", "É Straße river\x85", "verylongcommonwordwithending" + "x" * 40, "a b river Ztone"]
         docs = spark.createDataFrame([(("en", None, "de")[i % 3], f"s{i % 4}" if i % 5 else None, texts[i % 7]) for i in range(90)]
                                      + [("xx", "one", "rare words"), ("xx", "two", None)], "lang string, source string, text string")
