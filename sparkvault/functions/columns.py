@@ -80,3 +80,17 @@ def column_changed(old: Column, new: Column, rule: str = "exact") -> Column:
 def any_changed(pairs, rule: str = "exact") -> Column:
     """True when any (old, new) pair changed under the rule."""
     return reduce(or_, [column_changed(o, n, rule) for o, n in pairs])
+
+
+def instant_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970 to a TIMESTAMP_NTZ, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
+def ntz_of_micros(micros: Column | str) -> Column:
+    """The TIMESTAMP_NTZ that lies so many microseconds after 1970."""
+    c = F.col(micros) if isinstance(micros, str) else micros
+    seconds = (c.cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -7,8 +7,9 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from sparkvault.plans import approx, audit, build, history, ingest, models, sales
+from sparkvault.plans import approx, audit, behaviour, build, history, ingest, models, sales
 from sparkvault.streaming import feeds as streams
+from sparkvault.streaming import matching
 
 CASES = [
     (ingest.parse_customer_file, ingest.PARSED_CUSTOMER_LINES_SQL),
@@ -85,6 +86,11 @@ WAREHOUSE_CASES = [
     (ingest.late_sales_report, ingest.LATE_SALES_SQL),
     (streams.stream_dedup_sales, streams.FIRST_ARRIVALS_SQL),
     (streams.stream_daily_sales_watermark, streams.DAILY_SALES_WATERMARK_SQL),
+    (behaviour.customers_per_range_over_time, behaviour.RANGE_SIZES_SQL),
+    (behaviour.customer_buying_sessions, behaviour.BUYING_SESSIONS_SQL),
+    (behaviour.customer_retention_curve, behaviour.RETENTION_SQL),
+    (matching.stream_hold_unmatched_sales, matching.HELD_SALES_SQL),
+    (matching.stream_sales_near_customer_change, matching.NEAR_DELIVERIES_SQL),
     (build.backfill_hub_keys, audit.BACKFILLED_KEYS_SQL),
     (audit.retry_unmatched_sales, audit.RETRIED_SALES_SQL),
     (audit.load_reconciliation, audit.SALES_RECONCILIATION_SQL),
