@@ -6,6 +6,7 @@ tells what identifies an entity, and its exceptions are the rows worth a look.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,5 +69,9 @@ def determining_columns(table: DataFrame, one_in: int = 100) -> list[tuple[list[
 
 def feed_column_dependencies(spark: SparkSession, input_dir: str, one_in: int = 100) -> DataFrame:
     """The rules between the columns of each feed, with the number of rows that break them."""
-    found = [(name, *rule) for name in FEEDS for rule in determining_columns(spark.read.parquet(f"{input_dir}/{name}.parquet"), one_in)]
+    def rules(name):
+        return [(name, *rule) for rule in determining_columns(spark.read.parquet(f"{input_dir}/{name}.parquet"), one_in)]
+
+    with ThreadPoolExecutor(len(FEEDS)) as pool:
+        found = [rule for of_feed in pool.map(rules, FEEDS) for rule in of_feed]
     return spark.createDataFrame(found, "table_name string, determinants array<string>, dependent string, exceptions bigint")
