@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkvault.llm.frames import column
+from sparkvault.llm.frames import column, free_name
 
 #: Hashed features; the weights take 1 MB.
 BUCKETS = 2**18
@@ -126,9 +126,11 @@ def grade_documents(docs: DataFrame, model: GradeModel, text: str = "text", leas
     """`docs` with the columns `expected_grade`, `reaches_top` and `selected`: whether the highest
     grade is reached with a probability of `least` or more.
 
-    Input columns of these names are replaced. Null and empty texts are graded alike, by the two
-    shape features alone. All rows stay, repeated rows and null keys included."""
-    kept = docs.drop("expected_grade", "reaches_top", "selected")
-    return kept.select("*", graded(column(kept, text), model).alias("grade__")).select(
-        *(column(kept, c) for c in kept.columns), "grade__.expected_grade", "grade__.reaches_top",
-        (F.col("grade__.reaches_top") >= least).alias("selected"))
+    Input columns stay as they are: where one has such a name, the new column's name ends in `_`.
+    Null and empty texts are graded alike, by the two shape features alone. All rows stay, repeated
+    rows and null keys included; an empty table gives an empty result."""
+    grade = free_name(docs, "grade")
+    judged = docs.withColumn(grade, graded(column(docs, text), model))
+    top = judged[grade]["reaches_top"]
+    return judged.select(*(column(judged, c) for c in docs.columns), *(value.alias(free_name(docs, name)) for name, value in (
+        ("expected_grade", judged[grade]["expected_grade"]), ("reaches_top", top), ("selected", top >= least))))

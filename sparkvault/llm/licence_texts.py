@@ -66,12 +66,10 @@ APPENDIX = re.compile(r"(?im)^\s*(?:appendix: )?how to apply (?:these terms|the
 
 
 def settings(text: str) -> list[str]:
-    """A long licence with and without its title and its appendix, in lines as they are and with one
-    line per paragraph: which words start a line decides what counts as a copyright line."""
+    """A long licence with and without its title and its appendix."""
     appendix = APPENDIX.search(text)
     whole = [text, text[: appendix.start()]] if appendix else [text]
-    whole += [t.lstrip().partition("\n\n")[2] for t in whole]
-    return whole + [re.sub(r"(?m)^(?!\s*copyright \(c\))(.*\S)\n(?=[ \t]*\S)", r"\1 ", t, flags=re.IGNORECASE) for t in whole]
+    return whole + [t.lstrip().partition("\n\n")[2] for t in whole]
 
 
 KNOWN_TEXTS = [

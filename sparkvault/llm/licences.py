@@ -20,8 +20,13 @@ EQUIVALENT = {
     "acknowledgement": "acknowledgment", "noncommercial": "non commercial", "merchantibility": "merchantability",
     "https": "http",
 }
-#: Lines that differ from copy to copy.
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(copyright|\(c\)|©|all rights reserved)(?![^\n]*\bnotice\b)[^\n]*$"
+#: Lines that say who holds the rights and since when, which differ from copy to copy. The sign or word
+#: must be followed by a year, a name after the sign, or a place to fill in: terms also start lines with
+#: "copyright" or "(c)". Blanks to fill in drawn as a line stand within sentences.
+COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\n(©_]*(?:"
+                  r"copyright\s*(?:(?:\(c\)|©)(?!\s*_)|(?:by\s+)?(?:[0-9]{4}|[\[<{]))"
+                  r"|(?:\(c\)|©)\s*(?:copyright\s*)?(?:[0-9]{4}|[\[<{]))[^\n]*"
+                  r"(?:\n[^\p{L}\n]*all rights reserved[^\p{L}\n]*)?$")
 
 
 def canonical_lines(text: Column) -> Column:
@@ -42,8 +47,10 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None, key: str = "d
     with words, from 1.
 
     `known` holds (licence, text), by default common licences and notices. Null and empty texts
-    match nothing. Repeated rows and null keys are reported like others; other columns are ignored."""
-    if known is None:
+    match nothing. Repeated rows and null keys are reported like others; other columns are ignored. An
+    empty table gives an empty result."""
+    built_in = known is None
+    if built_in:
         known = docs.sparkSession.createDataFrame(KNOWN_TEXTS, "licence string, text string")
     digests = known.select("licence", canonical_lines(F.col("text")).alias("lines")).filter(F.size("lines") > 0)
     digests = digests.groupBy(digest(F.col("lines")).alias("digest")).agg(F.min("licence").alias("licence"))
@@ -52,4 +59,5 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None, key: str = "d
     single = F.transform("lines", lambda line, i: F.struct(
         F.lit("line").alias("part"), (i + 1).alias("line"), F.sha2(line, 256).alias("digest")))
     parts = F.when(F.size("lines") > 1, F.concat(F.array(whole), single)).when(F.size("lines") == 1, F.array(whole))
-    return slim.select("key", F.inline(parts)).join(digests, "digest").select("key", "licence", "part", "line")
+    # The built-in table has a fixed size; Spark decides on others when it knows theirs.
+    return slim.select("key", F.inline(parts)).join(F.broadcast(digests) if built_in else digests, "digest").select("key", "licence", "part", "line")

@@ -23,6 +23,9 @@ from sparkvault.llm.frames import column
 
 #: Characters for which both tokenizer libraries split text alike whatever their Unicode version.
 COMMON_TEXT = re.compile(r"[\x00-\u024F\u2010-\u2027\u20AC]*")
+#: The faster library gives up on runs of blanks from about a million on.
+MANY_BLANKS = 10_000
+BLANK_RUN = re.compile(rf"(?<!\s)\s{{{MANY_BLANKS}}}")
 
 
 class ByteBpe:
@@ -50,7 +53,8 @@ class ByteBpe:
     def encode(self, text: str) -> list[int]:
         """Equal to `Tokenizer.encode(text, add_special_tokens=False).ids`. Ordinary text takes a
         faster path over the same vocabulary."""
-        if COMMON_TEXT.fullmatch(text) and not self.special.search(text):
+        blank = len(text) >= MANY_BLANKS and BLANK_RUN.search(text)
+        if not blank and COMMON_TEXT.fullmatch(text) and not self.special.search(text):
             return self.fast.encode_ordinary(text)
         return self.exact.encode(text, add_special_tokens=False).ids
 
@@ -149,7 +153,9 @@ def pack(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str =
             for name, body in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = np.array([*bpe.encode(body or ""), end_id], dtype="<u4")
                 for start in range(0, len(ids), size):
-                    full = windows.place((name, len(ids), start, ids[start : start + size]))
+                    part = ids[start : start + size]
+                    # A copy, so that an open window does not keep the whole document in memory.
+                    full = windows.place((name, len(ids), start, part if len(part) == size else part.copy()))
                     if full:
                         emit(*full)
                     if len(rows) >= 5000:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from array import array
 from bisect import bisect_right
 from functools import lru_cache
 from typing import NamedTuple
@@ -101,6 +102,9 @@ DIGIT_NAMES = {
 NAMED = "(?:" + "|".join(sorted(DIGIT_NAMES, key=len, reverse=True)) + ")"
 AT, DOT = "(?:at|arroba|arobase|chez)", "(?:dot|punkt|point|punto)"
 HOST = r"[a-z0-9-]+"
+#: Endings of an address that is wholly spelled out. Those that are words too only count after some words for a dot.
+ENDING = (rf"(?:{DOT} +(?:com|net|org|edu|gov|int|info|biz|io|eu|uk|fr|nl|ch|ca|example|invalid|test)"
+          r"|(?:dot|punkt) +(?:de|es|at|it|us|be))")
 
 
 @lru_cache(maxsize=None)
@@ -142,10 +146,10 @@ TRANSDUCERS = (
         re.compile(r"[^ ,-]+[ ,-]*"),
     ),
     # name [at] host, name (dot) org
-    Transducer(re.compile(rf"(?i)\s*[\[({{<]\s*(?:{AT}|@)\s*[\])}}>]\s*"), lambda _: "@"),
-    Transducer(re.compile(rf"(?i)\s*[\[({{<]\s*(?:{DOT}|\.)\s*[\])}}>]\s*"), lambda _: "."),
+    Transducer(re.compile(rf"(?i)(?<!\s)\s*+[\[({{<]\s*+(?:{AT}|@)\s*+[\])}}>]\s*+"), lambda _: "@"),
+    Transducer(re.compile(rf"(?i)(?<!\s)\s*+[\[({{<]\s*+(?:{DOT}|\.)\s*+[\])}}>]\s*+"), lambda _: "."),
     # name at host dot org: only where both words are spelled out
-    Transducer(re.compile(rf"(?i)(?<=[a-z0-9]) +{AT} +(?={HOST}(?: +{DOT} +{HOST})+\b)"), lambda _: "@"),
+    Transducer(re.compile(rf"(?i)(?<=[a-z0-9]) +{AT} +(?={HOST}(?: +{DOT} +{HOST})*? +{ENDING}\b)"), lambda _: "@"),
     Transducer(re.compile(rf"(?i)(?<=[a-z0-9]) +{DOT} +(?={HOST})"), lambda _: "."),
     # name @ host.org
     Transducer(re.compile(rf"(?i)(?<=[a-z0-9]) *@ *(?={HOST}\.[a-z]{{2,}})"), lambda _: "@"),
@@ -168,11 +172,11 @@ class Aligned(NamedTuple):
     """A rewritten text; character i stands for source characters starts[i] to ends[i]."""
 
     text: str
-    starts: list[int]
-    ends: list[int]
+    starts: array
+    ends: array
 
     def rewrite(self, step: Transducer) -> Aligned:
-        text, starts, ends, last = [], [], [], 0
+        text, starts, ends, last = [], array("i"), array("i"), 0
 
         def keep(a: int, b: int):
             text.append(self.text[a:b])
@@ -200,7 +204,7 @@ def personal_data(text: str) -> list[Span]:
     plain = detect(text)
     if not may_be_disguised(text):
         return plain
-    copy = Aligned(text, list(range(len(text))), list(range(1, len(text) + 1)))
+    copy = Aligned(text, array("i", range(len(text))), array("i", range(1, len(text) + 1)))
     for step in TRANSDUCERS:
         copy = copy.rewrite(step)
     hidden = []

@@ -27,8 +27,8 @@ CHUNK = re.compile(" +[^ \n]*|\n[^ \n]*")
 NEVER = np.iinfo(np.int32).max
 #: Chunks up to this many characters are merged side by side.
 SHORT = 32
-#: Distinct chunks that a worker remembers, about 250 MB.
-REMEMBERED = 800_000
+#: Bytes of the chunks that a worker remembers with their ids. Long chunks are not kept.
+REMEMBERED = 250_000_000
 #: Characters that are encoded and decoded at a time.
 STEP = 2_000_000
 
@@ -67,6 +67,7 @@ class MergeVocabulary:
                 self.of_character[ord(p)] = i
         self.of_character[32] = self.of_character[ord(BLANK)]
         self.known: dict[str, bytes] = {}
+        self.held = 0  # about how many bytes `known` takes
 
     def by_heap(self, chunk: str) -> bytes:
         """Ids of one chunk as little-endian 32-bit integers."""
@@ -133,8 +134,9 @@ class MergeVocabulary:
 
     def learn(self, chunks: set[str]) -> None:
         """Encode chunks that are not known yet."""
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.known.clear()
+            self.held = 0
         new = sorted(chunks - self.known.keys(), key=len)
         plain = [c for c in new if len(c) <= SHORT]
         if plain:
@@ -147,13 +149,20 @@ class MergeVocabulary:
         for chunk in new if len(plain) < len(new) else ():
             if chunk not in self.known:
                 self.known[chunk] = self.by_heap(chunk)
+        # An entry and its two objects take about 230 bytes; a character and its ids up to 16 more.
+        self.held += sum(230 + 16 * len(c) for c in new if len(c) <= SHORT)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, with the end id."""
         chunked = [CHUNK.findall(" " + t.replace(BLANK, " ")) if t else [] for t in texts]
-        self.learn(set().union(*chunked))
+        distinct = set().union(*chunked)
+        self.learn(distinct)
         end = np.array([self.end], dtype="<i4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, c)) + end, dtype="<i4") for c in chunked]
+        made = [np.frombuffer(b"".join(map(self.known.__getitem__, c)) + end, dtype="<i4") for c in chunked]
+        for chunk in distinct:
+            if len(chunk) > SHORT:
+                del self.known[chunk]
+        return made
 
 
 @cache
