@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sparkvault.llm.frames import column
 
 #: Bytes of the first pass's prefixes; each pass doubles them.
-FIRST_WIDTH = 8
+FIRST_WIDTH = 12
 #: Bits of the table of strings that the next pass looks at: 16 MB.
 TABLE_BITS = 2**27
 #: Counters a task holds before it passes them on.
