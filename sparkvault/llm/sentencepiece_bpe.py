@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 import re
 from functools import cache
+from sys import getsizeof
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ CHUNK = re.compile(" +[^ \n]*|\n[^ \n]*")
 NEVER = np.iinfo(np.int32).max
 #: Chunks up to this many characters are merged side by side.
 SHORT = 32
-#: Bytes of the chunks that a worker remembers with their ids. Long chunks are not kept.
+#: Bytes of the chunks that a worker remembers with their ids, about.
 REMEMBERED = 250_000_000
 #: Characters that are encoded and decoded at a time.
 STEP = 2_000_000
@@ -149,20 +150,15 @@ class MergeVocabulary:
         for chunk in new if len(plain) < len(new) else ():
             if chunk not in self.known:
                 self.known[chunk] = self.by_heap(chunk)
-        # An entry and its two objects take about 230 bytes; a character and its ids up to 16 more.
-        self.held += sum(230 + 16 * len(c) for c in new if len(c) <= SHORT)
+        # A chunk, its ids, and about 100 bytes for the entry itself.
+        self.held += sum(map(getsizeof, new)) + sum(map(getsizeof, map(self.known.__getitem__, new))) + 100 * len(new)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, with the end id."""
         chunked = [CHUNK.findall(" " + t.replace(BLANK, " ")) if t else [] for t in texts]
-        distinct = set().union(*chunked)
-        self.learn(distinct)
+        self.learn(set().union(*chunked))
         end = np.array([self.end], dtype="<i4").tobytes()
-        made = [np.frombuffer(b"".join(map(self.known.__getitem__, c)) + end, dtype="<i4") for c in chunked]
-        for chunk in distinct:
-            if len(chunk) > SHORT:
-                del self.known[chunk]
-        return made
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, c)) + end, dtype="<i4") for c in chunked]
 
 
 @cache

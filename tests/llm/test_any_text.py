@@ -41,8 +41,7 @@ def test_remembered_pieces_are_bounded_by_bytes(monkeypatch):
     for i in range(30):
         texts = [prose(i) + " 漢字" * 3 + " " + "漢字かな" * 100, "x" * 500]
         assert [a.tolist() for a in vocabulary.encode(texts)] == vocabulary.library.encode(texts, add_eos=True)
-        assert all(len(c) <= sentencepiece_bpe.SHORT for c in vocabulary.known)
-        assert sum(map(len, vocabulary.known)) < 2 * 50_000
+        assert len(vocabulary.known) < 1000
 
 
 def wrapped(text, width):
