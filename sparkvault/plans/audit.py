@@ -186,14 +186,20 @@ def publish_current_views(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
-def read_publication(spark: SparkSession, warehouse_root: str, view_name: str) -> DataFrame:
-    """The current publication of a view: the last one recorded in the publication log."""
+def latest_publication(spark: SparkSession, warehouse_root: str) -> str:
+    """The last publication recorded in the publication log."""
     try:
         log = spark.read.parquet(f"{warehouse_root}/publication_log")
     except AnalysisException as err:
         raise FileNotFoundError("nothing has been published yet") from err
-    latest = log.orderBy(F.desc("publication")).limit(1).collect()
-    return spark.read.parquet(f"{warehouse_root}/publications/{latest[0]['publication']}/{view_name}")
+    return log.agg(F.max("publication")).first()[0]
+
+
+def read_publication(spark: SparkSession, warehouse_root: str, view_name: str, publication: str | None = None) -> DataFrame:
+    """A published view, by default as last published. Who reads several views asks for the
+    `latest_publication` once and reads them all from that one."""
+    publication = publication or latest_publication(spark, warehouse_root)
+    return spark.read.parquet(f"{warehouse_root}/publications/{publication}/{view_name}")
 
 
 # Audit reports stated in SQL over the input tables (every batch published).

@@ -43,7 +43,8 @@ from sparkvault.plans.ingest import PARSED_CUSTOMER_LINES_SQL, PARSED_PRODUCT_LI
 from sparkvault.sources.feeds import Inputs, staged_batch
 from sparkvault.sources.landing import malformed_lines
 
-_FAILED: dict[str, int] = {}
+#: Per warehouse, the batch whose data made it fail and the version of the input tables it was in.
+_FAILED: dict[str, tuple[int, tuple[int, int]]] = {}
 #: Where a warehouse keeps the malformed landing lines: file, line number and reason.
 MALFORMED = "malformed_lines"
 
@@ -122,18 +123,24 @@ def load_pending(wh: Warehouse, inputs: Inputs, state: LoadState, pending: list[
 
 
 def shared_warehouse(spark: SparkSession, input_dir: str, through: int | None = None) -> Warehouse:
-    """The warehouse of an input folder, built through `through` (default: every batch)."""
+    """The warehouse of an input folder, built through `through` (default: every batch). A batch that
+    failed for its data is tried again once the input tables have changed; one that failed for
+    another reason, such as a lost machine, is tried again by the next job."""
     root = warehouse_root(spark, input_dir)
     wh = Warehouse(spark, root)
     with warehouse_lock(root):
         inputs = Inputs(spark, input_dir)
-        failed_at = _FAILED.get(root)
-        if failed_at is not None and (through is None or through >= failed_at):
-            wh.order = sorted(inputs.calendar())
-            return wh.pin()
+        if root in _FAILED:
+            failed_at, version = _FAILED[root]
+            if (through is None or through >= failed_at) and version == inputs.version():
+                wh.order = sorted(inputs.calendar())
+                return wh.pin()
+        version = inputs.version()
         err = build(wh, inputs, through)
-        if err is not None:
-            _FAILED[root] = err.batch_no
+        if err is None:
+            _FAILED.pop(root, None)
+        elif err.__cause__ is None:  # otherwise an unexpected error lies behind it
+            _FAILED[root] = err.batch_no, version
     return wh.pin()
 
 

@@ -147,7 +147,7 @@ def customer_sketches(wh: Warehouse, inputs: Inputs) -> DataFrame:
         made = sales.join(versions, (sales["hub_product_id"] == versions["hub_product_id"]) & in_force, "left").groupBy(
             F.col("batch_id").cast("int").alias("batch_no"), "product_category").agg(
             F.theta_sketch_agg("hub_customer_id", SKETCH_SIZE).alias("sketch"))
-        sink.write(len(sink.committed()), {"sketches": made.select(
+        sink.write(sink.commits().count(), {"sketches": made.select(
             "batch_no", attempts[F.col("batch_no")].alias("attempt_id"), "product_category", "sketch")})
         kept = sink.read("sketches", spark.createDataFrame([], schema).schema)
     wanted = F.concat_ws(" ", "batch_no", "attempt_id").isin([f"{b} {a}" for b, a in published.items()])

@@ -41,6 +41,13 @@ class Inputs:
             self._frames[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         return self._frames[name]
 
+    def version(self) -> tuple[int, int]:
+        """Changes whenever a file of the input tables is added, removed or rewritten."""
+        paths = [f"{self.folder}/{name}.parquet" for name in INPUT_TABLES]
+        files = self.spark.read.format("binaryFile").load(paths)  # lists the files, reads none
+        row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+        return row[0], row[1]
+
     def landing(self) -> DataFrame:
         return self.table("landing_lines").select("file_name", "line_no", "line")
 

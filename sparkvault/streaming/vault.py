@@ -1,9 +1,10 @@
 """Feeding the warehouse continuously from the three feeds read as streams.
 
 The feeds are read as one stream (each row tagged with its source) in arrival order. Every
-micro-batch is first landed exactly once in a staging area (`EpochSink`). A delivery batch is
-complete once every feed has delivered a row of a later batch, or when the streams end; complete batches are then loaded one at a time, in batch_no order, by the same
-all-or-nothing batch load as a scheduled run. Rows that arrive for a batch already loaded are
+micro-batch is first landed exactly once in a staging area (`EpochSink`), apart by delivery batch, with a
+note of the batches that it held. A delivery batch is complete once every feed has delivered a row of a
+later batch, or when the streams end. Only then are its rows read, and loaded in batch_no order by the
+same all-or-nothing batch load as a scheduled run. Rows that arrive for a batch already loaded are
 not staged but counted. The warehouse's published batches make a restart safe: a batch is never
 loaded twice.
 """
@@ -22,6 +23,7 @@ from sparkvault.sources.feeds import Inputs, staged_from_feeds
 from sparkvault.streaming.feeds import EpochSink, read_feed_stream, run_stream
 
 SOURCES = {"customer_feed": CUSTOMER_STAGED, "product_feed": PRODUCT_STAGED, "sales_feed": SALES_STAGED}
+PRESENCE = T.StructType([T.StructField("source", T.StringType()), T.StructField("batch_no", T.IntegerType())])
 
 
 def _wide_schema(spark: SparkSession, input_dir: str) -> T.StructType:
@@ -49,7 +51,7 @@ def tagged_feeds(spark: SparkSession, input_dir: str) -> DataFrame:
     return out
 
 
-def _complete(presence: list[tuple[str, int]], ended: bool) -> list[int]:
+def _complete(presence: set[tuple[str, int]], ended: bool) -> list[int]:
     """Batches that all feeds have moved past (every batch once the streams end). A feed that has
     sent nothing yet may still bring rows of any batch."""
     latest: dict[str, int] = {}
@@ -75,13 +77,12 @@ def feed_warehouse(spark: SparkSession, input_dir: str, root: str) -> Warehouse:
     state: LoadState = load_state(wh)
     failed: set[int] = set()
 
+    # Which feeds have sent rows of which batches: at most three entries per batch of the calendar.
+    presence = {tuple(r) for r in staging.read("present", PRESENCE).distinct().collect()}
+
     def apply(ended: bool) -> None:
-        rows = staging.read("rows", schema)
-        presence = [(r["source"], int(r["batch_no"])) for r in rows.select("source", "batch_no").distinct().collect()]
         ready = [b for b in _complete(presence, ended)
                  if b not in state.published and b in calendar and not failed]
-        frames = {name: rows.filter(F.col("source") == name) for name in SOURCES}
-        feeds = (frames["customer_feed"], frames["product_feed"], frames["sales_feed"])
         # Complete batches that follow the published ones load in one pass; whatever that pass
         # leaves (a batch that fails) goes through the batch-at-a-time load, which logs it.
         run = []
@@ -89,8 +90,11 @@ def feed_warehouse(spark: SparkSession, input_dir: str, root: str) -> Warehouse:
             if wh.awaited(b, {**state.published, **dict.fromkeys(run, "")}) is not None:
                 break
             run.append(b)
-        if run:
-            catch_up(wh, inputs, state, run, feeds)
+        if not run:
+            return
+        rows = staging.read("rows", schema).filter(F.col("batch_no").isin(run))
+        feeds = tuple(rows.filter(F.col("source") == name) for name in SOURCES)
+        catch_up(wh, inputs, state, run, feeds)
         for b in run:
             if b in state.published:
                 continue
@@ -106,7 +110,10 @@ def feed_warehouse(spark: SparkSession, input_dir: str, root: str) -> Warehouse:
         fresh = df.filter(F.col("batch_no") > F.lit(applied))
         late = df.filter(F.col("batch_no") <= F.lit(applied)).groupBy("source", "batch_no").agg(
             F.count(F.lit(1)).alias("late_rows"))
-        staging.write(epoch, {"rows": fresh, "late": late})
+        present = fresh.select("source", F.col("batch_no").cast("int")).distinct().collect()
+        staging.write(epoch, {"rows": fresh, "late": late, "present": spark.createDataFrame(present, PRESENCE).coalesce(1)},
+                      partition_by={"rows": "batch_no"})
+        presence.update(map(tuple, present))
         apply(ended=False)
 
     run_stream(tagged_feeds(spark, input_dir), handle, f"{root}/checkpoint")

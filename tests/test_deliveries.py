@@ -95,3 +95,39 @@ def test_the_log_tells_every_step_before_a_failure(spark, folder):
     assert {r["process_name"].removeprefix("IncrementalLoad_"): r["error_code"] for r in log} == {
         "Hub_Customer": None, "Hub_Product": None, "Sat_Customer": None, "Sat_Product": 99, "All_Tables": 99}
     assert len(CAL) == 3 and audit.load_reconciliation(spark, folder).filter("not balanced").first()["batch_no"] == 2
+
+
+def test_a_corrected_delivery_loads_in_the_same_session(spark, folder):
+    columns = ("product_id long, company string, premium int, merge_key string, product_category string, "
+               "product_detail string, batch_no int, received_at timestamp_ntz")
+    at = datetime(2021, 12, 5)
+    clash = [(900, "Acme", 1, "m", "Motor", d, 2, at) for d in ("one", "two")]
+    good = spark.read.parquet(f"{folder}/product_feed.parquet").collect()
+    _append(spark, folder, "product_feed", clash, columns)
+    assert sorted(build.shared_warehouse(spark, folder).published()) == [0, 1]
+    tries = build.load_audit_log(spark, folder).count()
+    assert sorted(build.shared_warehouse(spark, folder).published()) == [0, 1]
+    assert build.load_audit_log(spark, folder).count() == tries  # nothing changed, so nothing is tried again
+    corrected = [tuple(r) for r in good] + clash[:1]
+    spark.createDataFrame(corrected, columns).coalesce(1).write.mode("overwrite").parquet(f"{folder}/product_feed.parquet")
+    assert {r["batch_no"]: r["balanced"] for r in audit.load_reconciliation(spark, folder).collect()} == {1: True, 2: True}
+    assert build.shared_warehouse(spark, folder).view("hub_product").filter("product_id = 900").count() == 1
+
+
+def test_a_batch_lost_to_the_machines_is_tried_by_the_next_job(spark, folder, monkeypatch):
+    def lost(*args, **kwargs):
+        try:
+            raise RuntimeError("executor lost")
+        except RuntimeError as err:
+            raise build.BatchFailed(1, 99, "executor lost") from err
+
+    def give_up(*args, **kwargs):
+        try:
+            lost()
+        except build.BatchFailed as err:
+            return err
+
+    with monkeypatch.context() as patch:
+        patch.setattr(build, "build", give_up)
+        assert not build.shared_warehouse(spark, folder).published()
+    assert sorted(build.shared_warehouse(spark, folder).published()) == [0, 1, 2]

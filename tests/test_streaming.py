@@ -7,10 +7,10 @@ from datetime import timedelta
 from sparkvault.plans.build import build
 from sparkvault.plans.warehouse import Warehouse
 from sparkvault.sources.feeds import Inputs
-from sparkvault.streaming.feeds import daily_sales_with_watermark, dedup_sales, read_feed_stream
+from sparkvault.streaming.feeds import EpochSink, daily_sales_with_watermark, dedup_sales, read_feed_stream
 from sparkvault.streaming.vault import _complete, feed_warehouse
 
-from tests.tiny import SALES
+from tests.tiny import CUSTOMERS, PRODUCTS, SALES
 
 
 def _root(spark, name):
@@ -47,9 +47,9 @@ def test_daily_totals_drop_rows_behind_the_watermark(spark, inputs_dir):
 
 
 def test_batches_complete_when_every_feed_moved_on():
-    presence = [("customer_feed", 1), ("customer_feed", 2), ("product_feed", 3)]
+    presence = {("customer_feed", 1), ("customer_feed", 2), ("product_feed", 3)}
     assert _complete(presence, ended=False) == []  # sales may still arrive
-    presence += [("sales_feed", 1), ("sales_feed", 2)]
+    presence |= {("sales_feed", 1), ("sales_feed", 2)}
     assert _complete(presence, ended=False) == [1]
     assert _complete(presence, ended=True) == [1, 2, 3]
 
@@ -61,3 +61,30 @@ def test_streamed_feeds_build_the_same_warehouse(spark, inputs_dir):
     direct = Warehouse(spark, _root(spark, "direct"))
     assert build(direct, Inputs(spark, inputs_dir)) is None
     assert snapshot(streamed) == snapshot(direct)
+
+
+def test_dedup_reads_no_earlier_micro_batch(spark, monkeypatch):
+    from tests.tiny import S
+
+    folder, root = _root(spark, "feeds"), _root(spark, "dedup")
+    reads = []
+    read = EpochSink.read
+    monkeypatch.setattr(EpochSink, "read", lambda sink, *args: reads.append(args) or read(sink, *args))
+    for day in range(4, 0, -1):  # the same sale comes again and again, the earliest arrival last
+        rows = [(*SALES[0][:5], day, SALES[0][6] + timedelta(days=day)), (100 + day, None, 1, None, None, day, SALES[0][6])]
+        spark.createDataFrame(rows, S).coalesce(1).write.mode("append").parquet(f"{folder}/sales_feed.parquet")
+        got = {r["transaction_id"]: (r["first_batch"], r["first_received_at"])
+               for r in dedup_sales(spark, read_feed_stream(spark, folder, "sales_feed"), root).collect()}
+        assert got[SALES[0][0]] == (day, SALES[0][6] + timedelta(days=day)) and len(got) == 6 - day
+    assert len(reads) == 4  # one for each result, none by a micro-batch
+
+
+def test_streamed_batches_read_only_their_own_rows(spark, inputs_dir):
+    root = _root(spark, "streamed")
+    feed_warehouse(spark, inputs_dir, root)
+    again = feed_warehouse(spark, inputs_dir, root)  # a restart finds nothing left to do
+    assert sorted(again.published()) == [0, 1, 2]
+    staged = spark.read.parquet(f"{root}/staging/rows")
+    one = staged.filter("batch_no = 1")
+    assert one.count() == sum(r[-2] == 1 for rows in (CUSTOMERS, PRODUCTS, SALES) for r in rows)
+    assert all("batch_no=1" in r[0] for r in one.select("_metadata.file_path").distinct().collect())
