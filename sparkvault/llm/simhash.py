@@ -20,8 +20,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkvault.llm.frames import column, free_name
-from sparkvault.plans.models import connected_groups
+from sparkvault.llm.frames import column, free_name, hot_keys, look_up
+from sparkvault.llm.groups import connected_groups
 
 #: Fingerprints in one block of a tile: two blocks and their comparison fit in a task's memory.
 BLOCK = 4096
@@ -126,12 +126,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     a checkpoint folder."""
     marks = fingerprints(docs, key, text, shingle_words).checkpoint()
     groups = connected_groups(links(marks, radius))
-    nodes = marks.groupBy("fingerprint").agg(F.min("key").alias("first")).join(
-        groups.select(F.col("node").alias("fingerprint"), "label"), "fingerprint", "left"
-    ).select("fingerprint", "first", F.coalesce("label", "fingerprint").alias("label"))
-    smallest = nodes.groupBy("label").agg(F.min("first").alias("component"))
-    named = nodes.select("fingerprint", "label").join(smallest, "label").select("fingerprint", "component")
-    return marks.join(named, "fingerprint").select("key", "fingerprint", "component")
+    firsts = marks.groupBy("fingerprint").agg(F.min("key").alias("first"))
+    smallest = groups.join(firsts, groups["node"] == firsts["fingerprint"]).groupBy("label").agg(F.min("first").alias("smallest"))
+    grouped = look_up(groups, smallest, "label", hot_keys(groups, "label")).select(F.col("node").alias("fingerprint"), "smallest")
+    # A fingerprint without links is a group of its own.
+    named = firsts.join(grouped, "fingerprint", "left").select("fingerprint", F.coalesce("smallest", "first").alias("component"))
+    return look_up(marks, named, "fingerprint", hot_keys(marks, "fingerprint")).select("key", "fingerprint", "component")
 
 
 def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 4,

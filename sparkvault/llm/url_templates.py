@@ -8,8 +8,9 @@ Branches whose rate of bad pages does not differ significantly from that of thei
 merged and judged together. A template is rejected when most of its rated pages are bad, after
 smoothing towards the rate of all pages. Hand-written rules overrule the templates.
 
-Everything is built-in Spark functions. Pages are counted by segment before anything is joined, and
-they meet only the few segments and branches that matter, so a host may hold a third of all pages.
+Everything is built-in Spark functions. The tree is learned from counts per distinct path, and a path
+leaves the work as soon as its branch ends. A host may hold a third of all pages: its paths are dealt
+into shares, and its few segments and branches are copied to each.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkvault.llm.frames import column
+from sparkvault.llm.frames import column, hot_keys, look_up
 
 #: A segment stays literal, whatever its ratings, from this share of the pages at its place in the tree.
 LITERAL_SHARE = 0.02
@@ -30,6 +31,8 @@ LEAST_PAGES = 5
 PRIOR_PAGES = 10
 #: A template is rejected if its smoothed share of bad pages is higher.
 MOST_BAD = 0.5
+#: Shares into which the paths of one place in the tree are dealt.
+SHARES = 16
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -65,19 +68,26 @@ def stands_out() -> Column:
     return F.coalesce((rated >= LEAST_PAGES) & (F.abs(gap) > DIFFERENT * error), F.lit(False))
 
 
-def learn_templates(pages: DataFrame, overall: float) -> DataFrame:
-    """`pages` (host, path, bad, ...) with the `template` of each and its `bad_share`: the smoothed share
-    of bad pages in the branch that the template was merged into. `bad` is 1, 0 or null for unrated
-    pages, and `overall` is the share of bad pages that smoothing leans to. The session needs a
-    checkpoint folder."""
-    counts = [F.count("*").alias("n"), F.count("bad").alias("rated"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")]
+def for_every_share(few: DataFrame) -> DataFrame:
+    return few.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+
+
+def learn_templates(paths: DataFrame, overall: float) -> DataFrame:
+    """(host, path, template, bad_share) for every row of `paths`, which has one row per host and path with
+    its pages `n`, how many of them are `rated` and how many `bad`. `bad_share` is the smoothed share of bad
+    pages in the branch that the template was merged into; `overall` is the share that smoothing leans to.
+    The session needs a checkpoint folder."""
+    counts = [F.sum(c).alias(c) for c in ("n", "rated", "bad")]
     depth = F.size(segments(F.col("path")))
-    tree = pages.withColumn("tree", F.array().cast("array<string>")).withColumn("open", depth > 0)
+    share = F.pmod(F.xxhash64("path"), F.lit(SHARES)).cast("int")
+    tree = paths.select("host", "path", "n", "rated", "bad", share.alias("share"), F.array().cast("array<string>").alias("tree"))
+    ended = tree.filter(depth == 0)
+    tree = tree.filter(depth > 0)
     level = 0
-    while not tree.filter("open").isEmpty():
-        own = F.get(segments(F.col("path")), F.lit(level))
+    while not tree.isEmpty():
+        tree = tree.withColumn("own", F.get(segments(F.col("path")), F.lit(level)))
         level += 1
-        found = tree.filter("open").groupBy("host", "tree", own.alias("own")).agg(*counts)
+        found = tree.groupBy("host", "tree", "own").agg(*counts)
         parents = found.groupBy("host", "tree").agg(
             F.sum("n").alias("all"), F.sum("rated").alias("all_rated"), F.sum("bad").alias("all_bad"))
         parents = parents.filter((F.col("all_rated") > LEAST_PAGES) & (F.col("all_bad") > 0) & (F.col("all_bad") < F.col("all_rated")))
@@ -86,13 +96,15 @@ def learn_templates(pages: DataFrame, overall: float) -> DataFrame:
             (F.col("n") >= LITERAL_SHARE * F.col("all")) | stands_out()).select("host", "tree", "own", F.lit(True).alias("literal"))
         grows = parents.select("host", "tree", F.lit(True).alias("grows"))
         step = F.when(F.col("grows").isNull(), "**").when(F.col("literal"), F.col("own")).otherwise("*")
-        # The pages are stored at every level so that plans stay short.
-        tree = tree.withColumn("own", own).join(grows, ["host", "tree"], "left").join(literal, ["host", "tree", "own"], "left").select(
-            *pages.columns, F.when(F.col("open"), F.concat("tree", F.array(step))).otherwise(F.col("tree")).alias("tree"),
-            (F.col("open") & F.col("grows").isNotNull() & (depth > level)).alias("open")).checkpoint()
-    branches = tree.groupBy("host", "tree").agg(*counts)
+        # Stored at every level so that plans stay short.
+        stepped = tree.join(for_every_share(grows), ["host", "tree", "share"], "left").join(
+            for_every_share(literal), ["host", "tree", "own", "share"], "left").select(
+            "host", "path", "n", "rated", "bad", "share", F.concat("tree", F.array(step)).alias("tree"),
+            (F.col("grows").isNotNull() & (depth > level)).alias("open")).checkpoint()
+        ended = ended.unionByName(stepped.filter("not open").drop("open"))
+        tree = stepped.filter("open").drop("open")
     above = F.slice("tree", 1, F.greatest(F.size("tree") - 2, F.lit(0))).alias("above")
-    branches = branches.select("*", above)
+    branches = ended.groupBy("host", "tree").agg(*counts).select("*", above)
     siblings = branches.groupBy("host", "above").agg(F.sum("rated").alias("all_rated"), F.sum("bad").alias("all_bad"))
     rate = F.try_divide("all_bad", "all_rated")
     spread = F.sqrt(rate * (1 - rate) * F.col("rated"))
@@ -100,12 +112,11 @@ def learn_templates(pages: DataFrame, overall: float) -> DataFrame:
         "own_branch", F.coalesce(F.abs(F.col("bad") - rate * F.col("rated")) > DIFFERENT * spread, F.lit(False)))
     merged = judged.filter(~F.col("own_branch")).groupBy("host", "above").agg(
         F.sum("rated").alias("merged_rated"), F.sum("bad").alias("merged_bad"))
+    rated, bad = (F.when(F.col("own_branch"), F.col(c)).otherwise(F.col(f"merged_{c}")) for c in ("rated", "bad"))
     judged = judged.join(merged, ["host", "above"], "left").select(
-        "host", "tree", F.when(F.col("own_branch"), F.col("rated")).otherwise(F.col("merged_rated")).alias("rated"),
-        F.when(F.col("own_branch"), F.col("bad")).otherwise(F.col("merged_bad")).alias("bad"))
-    return tree.join(judged.withColumnRenamed("bad", "all_bad"), ["host", "tree"]).select(
-        *pages.columns, F.concat(F.lit("/"), F.array_join("tree", "/")).alias("template"),
-        ((F.col("all_bad") + PRIOR_PAGES * overall) / (F.col("rated") + PRIOR_PAGES)).alias("bad_share"))
+        "host", "tree", F.concat(F.lit("/"), F.array_join("tree", "/")).alias("template"),
+        ((bad + PRIOR_PAGES * overall) / (rated + PRIOR_PAGES)).alias("bad_share"))
+    return ended.join(for_every_share(judged), ["host", "tree", "share"]).select("host", "path", "template", "bad_share")
 
 
 def judge_urls(pages: DataFrame, ratings: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url") -> DataFrame:
@@ -117,11 +128,15 @@ def judge_urls(pages: DataFrame, ratings: DataFrame, rules: dict[str, str], key:
     like other pages of one host. Repeated rows and null keys are kept; other columns are ignored."""
     host, path = host_and_path(column(pages, url).cast("string"))
     rule, by_rule = matching_rule(F.col("host"), F.col("path"), rules)
-    slim = pages.select(column(pages, key).alias("key"), host.alias("host"), path.alias("path"))
+    # A host holds no slash and a path starts with one, so together they still tell both.
+    slim = pages.select(column(pages, key).alias("key"), host.alias("host"), path.alias("path")).withColumn("place", F.concat("host", "path"))
     rated = ratings.select(column(ratings, key).alias("key"), column(ratings, "bad").cast("int").alias("bad"))
     rated = rated.dropna().groupBy("key").agg(F.max("bad").alias("bad"))
     overall = rated.agg(F.avg("bad")).first()[0] or 0.0
-    return learn_templates(slim.join(rated, "key", "left"), overall).select(
+    paths = slim.join(rated, "key", "left").groupBy("host", "path").agg(
+        F.count("*").alias("n"), F.count("bad").alias("rated"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")).checkpoint()
+    learned = learn_templates(paths, overall).select(F.concat("host", "path").alias("place"), "template", "bad_share")
+    return look_up(slim, learned, "place", hot_keys(slim, "place")).select(
         "key", "host", "path", rule.alias("rule"),
         F.coalesce(by_rule, F.when(F.col("bad_share") > MOST_BAD, "block").otherwise("allow")).alias("verdict"),
         "template", "bad_share")
