@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from sparkvault.operators import checks
 from sparkvault.operators.keys import number_rows
-from sparkvault.plans import build, history, sales
+from sparkvault.plans import build, history, sales, trends
 
 
 def _plan(df) -> str:
@@ -30,3 +31,12 @@ def test_a_range_filter_reads_only_that_range(spark, inputs_dir):
     plan = _plan(wh.view("link_sales").filter(F.col("sale_range") == 3))
     scan = [line for line in plan.splitlines() if "PartitionFilters" in line][0]
     assert "sale_range" in scan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_hubs_are_never_gathered_for_a_join(spark, inputs_dir):
+    for df in (trends.product_sales_change_points(spark, inputs_dir),
+               sales.sales_by_income_range(spark, inputs_dir)):
+        assert "BroadcastExchange" not in _plan(df)
+    wh = build.shared_warehouse(spark, inputs_dir)
+    tables = wh.tables()
+    assert "BroadcastExchange" not in _plan(checks.check_foreign_keys(tables, tables))
