@@ -183,7 +183,7 @@ def products_held_together(spark: SparkSession, input_dir: str, one_in: int = 10
     holders = held.groupBy("hub_product_id").agg(F.count("*").alias("customers")).filter(F.lit(one_in) * F.col("customers") >= customers)
     wide = held.join(holders.join(products, "hub_product_id"), "hub_product_id")
     a, b = (wide.select("hub_customer_id", F.col("product_id").alias(f"product_{x}"), F.col("customers").alias(f"customers_{x}")) for x in "ab")
-    pairs = a.join(b, "hub_customer_id").filter("product_a < product_b").groupBy(
+    pairs = a.join(b.hint("merge"), "hub_customer_id").filter("product_a < product_b").groupBy(
         "product_a", "product_b", "customers_a", "customers_b").agg(F.count("*").alias("customers_both"))
     return pairs.filter(F.lit(one_in) * F.col("customers_both") >= customers).select(
         "product_a", "product_b", "customers_both", "customers_a", "customers_b",

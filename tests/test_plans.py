@@ -34,7 +34,7 @@ def test_a_range_filter_reads_only_that_range(spark, inputs_dir):
 
 
 def test_hubs_are_never_gathered_for_a_join(spark, inputs_dir):
-    for df in (trends.product_sales_change_points(spark, inputs_dir),
+    for df in (sales.products_held_together(spark, inputs_dir), trends.product_sales_change_points(spark, inputs_dir),
                sales.sales_by_income_range(spark, inputs_dir)):
         assert "BroadcastExchange" not in _plan(df)
     wh = build.shared_warehouse(spark, inputs_dir)
