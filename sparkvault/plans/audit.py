@@ -17,6 +17,7 @@ from sparkvault.sources.feeds import Inputs, admitted_all, feed_staged
 
 
 def _calendar(inputs: Inputs) -> DataFrame:
+    """Load time of each batch. With so few values, stored rows meet it by broadcast."""
     return inputs.batches().select("batch_no", "load_ts")
 
 
@@ -24,7 +25,7 @@ def reject_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Logged rejects and their quantity per batch and reason."""
     wh = shared_warehouse(spark, input_dir)
     cal = _calendar(Inputs(spark, input_dir)).withColumnRenamed("load_ts", "log_date")
-    rejects = wh.view("unmatched_sales_log").join(cal, "log_date")
+    rejects = wh.view("unmatched_sales_log").join(F.broadcast(cal), "log_date")
     missing_is_null = F.when(F.col("reason") == MISSING_CUSTOMER, F.col("customer_id").isNull()).otherwise(
         F.col("product_id").isNull()
     )
@@ -38,7 +39,7 @@ def reject_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 def _hub_batches(wh: Warehouse, inputs: Inputs, table: str, key: str) -> DataFrame:
     """Business key -> batch that first loaded it."""
     cal = _calendar(inputs).withColumnRenamed("load_ts", "load_date")
-    return wh.view(table).join(cal, "load_date").select(F.col(key).alias("_id"), F.col("batch_no").alias("_hub_batch"))
+    return wh.view(table).join(F.broadcast(cal), "load_date").select(F.col(key).alias("_id"), F.col("batch_no").alias("_hub_batch"))
 
 
 def late_arriving_keys(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def late_arriving_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     wh = shared_warehouse(spark, input_dir)
     inputs = Inputs(spark, input_dir)
     cal = _calendar(inputs).select(F.col("load_ts").alias("log_date"), F.col("batch_no").alias("rejected_batch"))
-    rejects = wh.view("unmatched_sales_log").join(cal, "log_date")
+    rejects = wh.view("unmatched_sales_log").join(F.broadcast(cal), "log_date")
     parts = []
     for reason, column, table, key in ((MISSING_CUSTOMER, "customer_id", "hub_customer", "customer_id"),
                                        (MISSING_PRODUCT, "product_id", "hub_product", "product_id")):

@@ -260,7 +260,7 @@ def expire_changed_versions(spark: SparkSession, input_dir: str) -> DataFrame:
             )
         )
     closed = parts[0].unionByName(parts[1])
-    return closed.join(calendar, "closed_at", "left").select(
+    return closed.join(F.broadcast(calendar), "closed_at", "left").select(
         "entity", "hub_key", "closed_sat_id", "closed_at", F.col("batch_no").cast("int"), "successor_sat_id"
     )
 

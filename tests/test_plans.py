@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from sparkvault.operators import checks
 from sparkvault.operators.keys import number_rows
-from sparkvault.plans import build, history, sales, trends
+from sparkvault.plans import audit, build, history, sales, trends
 
 
 def _plan(df) -> str:
@@ -40,3 +40,8 @@ def test_hubs_are_never_gathered_for_a_join(spark, inputs_dir):
     wh = build.shared_warehouse(spark, inputs_dir)
     tables = wh.tables()
     assert "BroadcastExchange" not in _plan(checks.check_foreign_keys(tables, tables))
+
+
+def test_rejects_meet_the_calendar_without_a_shuffle_of_their_own(spark, inputs_dir):
+    plan = _plan(audit.reject_summary(spark, inputs_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
