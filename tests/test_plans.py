@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from sparkvault.operators import checks
 from sparkvault.operators.keys import number_rows
 from sparkvault.plans import audit, build, history, sales, trends
+from sparkvault.sources.feeds import Inputs
+from sparkvault.sources.landing import LAYOUTS, failing_files
 
 
 def _plan(df) -> str:
@@ -45,3 +47,8 @@ def test_hubs_are_never_gathered_for_a_join(spark, inputs_dir):
 def test_rejects_meet_the_calendar_without_a_shuffle_of_their_own(spark, inputs_dir):
     plan = _plan(audit.reject_summary(spark, inputs_dir))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_failing_files_are_found_in_one_parse(spark, inputs_dir):
+    lines = Inputs(spark, inputs_dir).landing()
+    assert _plan(failing_files(lines)).count("FileScan") == len(LAYOUTS)
