@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from sparkvault.plans import dependencies
 from sparkvault.plans.dependencies import determining_columns
 
 
@@ -36,3 +37,19 @@ def test_rules_equal_enumeration(spark):
         got = determining_columns(table, one_in)
         assert {(tuple(s), d): n for s, d, n in got} == enumerated(rows, names, one_in) and len(got) > 1
     assert determining_columns(table.limit(0)) == []
+
+
+def test_rules_do_not_depend_on_how_rows_are_dealt_and_move_each_row_a_few_times(spark, monkeypatch):
+    rng = random.Random(4)
+    names = ["a", "b", "c", "d", "e", "f"]
+    rows = [(i if i % 50 else None, i // 3, rng.randrange(40), i % 7 if i % 90 else 1, i // 3 % 11, rng.choice("xyz")) for i in range(900)]
+    table = spark.createDataFrame(rows, "a int, b int, c int, d int, e int, f string")
+    want = enumerated(rows, names, 20)
+    grouped = []
+    real = dependencies._grouped_exceptions
+    monkeypatch.setattr(dependencies, "_grouped_exceptions", lambda counted, *more: grouped.append(counted.agg({"n": "sum"}).first()[0]) or real(counted, *more))
+    assert {(tuple(s), d): n for s, d, n in determining_columns(table, 20)} == want and len(want) > 3
+    assert not grouped  # no value is frequent, so no set of columns needs a copy of the rows
+    monkeypatch.setattr(dependencies, "ROWS_A_VALUE", 15)
+    monkeypatch.setattr(dependencies, "ROWS_A_TASK", 200)
+    assert {(tuple(s), d): n for s, d, n in determining_columns(table, 20)} == want and grouped
