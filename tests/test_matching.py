@@ -78,6 +78,19 @@ def test_sales_wait_for_their_ids_across_restarts(spark, feeds):
         (4, "Missing customer_id"): 1, (5, "Missing customer_id"): 1, (6, "Missing customer_id"): 2, (9, "Missing customer_id"): 1}
 
 
+def test_ids_wait_together_in_few_states(spark, feeds, monkeypatch):
+    monkeypatch.setattr(matching, "BUCKETS", 1)
+    root, deliver, read = feeds
+    known = {"customer": spark.createDataFrame([(10,)], "customer_id long"), "product": spark.createDataFrame([(100,)], "product_id long")}
+    for n in range(3):
+        if n:
+            deliver(n)
+        streams = read()
+        settled, _ = matching.hold_sales(streams.pop("sales"), streams, known, f"{root}/together", wait_days=WAIT)
+    assert Counter((r["transaction_id"], r["outcome"], r["settled_at"]) for r in settled.collect()) == expected()
+    assert spark.read.format("statestore").load(f"{root}/together/checkpoint").count() == 2  # customers and products
+
+
 def test_pairs_form_across_restarts(spark, feeds):
     root, deliver, read = feeds
     for n in range(3):
