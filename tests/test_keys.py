@@ -38,3 +38,18 @@ def test_dense_keys_skip_nulls_and_repeats(spark):
     df = spark.createDataFrame([(30,), (10,), (None,), (20,), (10,)], "k long")
     got = sorted(tuple(r) for r in dense_keys(df, "k", "id", 100).frame.collect())
     assert got == [(101, 10), (102, 20), (103, 30)]
+
+
+def test_copies_are_counted_only_where_they_crowd(spark):
+    from sparkvault.operators.keys import may_crowd
+
+    alike = spark.range(3000).selectExpr("id % 1500 AS a", "'x' AS b")
+    hot = alike.unionByName(spark.range(500).selectExpr("7L AS a", "'x' AS b"))
+    assert not may_crowd(alike, chunk=100) and may_crowd(hot, chunk=100)
+    for df in (alike, hot):
+        nr = number_rows(df, ["a"], "id", chunk=100, lead=F.col("a") * 2)
+        rows = nr.frame.orderBy("id").collect()
+        assert [r["id"] for r in rows] == list(range(1, df.count() + 1))
+        assert [r["a"] for r in rows] == sorted(r["a"] for r in df.collect())
+        assert ("_copy" in nr.frame._jdf.queryExecution().toString()) == (df is hot)
+        nr.release()
