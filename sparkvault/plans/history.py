@@ -106,13 +106,14 @@ def _in_force_ranges(wh: Warehouse, spec: SatelliteSpec) -> DataFrame:
 def _joined_as_of_sale(sales: DataFrame, wh: Warehouse, spec: SatelliteSpec, columns: list[str]) -> DataFrame:
     """`sales` with columns of the version in force at each sale's date, and the business key.
 
-    The hub joins its few versions first, so the sales are dealt out by the hub key only once.
-    Adaptive execution splits a hot key's sales across tasks."""
+    The hub joins its few versions first, so the sales are dealt out by the hub key only once, and look
+    their version up in a hash table instead of being sorted. Adaptive execution splits a hot key's sales
+    across tasks."""
     hub = wh.view(spec.hub.table).select(spec.hub.hub_key, spec.hub.business_key)
     in_force = _in_force_ranges(wh, spec).join(hub, spec.hub.hub_key).select(
         F.col(spec.hub.hub_key).alias("_key"), F.col("_from"), F.col("effective_to").alias("_to"), spec.hub.business_key,
         *(F.col(f"hub_{c}").alias(c) for c in columns),
-    )
+    ).hint("shuffle_hash")
     at_sale = (sales[spec.hub.hub_key] == in_force["_key"]) & (in_force["_from"] <= sales["sale_date"]) & (
         sales["sale_date"] < in_force["_to"])
     return sales.join(in_force, at_sale, "left").drop("_key", "_from", "_to")
@@ -121,7 +122,8 @@ def _joined_as_of_sale(sales: DataFrame, wh: Warehouse, spec: SatelliteSpec, col
 def sales_with_customer_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each linked sale with its customer and product as they stood at the sale's date."""
     wh = shared_warehouse(spark, input_dir)
-    with_customer = _joined_as_of_sale(wh.view("link_sales"), wh, CUSTOMER_SAT, ["income_range", "country"])
+    link = wh.stored("link_sales", join=None)
+    with_customer = _joined_as_of_sale(link, wh, CUSTOMER_SAT, ["income_range", "country"])
     return _joined_as_of_sale(with_customer, wh, PRODUCT_SAT, ["product_category", "company"]).select(
         "sales_link_id", "customer_id", "product_id", "sale_date", "quantity",
         "income_range", "country", "product_category", "company",
@@ -131,7 +133,7 @@ def sales_with_customer_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
 def category_sales_as_of_sale(spark: SparkSession, input_dir: str) -> DataFrame:
     """Linked sales per product category as it stood at each sale's date, by sale year."""
     wh = shared_warehouse(spark, input_dir)
-    return _joined_as_of_sale(wh.view("link_sales"), wh, PRODUCT_SAT, ["product_category"]).groupBy(
+    return _joined_as_of_sale(wh.stored("link_sales", join=None), wh, PRODUCT_SAT, ["product_category"]).groupBy(
         "product_category", F.year("sale_date").cast("int").alias("sale_year")
     ).agg(
         F.count(F.lit(1)).alias("link_rows"),

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from sparkvault.operators import checks
+from sparkvault.plans.history import sales_with_customer_as_of
 from sparkvault.sources.feeds import Inputs, parsed_sales
 
 
@@ -31,3 +32,8 @@ def test_repeated_ids_are_found_from_one_bit_each(spark):
     assert checks.check_unique({"hub_customer": sound}).count() == 0
     found = {r["key_value"]: r["occurrences"] for r in checks.check_unique({"hub_customer": hub}).collect()}
     assert found == {"-64": 2, "0": 2, "64": 2, "2999": 2, "NULL": 2}
+
+
+def test_sales_find_their_version_without_a_sort(spark, inputs_dir):
+    plan = sales_with_customer_as_of(spark, inputs_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2
