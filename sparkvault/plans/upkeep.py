@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from sparkvault.functions.columns import ntz, sale_range
 from sparkvault.model import CUSTOMER_SAT, ERASURE, MISSING_PRODUCT, REPLACED, TABLES, WITHDRAWAL
 from sparkvault.plans.build import SAT_CUSTOMER_COLUMNS, build, load_pending, scratch_root, shared_warehouse
-from sparkvault.plans.warehouse import LoadInterrupted, LoadState, Warehouse, new_attempt_id, run_batch, warehouse_lock
+from sparkvault.plans.warehouse import (
+    BatchFailed,
+    LoadInterrupted,
+    LoadState,
+    Warehouse,
+    new_attempt_id,
+    run_batch,
+    warehouse_lock,
+)
 from sparkvault.sources.feeds import Inputs, staged_batch
 
 RETRIED = "retried_sales"
@@ -88,24 +96,38 @@ def reset_and_reload_warehouse(spark: SparkSession, input_dir: str) -> DataFrame
         "table_name string, rows_before long, rows_after_reset long, rows_after_reload long, same_rows boolean")
 
 
+def _load_stopped_in(wh: Warehouse, inputs: Inputs, last: int) -> bool:
+    """Load the batches before `last`, then `last` itself until just before it is published. False if one of
+    them fails."""
+    calendar = inputs.calendar()
+    if min(calendar) < last and build(wh, inputs, through=last - 1) is not None:
+        return False
+    try:
+        run_batch(wh, staged_batch(inputs, last), calendar[last], initial=last == 0, stop_after="writes")
+    except LoadInterrupted:
+        return True
+    except BatchFailed:
+        pass
+    return False
+
+
 def discard_unpublished_attempts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stop a load just before its last batch is published, then clear away what that attempt wrote."""
     inputs = Inputs(spark, input_dir)
-    published = shared_warehouse(spark, input_dir).published()
     removed, after = dict.fromkeys(TABLES, 0), dict.fromkeys(TABLES, 0)
-    if published:
-        last = max(published)
+    wh, last = Warehouse(spark, scratch_root(spark, input_dir, "stopped")), max(inputs.calendar())
+    stopped = _load_stopped_in(wh, inputs, last)
+    if not stopped and wh.published():
+        # Some batch fails, so the last one to publish is the one before it.
+        last = max(wh.published())
         wh = Warehouse(spark, scratch_root(spark, input_dir, "stopped"))
-        build(wh, inputs, through=last - 1)
-        try:
-            run_batch(wh, staged_batch(inputs, last), inputs.calendar()[last], initial=not wh.published(), stop_after="writes")
-        except LoadInterrupted:
-            pass
+        stopped = _load_stopped_in(wh, inputs, last)
+    if stopped:
         kept = wh.published()
-        stopped = {a for _, a in wh.written} - set(kept.values())
+        attempts = {a for _, a in wh.written} - set(kept.values())
 
         def leftovers() -> dict[str, int]:
-            return {t: sum(wh.stored(t, {last: a}).count() for a in stopped) for t in TABLES}
+            return {t: sum(wh.stored(t, {last: a}).count() for a in attempts) for t in TABLES}
 
         there = leftovers()
         discard_unpublished(wh)

@@ -1,11 +1,17 @@
 """What a load reads and shuffles only once. All rows are made up for the tests."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from sparkvault.operators import checks
+from sparkvault.plans import upkeep
+from sparkvault.plans.build import warehouse_root
 from sparkvault.plans.history import sales_with_customer_as_of
 from sparkvault.sources.feeds import Inputs, parsed_sales
 
+from tests.tiny import write_inputs
+
 
 def test_landing_lines_are_split_once_during_a_load(spark, inputs_dir):
     inputs = Inputs(spark, inputs_dir)
@@ -37,3 +43,10 @@ def test_repeated_ids_are_found_from_one_bit_each(spark):
 def test_sales_find_their_version_without_a_sort(spark, inputs_dir):
     plan = sales_with_customer_as_of(spark, inputs_dir)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("ShuffledHashJoin") == 2
+
+
+def test_a_stopped_load_needs_no_second_warehouse(spark):
+    folder = write_inputs(spark)
+    rows = upkeep.discard_unpublished_attempts(spark, folder).collect()
+    assert any(r["removed_rows"] for r in rows) and any(r["rows_after"] for r in rows)
+    assert not os.path.exists(warehouse_root(spark, folder))
