@@ -167,17 +167,25 @@ def customer_features(wh: Warehouse) -> DataFrame:
 FEATURES = ("f_country", "f_birth", "f_rows", "f_qty", "f_products")
 
 
+def _combinations(customers: DataFrame, *also: str) -> DataFrame:
+    """How many customers (`_n`) share each income range and combination of features. Features have few
+    values each, so the counts stay small however many customers there are."""
+    return customers.groupBy(*also, "income_range", *FEATURES).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def _naive_bayes(train: DataFrame, score: DataFrame, alpha: float = 1.0) -> DataFrame:
-    """Multinomial naive Bayes over categorical features, from grouped counts: per scored row,
-    the class with the highest posterior and that posterior as confidence."""
-    classes = train.groupBy("income_range").agg(F.count(F.lit(1)).alias("_class_n"))
-    n = train.agg(F.count(F.lit(1))).scalar()
+    """Multinomial naive Bayes over categorical features, from the counts of `_combinations`: adds to each
+    scored row the class with the highest posterior and that posterior as confidence. Rows with the same
+    features get the same answer, so each combination is worked out once."""
+    classes = train.groupBy("income_range").agg(F.sum("_n").alias("_class_n"))
+    n = train.agg(F.sum("_n")).first()[0] or 0
     k = len(INCOME_RANGES)
     logp = classes.select("income_range", F.log((F.col("_class_n") + alpha) / (n + alpha * k)).alias("_lp"))
+    values = train.agg(*[F.countDistinct(f).alias(f) for f in FEATURES]).first()
     feats = None
     for f in FEATURES:
-        cells = train.groupBy("income_range", F.col(f).alias("value")).agg(F.count(F.lit(1)).alias("_c"))
-        distinct = train.select(f).distinct().count() + 1
+        cells = train.groupBy("income_range", F.col(f).alias("value")).agg(F.sum("_n").alias("_c"))
+        distinct = values[f] + 1
         part = cells.join(classes, "income_range").select(
             F.lit(f).alias("feature"), "value", "income_range",
             F.log((F.col("_c") + alpha) / (F.col("_class_n") + alpha * distinct)).alias("_l"),
@@ -185,27 +193,27 @@ def _naive_bayes(train: DataFrame, score: DataFrame, alpha: float = 1.0) -> Data
         )
         feats = part if feats is None else feats.unionByName(part)
     unseen = feats.groupBy("feature", "income_range").agg(F.first("_unseen").alias("_unseen"))
-    long = score.select("customer_id", F.explode(F.array(*[
+    long = score.select(*FEATURES).distinct().select(*FEATURES, F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES
-    ])).alias("_x")).select("customer_id", "_x.feature", "_x.value")
-    # Each scored feature value against each of the five classes.
+    ])).alias("_x")).select(*FEATURES, "_x.feature", "_x.value")
+    # Each feature value against each of the five classes.
     grid = long.withColumn("income_range", F.explode(F.array(*[F.lit(c) for c in INCOME_RANGES])))
     scored = (
         grid.join(feats.select("feature", "value", "income_range", "_l"), ["feature", "value", "income_range"], "left")
         .join(F.broadcast(unseen), ["feature", "income_range"], "left")
-        .groupBy("customer_id", "income_range").agg(F.sum(F.coalesce("_l", "_unseen")).alias("_ll"))
+        .groupBy(*FEATURES, "income_range").agg(F.sum(F.coalesce("_l", "_unseen")).alias("_ll"))
         .join(F.broadcast(logp), "income_range")
         .withColumn("_post", F.col("_ll") + F.col("_lp"))
     )
-    w = Window.partitionBy("customer_id")
+    w = Window.partitionBy(*FEATURES)
     norm = scored.withColumn("_max", F.max("_post").over(w)).withColumn(
         "_z", F.sum(F.exp(F.col("_post") - F.col("_max"))).over(w)
     )
     best = norm.withColumn("_rank", F.row_number().over(w.orderBy(F.desc("_post"), F.asc("income_range"))))
-    return best.filter("_rank = 1").select(
-        "customer_id", F.col("income_range").alias("predicted_income_range"),
-        (F.lit(1.0) / F.col("_z")).alias("confidence"),
+    answers = best.filter("_rank = 1").select(
+        *FEATURES, F.col("income_range").alias("predicted_income_range"), (F.lit(1.0) / F.col("_z")).alias("confidence"),
     )
+    return score.join(answers, list(FEATURES))
 
 
 def _income_split(spark: SparkSession, input_dir: str):
@@ -220,47 +228,47 @@ def _income_split(spark: SparkSession, input_dir: str):
 
 def _majority(train: DataFrame, score: DataFrame) -> DataFrame:
     """Predict the most frequent training class, with its share as confidence."""
-    counts = train.groupBy("income_range").agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.orderBy(F.desc("_n"), F.asc("income_range")).limit(1).collect()[0]
-    share = top["_n"] / train.count()
-    return score.select(
-        "customer_id", F.lit(top["income_range"]).alias("predicted_income_range"), F.lit(float(share)).alias("confidence")
-    )
+    counts = train.groupBy("income_range").agg(F.sum("_n").alias("_n")).collect()
+    top = min(counts, key=lambda r: (-r["_n"], r["income_range"]))
+    share = top["_n"] / sum(r["_n"] for r in counts)
+    return score.withColumns({"predicted_income_range": F.lit(top["income_range"]), "confidence": F.lit(float(share))})
 
 
-def _accuracy(predicted: DataFrame, truth: DataFrame) -> float:
-    joined = predicted.join(truth.select("customer_id", "income_range"), "customer_id")
-    value = joined.agg(F.avg((F.col("predicted_income_range") == F.col("income_range")).cast("double"))).collect()[0][0]
-    return float(value or 0.0)
+def _accuracy(predicted: DataFrame) -> float:
+    """Share of customers whose range was predicted, given predictions for `_combinations`."""
+    right = F.sum(F.when(F.col("predicted_income_range") == F.col("income_range"), F.col("_n")).otherwise(0))
+    row = predicted.agg(right.alias("right"), F.sum("_n").alias("all")).first()
+    return row["right"] / row["all"] if row["all"] else 0.0
 
 
 def income_model(train: DataFrame):
     """Choose between naive Bayes and the majority class on a validation fold carved out of the
-    training customers (by a hash of the id), then return a predictor trained on all of them.
+    training customers (by a hash of the id), then return a predictor trained on all of them. It adds
+    `predicted_income_range` and `confidence` to rows with features.
 
     When the features carry no signal the majority class wins, so the model never does worse
     than the baseline on data like its training data."""
-    fold = F.pmod(F.xxhash64("customer_id"), F.lit(4)) == 0
-    fit, check = train.filter(~fold), train.filter(fold)
-    bayes = _accuracy(_naive_bayes(fit, check), check)
-    baseline = _accuracy(_majority(fit, check), check)
+    folds = train.withColumn("_check", F.pmod(F.xxhash64("customer_id"), F.lit(4)) == 0)
+    counts = _combinations(folds, "_check").persist(StorageLevel.MEMORY_AND_DISK)
+    fit, check = counts.filter(~F.col("_check")), counts.filter("_check")
+    bayes = _accuracy(_naive_bayes(fit, check))
+    baseline = _accuracy(_majority(fit, check))
     if bayes > baseline:
-        return lambda score: _naive_bayes(train, score)
-    return lambda score: _majority(train, score)
+        return lambda score: _naive_bayes(counts, score)
+    return lambda score: _majority(counts, score)
 
 
 def impute_income_range(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predicted income range, with a confidence, for current customers whose range is missing
     or not one of the five known ranges."""
     train, _, unknown = _income_split(spark, input_dir)
-    return income_model(train)(unknown)
+    return income_model(train)(unknown).select("customer_id", "predicted_income_range", "confidence")
 
 
 def impute_income_range_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Held-out accuracy of the income-range model next to the majority-class baseline."""
     train, held_out, _ = _income_split(spark, input_dir)
-    predicted = income_model(train)(held_out)
-    accuracy = _accuracy(predicted, held_out)
+    accuracy = _accuracy(income_model(train)(_combinations(held_out)))
     majority = train.groupBy("income_range").agg(F.count(F.lit(1)).alias("_n")).agg(
         (F.max("_n") / F.sum("_n")).alias("majority_share")
     )

@@ -4,6 +4,7 @@ import threading
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkvault.plans import audit, build, models
 
@@ -67,3 +68,21 @@ def test_income_ranges_follow_a_planted_rule(spark, tmp_path):
     assert all(0.5 < r["confidence"] <= 1 for r in filled.values())
     quality = models.impute_income_range_quality(spark, folder).first().asDict()
     assert 1.0 in quality.values() and any(0.3 < v < 0.4 for v in quality.values() if isinstance(v, float))
+
+
+def test_income_ranges_are_worked_out_once_per_combination_of_features(spark):
+    def customers(copies):
+        rows = spark.range(40 * copies).withColumn("_i", F.col("id") % 40)
+        features = [(F.col("_i") % (i + 2)).cast("string").alias(f) for i, f in enumerate(models.FEATURES)]
+        ranges = F.array(*[F.lit(r) for r in models.INCOME_RANGES])
+        return rows.select(F.col("id").alias("customer_id"), F.get(ranges, (F.col("_i") % 5).cast("int")).alias("income_range"), *features)
+
+    counts = models._combinations(customers(50))
+    assert counts.count() == 40 and counts.agg(F.sum("_n")).first()[0] == 2000
+    told = models._naive_bayes(counts, customers(50)).select("customer_id", "predicted_income_range", "confidence").collect()
+    assert len({r["customer_id"] for r in told}) == len(told) == 2000
+    answers = {}
+    for r in told:
+        answers.setdefault(r["customer_id"] % 40, set()).add((r["predicted_income_range"], r["confidence"]))
+    assert all(len(a) == 1 for a in answers.values())
+    assert models._accuracy(models._naive_bayes(counts, counts)) == 1.0
