@@ -53,3 +53,19 @@ def test_copies_are_counted_only_where_they_crowd(spark):
         assert [r["a"] for r in rows] == sorted(r["a"] for r in df.collect())
         assert ("_copy" in nr.frame._jdf.queryExecution().toString()) == (df is hot)
         nr.release()
+
+
+def test_rows_counted_by_steps_are_numbered_without_keeping_them(spark):
+    from sparkvault.operators.keys import ranges_of
+
+    assert ranges_of([(7, 3), (2, 4), (5, 2)], 6) == [(2, 0, 0), (5, 0, 0), (7, 1, 6)]
+    assert ranges_of([(1, 9)], 6) is None
+    even = spark.range(120_000).selectExpr("id * 7919 % 30000 AS a", "id % 11 AS b")
+    hot = spark.range(120_000).selectExpr("if(id % 3 = 0, id % 30000, 9) AS a", "id % 11 AS b")
+    for df, kept in ((even, False), (hot, True)):
+        nr = number_rows(df, ["a", "b"], "id", start_after=5, steps=F.shiftright("a", 8))
+        rows = [tuple(r) for r in nr.frame.orderBy("id").select("a", "b", "id").collect()]
+        assert [r[2] for r in rows] == list(range(6, 120_006)) and nr.count == 120_000
+        assert [r[:2] for r in rows] == sorted(tuple(r) for r in df.collect())
+        assert ("InMemoryTableScan" in nr.frame._jdf.queryExecution().executedPlan().toString()) == kept
+        nr.release()
