@@ -57,3 +57,11 @@ def test_a_file_over_the_tolerance_fails(spark):
     rows += [("sales_002.csv", 1, HEADER_S)] + [("sales_002.csv", i, "x") for i in range(2, 12)]
     fails = {r["file_name"]: r["file_fails"] for r in malformed_lines(_lines(spark, rows), [SALES_FILE]).collect()}
     assert fails == {"sales_001.csv": True, "sales_002.csv": False}
+
+
+def test_each_field_is_read_as_its_type_once(spark):
+    from sparkvault.sources.landing import SALES_FILE, split_lines
+
+    lines = spark.range(3).selectExpr("'sales_000.csv' AS file_name", "id + 2 AS line_no", "'1,10,100,2,2021-01-01' AS line")
+    plan = split_lines(lines, SALES_FILE)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("^([0-9]{4})-(") == 1, plan
