@@ -1,7 +1,7 @@
 """Feeding the warehouse continuously from the three feeds read as streams.
 
 The feeds are read as one stream (each row tagged with its source) in arrival order. Every
-micro-batch is first landed exactly once in a staging area (`EpochSink`), apart by delivery batch, with a
+micro-batch is first landed exactly once in a staging area (`EpochSink`), apart by feed and delivery batch, with a
 note of the batches that it held. A delivery batch is complete once every feed has delivered a row of a
 later batch, or when the streams end. Only then are its rows read, and loaded in batch_no order by the
 same all-or-nothing batch load as a scheduled run. Rows that arrive for a batch already loaded are
@@ -17,13 +17,14 @@ from pyspark.sql import types as T
 
 from sparkvault.model import CUSTOMER_STAGED, PRODUCT_STAGED, SALES_STAGED
 from sparkvault.plans.build import build, scratch_root
-from sparkvault.plans.catchup import catch_up
+from sparkvault.plans.catchup import OPEN_FILES, catch_up
 from sparkvault.plans.warehouse import BatchFailed, LoadState, Warehouse, load_state, run_batch
 from sparkvault.sources.feeds import Inputs, staged_from_feeds
 from sparkvault.streaming.feeds import EpochSink, read_feed_stream, run_stream
 
 SOURCES = {"customer_feed": CUSTOMER_STAGED, "product_feed": PRODUCT_STAGED, "sales_feed": SALES_STAGED}
 PRESENCE = T.StructType([T.StructField("source", T.StringType()), T.StructField("batch_no", T.IntegerType())])
+LATE = T.StructType([*PRESENCE.fields, T.StructField("late_rows", T.LongType())])
 
 
 def _wide_schema(spark: SparkSession, input_dir: str) -> T.StructType:
@@ -108,11 +109,15 @@ def feed_warehouse(spark: SparkSession, input_dir: str, root: str) -> Warehouse:
     def handle(df: DataFrame, epoch: int) -> None:
         applied = max(state.published) if state.published else -1
         fresh = df.filter(F.col("batch_no") > F.lit(applied))
-        late = df.filter(F.col("batch_no") <= F.lit(applied)).groupBy("source", "batch_no").agg(
-            F.count(F.lit(1)).alias("late_rows"))
-        present = fresh.select("source", F.col("batch_no").cast("int")).distinct().collect()
-        staging.write(epoch, {"rows": fresh, "late": late, "present": spark.createDataFrame(present, PRESENCE).coalesce(1)},
-                      partition_by={"rows": "batch_no"})
+        # Every use of a micro-batch reads all of its files, so one count tells both what is new and what is late.
+        counts = df.filter(F.col("batch_no").isNotNull()).groupBy("source", F.col("batch_no").cast("int")).count().collect()
+        present = [(source, b) for source, b, _ in counts if b > applied]
+        late = [tuple(r) for r in counts if r["batch_no"] <= applied]
+        # The micro-batch has settings of its own. Its rows come in order of their batches and need no sort.
+        df.sparkSession.conf.set(OPEN_FILES, 64)
+        staging.write(epoch, {"rows": fresh, "late": spark.createDataFrame(late, LATE).coalesce(1),
+                              "present": spark.createDataFrame(present, PRESENCE).coalesce(1)},
+                      partition_by={"rows": ["source", "batch_no"]})
         presence.update(map(tuple, present))
         apply(ended=False)
 

@@ -88,3 +88,16 @@ def test_streamed_batches_read_only_their_own_rows(spark, inputs_dir):
     one = staged.filter("batch_no = 1")
     assert one.count() == sum(r[-2] == 1 for rows in (CUSTOMERS, PRODUCTS, SALES) for r in rows)
     assert all("batch_no=1" in r[0] for r in one.select("_metadata.file_path").distinct().collect())
+
+
+def test_late_rows_are_counted_and_each_feed_has_files_of_its_own(spark):
+    from tests.tiny import S, write_inputs
+
+    folder, root = write_inputs(spark), _root(spark, "late")
+    loaded = feed_warehouse(spark, folder, root).row_counts()
+    spark.createDataFrame([SALES[0], SALES[0]], S).coalesce(1).write.mode("append").parquet(f"{folder}/sales_feed.parquet")
+    assert feed_warehouse(spark, folder, root).row_counts() == loaded
+    late = spark.read.parquet(f"{root}/staging/late").select("source", "batch_no", "late_rows").collect()
+    assert [tuple(r) for r in late] == [("sales_feed", 1, 2)]
+    staged = spark.read.parquet(f"{root}/staging/rows").select("source", "_metadata.file_path").distinct().collect()
+    assert staged and all(f"source={source}/" in path for source, path in staged)
