@@ -246,7 +246,8 @@ def erase_expired(wh: Warehouse, inputs: Inputs, months: int) -> list[str]:
         published = wh.published()
         if published:
             limit = ntz(inputs.calendar()[max(published)]) - F.make_ym_interval(F.lit(0), F.lit(months))
-            expired = expired_customers(wh, limit).withColumn("expired", F.lit(True))
+            # Sales are read once, though the customers are first counted and then written.
+            expired = expired_customers(wh, limit).withColumn("expired", F.lit(True)).persist()
             rows = wh.stored(CUSTOMER_SAT.table).join(expired, "hub_customer_id", "left")
             alias = F.concat(F.lit("erased-"), F.col("hub_customer_id"))
             due = rows.filter(F.col("expired") & ~F.col("hub_personal_id").eqNullSafe(alias))
@@ -258,6 +259,7 @@ def erase_expired(wh: Warehouse, inputs: Inputs, months: int) -> list[str]:
                     {c: F.when(F.col("expired"), value).otherwise(F.col(c)) for c, value in erased.items()}), attempt)
                 wh.append_log(max(published), attempt, [(ERASURE, a, None) for a in sorted(set(published.values()))])
                 wh.published()
+            expired.unpersist()
         kept = {wh.rewritten.get(a, a) for a in published.values()}
         delete_attempts(wh, {(t, a) for t, a in wh.written if t == CUSTOMER_SAT.table and a not in kept})
         copies = folders(wh, f"{CUSTOMER_SAT.table}/batch_id=*/attempt=*")

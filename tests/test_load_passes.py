@@ -50,3 +50,12 @@ def test_a_stopped_load_needs_no_second_warehouse(spark):
     rows = upkeep.discard_unpublished_attempts(spark, folder).collect()
     assert any(r["removed_rows"] for r in rows) and any(r["rows_after"] for r in rows)
     assert not os.path.exists(warehouse_root(spark, folder))
+
+
+def test_an_erasure_looks_for_expired_customers_once(spark, monkeypatch):
+    folder = write_inputs(spark)
+    found, seen = upkeep.expired_customers, spark.sparkContext.accumulator(0)
+    count = F.udf(lambda key: seen.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(upkeep, "expired_customers", lambda *args: found(*args).filter(count("hub_customer_id")))
+    rows = upkeep.erase_expired_customers(spark, folder, months=2).collect()
+    assert seen.value == len({r["hub_customer_id"] for r in rows if r["hub_personal_id"].startswith("erased-")}) > 0
