products_held_together: count each product's pairs in one task

Symptom: The query spilled to disk, and each task held nearly all pairs of products at once.
Evidence: Over 0.11 GB, Spark's event log shows 84 million pair counts shuffled, 1,029 MB spilled and up to 1,812 MB of execution memory in a task. Counting before the shuffle merged hardly any pairs.
Fix: List each product a customer holds with the more widely held ones, deal the lists out by product, and count pairs where they arrive. The number of tasks follows the number of customers.
Effect: at 1 GB of input CPU 3091 -> 2117 s, shuffle 10.96 -> 7.99 GB, spill 5.47 -> 0.01 GB, read 14.82 -> 14.68 GB, longest task 170 -> 14 s, peak JVM execution memory of a task 2953 -> 1040 MB; at 6 GB of input CPU 14804 -> 7562 s, shuffle 56.62 -> 47.07 GB, spill 36.50 -> 4.29 GB, read 114.13 -> 113.09 GB, longest task 282 -> 29 s, peak JVM execution memory of a task 4027 -> 1275 MB; with hot keys, at 1 GB of input CPU 1200 -> 1311 s, shuffle 2.09 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 5.74 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 202 -> 201 MB.

@@ -15,6 +15,9 @@ from sparkvault.plans.history import CUSTOMER_SATELLITE_CTES, PRODUCT_SATELLITE_
 from sparkvault.plans.warehouse import Warehouse
 
 TOTAL = "decimal(20,2)"
+#: Customers for whom there is one more task to count pairs of products in. The counts take far more memory than
+#: the lists they come from, so the size of the lists would call for too few tasks.
+CUSTOMERS_A_TASK = 4_000
 
 
 def _total(c: str = "quantity"):
@@ -175,22 +178,31 @@ def products_held_together(spark: SparkSession, input_dir: str, one_in: int = 10
 
     A pair is held at most as often as either product, so products that too few customers hold are
     left out before pairs are formed. What remains per customer is bounded by the number of widely
-    held products, whatever the number of sales."""
+    held products, whatever the number of sales.
+
+    Each product a customer holds is listed with the more widely held ones beside it, and the lists are
+    dealt out by product. So a task counts the pairs of its own products only. No product gathers more
+    pairs than customers hold products in all, as few products can be more widely held than one that is."""
     wh = shared_warehouse(spark, input_dir)
     products = wh.view("hub_product").select("hub_product_id", "product_id")
-    held = wh.view("link_sales").select("hub_customer_id", "hub_product_id").distinct()
+    held = wh.stored("link_sales", join=None).select("hub_customer_id", "hub_product_id").distinct()
     customers = held.select("hub_customer_id").distinct().count()
-    holders = held.groupBy("hub_product_id").agg(F.count("*").alias("customers")).filter(F.lit(one_in) * F.col("customers") >= customers)
-    wide = held.join(holders.join(products, "hub_product_id"), "hub_product_id")
-    a, b = (wide.select("hub_customer_id", F.col("product_id").alias(f"product_{x}"), F.col("customers").alias(f"customers_{x}")) for x in "ab")
-    pairs = a.join(b.hint("merge"), "hub_customer_id").filter("product_a < product_b").groupBy(
-        "product_a", "product_b", "customers_a", "customers_b").agg(F.count("*").alias("customers_both"))
-    return pairs.filter(F.lit(one_in) * F.col("customers_both") >= customers).select(
+    enough = F.lit(one_in) * F.col("customers") >= customers
+    holders = held.groupBy("hub_product_id").agg(F.count("*").alias("customers")).filter(enough).join(
+        products, "hub_product_id").hint("shuffle_hash")
+    wider = Window.partitionBy("hub_customer_id").orderBy(F.desc("customers"), "product_id").rowsBetween(Window.unboundedPreceding, -1)
+    beside = held.join(holders, "hub_product_id").select(
+        "product_id", F.collect_list("product_id").over(wider).alias("wider"))
+    pairs = beside.repartition(customers // CUSTOMERS_A_TASK + 1, "product_id").select("product_id", F.explode("wider").alias("other")).groupBy(
+        "product_id", "other").agg(F.count("*").alias("customers_both")).filter(F.lit(one_in) * F.col("customers_both") >= customers)
+    a, b = (holders.select(F.col("product_id").alias(f"product_{x}"), F.col("customers").alias(f"customers_{x}")) for x in "ab")
+    return pairs.select(
+        F.least("product_id", "other").alias("product_a"), F.greatest("product_id", "other").alias("product_b"), "customers_both",
+    ).join(a, "product_a").join(b, "product_b").select(
         "product_a", "product_b", "customers_both", "customers_a", "customers_b",
         (F.col("customers_both").cast("double") * customers / (F.col("customers_a").cast("double") * F.col("customers_b"))).alias("lift"))
 
 
-
 # Reports over the link stated in SQL over the input tables (every batch published).
 
 

@@ -1,5 +1,7 @@
 """Physical plans: no single-partition step over data rows, and date-range reads that prune."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from sparkvault.operators import checks
@@ -44,6 +46,14 @@ def test_hubs_are_never_gathered_for_a_join(spark, inputs_dir):
     assert "BroadcastExchange" not in _plan(checks.check_foreign_keys(tables, tables))
 
 
+def test_pairs_of_products_are_counted_where_they_are_formed(spark, inputs_dir, monkeypatch):
+    monkeypatch.setattr(sales, "CUSTOMERS_A_TASK", 1)
+    dealt_by = re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(sales.products_held_together(spark, inputs_dir)))
+    keys = [{re.sub(r"#\d+L?", "", k) for k in x.split(", ")} for x in dealt_by]
+    assert {"product_id"} in keys
+    assert not any(len(k & {"product_id", "other", "product_a", "product_b"}) > 1 for k in keys)
+
+
 def test_rejects_meet_the_calendar_without_a_shuffle_of_their_own(spark, inputs_dir):
     plan = _plan(audit.reject_summary(spark, inputs_dir))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkvault.operators import checks
 from sparkvault.plans import audit, build, history, models, sales, upkeep
@@ -75,6 +76,29 @@ def test_products_held_together_equal_brute_force(spark, folder):
     assert {(r["product_a"], r["product_b"]): r["customers_both"] for r in got} == dict(pairs)
 
 
+def test_pairs_keep_to_their_share_of_customers_and_know_all_holders(spark, monkeypatch):
+    """Made-up sales: one customer holds every product, some sales repeat, and many products tie in their holders."""
+    folder = write_inputs(spark)
+    products = [(p, "Acme", 1, "m", "Pet", "Basic", 1, datetime(2021, 9, 1)) for p in range(101, 113)]
+    held = {(c, p) for c, step in ((10, 1), (20, 2), (30, 3), (40, 5)) for p in range(101, 113, step)}
+    rows = [(100 + i, c, p, 1, datetime(2021, 8, 1), 1, datetime(2021, 9, 1)) for i, (c, p) in enumerate(sorted(held) + sorted(held)[:9])]
+    for name, table in (("product_feed", products), ("sales_feed", rows)):
+        feed = spark.read.parquet(f"{folder}/{name}.parquet")
+        new = spark.createDataFrame(table, [f.name for f in feed.schema])
+        new.select(*[F.col(f.name).cast(f.dataType) for f in feed.schema]).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    names = {r["hub_product_id"]: r["product_id"] for r in build.load_hub_product(spark, folder).collect()}
+    own = {}
+    for r in build.load_link_sales(spark, folder).collect():
+        own.setdefault(r["hub_customer_id"], set()).add(names[r["hub_product_id"]])
+    n, holders = len(own), Counter(p for x in own.values() for p in x)
+    both = Counter((a, b) for x in own.values() for a in x for b in x if a < b)
+    monkeypatch.setattr(sales, "CUSTOMERS_A_TASK", 1)
+    for one_in in (2, 1000):
+        expected = {(a, b, k, holders[a], holders[b], k * n / (holders[a] * holders[b])) for (a, b), k in both.items() if one_in * k >= n}
+        got = [tuple(r) for r in sales.products_held_together(spark, folder, one_in).collect()]
+        assert len(got) == len(expected) > 1 and set(got) == expected
+
+
 def test_every_sale_quarter_has_consecutive_versions(spark, folder):
     numbers = {}
     for r in history.customer_history_as_of_sale_window(spark, folder).select("customer_id", "sale_quarter", "version_no").collect():
